@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.features.derive import Combination, Features, feature_table
 from riskloom.features.lending import measure
 from riskloom.functions import sql
-from riskloom.functions.arithmetic import ratio
+from riskloom.functions.arithmetic import mean_of_known, ratio
 from riskloom.functions.categories import cross
 from riskloom.operators.distribution import describe_columns
 from riskloom.operators.relative import QUARTILES, equal_size_bin, figure, percentile_rank
@@ -53,18 +53,13 @@ STATISTICS_SCHEMA = (
 )
 
 
-def _mean_of_known(values: list[str]) -> str:
-    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
-    return ratio(total, " + ".join(f"int({value} IS NOT NULL)" for value in values))
-
-
 def _range_scores():
     for score, names in RANGE_SCORE_COMPONENTS.items():
         for name in names:
             yield f"_{name}_min", figure("min", measure(name))
             yield f"_{name}_max", figure("max", measure(name))
         scaled = [ratio(f"{measure(n)} - `_{n}_min`", f"`_{n}_max` - `_{n}_min`") for n in names]
-        yield score, Combination(scaled, _mean_of_known)
+        yield score, Combination(scaled, mean_of_known)
 
 
 def _zscores():

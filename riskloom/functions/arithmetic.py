@@ -1,6 +1,6 @@
 """Ratios, flags and bands with one treatment of missing values."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from riskloom.functions import sql
 
@@ -25,6 +25,12 @@ def positive_part(value: str) -> str:
     return f"greatest({value}, 0D)"
 
 
+def mean_of_known(values: Sequence[str]) -> str:
+    """The mean of those values that aren't null; null if all are."""
+    total = " + ".join(f"coalesce({value}, 0D)" for value in values)
+    return ratio(total, " + ".join(f"int({value} IS NOT NULL)" for value in values))
+
+
 def band(value: str, upper_ends: Mapping[str, float]) -> str:
     """The name of the band that holds a positive value. Bands include their upper end."""
     steps = " ".join(f"WHEN {value} <= {sql.double(end)} THEN '{name}'" for name, end in upper_ends.items())

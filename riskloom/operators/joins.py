@@ -28,10 +28,12 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, however many keys there are.
 
-    The lookup is written first, unless it is ``stored`` already, so that its real size is known. A small
-    one is broadcast and ``rows`` don't move; a large one is joined by shuffle with hot keys split.
+    The lookup is written first, so that its real size is known, unless it is part of a ``stored`` table
+    that is small as a whole. A small one is broadcast and ``rows`` don't move; a large one is joined by
+    shuffle with hot keys split.
     """
-    lookup = lookup if stored else materialize(lookup)
+    if not stored or scan_bytes(lookup) > BROADCAST_BYTES:
+        lookup = materialize(lookup)
     if scan_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_all([rows, lookup], on, how)

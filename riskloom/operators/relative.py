@@ -57,6 +57,8 @@ def figure(statistic: str, value: str, group: str | None = None) -> Figure:
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
     """Store the rows with a number each, so that even exact copies can be told apart in later passes."""
+    if ROW_ID in rows.columns:
+        return rows
     return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
 

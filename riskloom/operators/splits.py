@@ -1,10 +1,11 @@
 """Stratified splits and folds that depend only on the customers, their labels and the seed."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from riskloom.operators.distribution import Distribution, Measure
-from riskloom.operators.frames import aggregate
-from riskloom.operators.joins import attach
+from riskloom.operators.frames import aggregate, union_all
 from riskloom.sources.catalog import LABEL
 from riskloom.storage.scratch import materialize
 
@@ -18,11 +19,23 @@ SPLIT_COLUMNS = ("split_name", "draw")
 
 def customer_labels(rows: DataFrame) -> DataFrame:
     """One row per customer with their greatest label: whoever defaulted once counts as a defaulter."""
-    if LABEL not in rows.columns:
-        raise ValueError(f"the applications have no {LABEL} column")
+    _require_label(rows)
     return aggregate(rows.where("customer_id IS NOT NULL"), ["customer_id"], **{LABEL: f"max({LABEL})"})
 
 
+def labels_of_complete_customers(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The greatest label of every customer who is in all sources, from one shuffle of their keys."""
+    _require_label(next(iter(sources.values())))
+    keys = union_all(
+        source.selectExpr("customer_id", f"{1 << step} AS source_bit", f"{'NULL' if step else LABEL} AS label")
+        for step, source in enumerate(sources.values())
+    )
+    customers = aggregate(
+        keys.where("customer_id IS NOT NULL"), ["customer_id"], seen="bit_or(source_bit)", label="max(label)"
+    )
+    return customers.where(f"seen = {(1 << len(sources)) - 1}").selectExpr("customer_id", f"label AS {LABEL}")
+
+
 def draw_customers(labels: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Number each label's customers in random order, as ``draw``, and hold out the last ones for testing.
 
@@ -42,6 +55,6 @@ def fold_of(folds: int) -> str:
     return f"int(draw % {folds})"
 
 
-def with_split(rows: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Give every row its customer's label, split and draw, so that a customer's rows stay together."""
-    return attach(rows.drop(LABEL), draw_customers(customer_labels(rows), test_share), ["customer_id"], "inner")
+def _require_label(applications: DataFrame) -> None:
+    if LABEL not in applications.columns:
+        raise ValueError(f"the applications have no {LABEL} column")

@@ -59,7 +59,7 @@ def impute_employment_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a random fifth of the customers, with the same default rate as the rest."""
-    labels = audit.labels_of_complete_customers(read_keyed_sources(spark, data_dir))
+    labels = splits.labels_of_complete_customers(read_keyed_sources(spark, data_dir))
     return splits.draw_customers(labels).drop("draw")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,16 +27,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], threads: int = MAX_THREADS
+) -> list[R]:
     """Run independent Spark actions side by side, so that short jobs don't leave the cluster idle.
 
     The threads inherit the caller's job group and scheduler pool. Results come in the order of ``items``.
     """
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of different actions, run as ``in_parallel`` does."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def summary_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """Turn a few records, such as one per model or feature, into a DataFrame. Extra keys are ignored."""
     struct = StructType.fromDDL(schema)

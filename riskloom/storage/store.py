@@ -74,6 +74,10 @@ class Store:
         """The newest stored JSON value."""
         return self._record(self.path(name))
 
+    def is_current(self, name: str, inputs: Any) -> bool:
+        """Whether a document is stored and says that it was made from these ``inputs``."""
+        return self.has(name) and self.read_document(name)["inputs"] == inputs
+
     def write_table(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
