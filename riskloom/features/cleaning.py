@@ -1,27 +1,20 @@
 """Merging the sources into one cleaned table. Cleaning never drops a row or caps an outlier."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions import categories, parsing, sql
-from riskloom.operators.distribution import Distribution, Measure
-from riskloom.operators.frames import spread, with_columns
-from riskloom.operators.joins import attach, join_all
+from riskloom.features.employment_length import fill_employment_length
+from riskloom.functions import categories, parsing
+from riskloom.operators.frames import with_columns
+from riskloom.operators.joins import join_all
 from riskloom.sources import catalog
 from riskloom.sources.readers import read_keyed_sources, source_path
-from riskloom.storage.scratch import materialize
-from riskloom.storage.store import Store
 
 # Columns that carry no signal, and columns that only record how a row arrived.
 NOISE_COLUMNS = ("random_noise_1", "referral_code", "previous_zip_code")
 ARRIVAL_COLUMNS = ("row_no", "submitted_at")
 
-# Employment lengths are filled only if more than this many are known.
-MIN_KNOWN_LENGTHS = 100
-
 
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past applications whose customer is in all sources, with cleaned values and gaps left open."""
@@ -57,7 +50,7 @@ def merge_sources(applications: DataFrame, sources: Mapping[str, DataFrame], how
 
     A column whose name an earlier table has taken gets its source's name as a suffix.
     """
-    tables = [spread(applications).where("customer_id IS NOT NULL").drop(*NOISE_COLUMNS)]
+    tables = [applications.where("customer_id IS NOT NULL").drop(*NOISE_COLUMNS)]
     taken = set(applications.columns) - {"customer_id"}
     for name, source in sources.items():
         source = source.drop(*NOISE_COLUMNS, *ARRIVAL_COLUMNS)
@@ -88,53 +81,3 @@ def standardize_categories(rows: DataFrame) -> DataFrame:
 def clean_values(rows: DataFrame) -> DataFrame:
     """All the cleaning that looks at one row at a time, and so suits streams too."""
     return standardize_categories(parse_numbers(rows))
-
-
-@dataclass(frozen=True)
-class EmploymentLengthFill:
-    """The medians that stand in for missing employment lengths; none if too few lengths are known."""
-
-    by_type: DataFrame | None = None
-    overall: float | None = None
-
-    @classmethod
-    def fit(cls, rows: DataFrame) -> Self:
-        """Take the median per employment type, then the median of the column once those are filled in."""
-        if "employment_length" not in rows.columns:
-            return cls()
-        lengths = materialize(rows.select(*(c for c in rows.columns if c.startswith("employment_"))))
-        if lengths.where("employment_length IS NOT NULL").count() <= MIN_KNOWN_LENGTHS:
-            return cls()
-        by_type = None
-        if "employment_type" in rows.columns:
-            medians = Distribution(lengths, [Measure("employment_length", "employment_type")]).describe([0.5])
-            by_type = materialize(medians.selectExpr("peer_group AS employment_type", "quantiles[0] AS median"))
-        overall = Distribution(cls(by_type).apply(lengths), [Measure("employment_length")]).describe([0.5])
-        return cls(by_type, overall.first().quantiles[0])
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps in ``employment_length``; known lengths never change."""
-        if "employment_length" not in rows.columns:
-            return rows
-        filled, typical = rows, "NULL"
-        if self.by_type is not None and "employment_type" in rows.columns:
-            filled, typical = attach(rows, self.by_type, ["employment_type"], stored=True), "median"
-        length = f"coalesce(employment_length, {typical}, {sql.double(self.overall)})"
-        return with_columns(filled, {"employment_length": length}).selectExpr(*rows.columns)
-
-    def save(self, store: Store) -> None:
-        """Store the medians, to fill later batches with the training figures."""
-        if self.by_type is not None:
-            store.write_table("by_type", self.by_type)
-        store.write_document("medians", {"overall": self.overall, "has_types": self.by_type is not None})
-
-    @classmethod
-    def load(cls, store: Store) -> Self:
-        """The medians that ``save`` stored."""
-        medians = store.read_document("medians")
-        return cls(store.read_table("by_type") if medians["has_types"] else None, medians["overall"])
-
-
-def fill_employment_length(rows: DataFrame) -> DataFrame:
-    """Fill missing employment lengths with medians of these same rows."""
-    return EmploymentLengthFill.fit(rows).apply(rows)

@@ -1,16 +1,17 @@
 """Near-exact percentile ranks that shuffle no rows."""
 
-import json
 import math
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from riskloom.operators.frames import aggregate, count_lower, with_columns
+from riskloom.functions import sql
+from riskloom.operators.frames import aggregate, with_columns
 
 # A rank is off by at most half a step of the grid plus the sketch's error: 0.002 + 0.0005.
-_SEARCH_BITS = 9
-_GRID_POINTS = 255
+_GRID_POINTS = 250
 _SKETCH_ACCURACY = 2_000
 
 
@@ -20,21 +21,27 @@ def with_approximate_ranks(rows: DataFrame, columns: Mapping[str, str]) -> DataF
     One pass sketches a grid of evenly spaced quantiles per column. A value's rank is the share of grid
     points below it, with equal points counting half, which each task looks up on its own.
     """
-    shares = _array_of([(index + 0.5) / _GRID_POINTS for index in range(_GRID_POINTS)])
-    sketches = {
-        name: f"percentile_approx(double({column}), {shares}, {_SKETCH_ACCURACY})"
-        for name, column in columns.items()
-    }
-    grids = aggregate(rows, [], **sketches).first()
-    searches = {name: (_array_of(_half_steps(grids[name] or [])), column) for name, column in columns.items()}
-    ranks = {name: f"IF({column} IS NULL, NULL, {name} / {2 * _GRID_POINTS})" for name, column in columns.items()}
-    return with_columns(count_lower(rows, searches, _SEARCH_BITS), ranks)
-
-
-def _half_steps(grid: list[float]) -> list[float]:
-    """Each point and the double just below it: a higher value passes both, an equal value only one."""
-    return sorted([*grid, *(math.nextafter(point, -math.inf) for point in grid)])
-
-
-def _array_of(numbers: list[float]) -> str:
-    return f"CAST(split('{json.dumps(numbers)[1:-1] or 0}', ', ') AS ARRAY<DOUBLE>)"
+    # Adding zero turns -0.0 into 0.0, which a search among the edges would otherwise tell apart.
+    inputs = {f"_{name}_input": f"{column} + 0D" for name, column in columns.items()}
+    rows = with_columns(rows, inputs)
+    values = rows.selectExpr(f"posexplode({sql.array(inputs)})")
+    shares = sql.array(f"{(point + 0.5) / _GRID_POINTS}D" for point in range(_GRID_POINTS))
+    sketched = dict(aggregate(values, ["pos"], grid=f"percentile_approx(col, {shares}, {_SKETCH_ACCURACY})").collect())
+    grids = {name: sketched.get(index) or [0.0] for index, name in enumerate(columns)}
+    buckets = Bucketizer(
+        splitsArray=[[*_lower_edges(grid), math.inf] for grid in grids.values()],
+        inputCols=list(inputs),
+        outputCols=list(columns),
+    )
+    ranks = {name: _rank_of(name, grid) for name, grid in grids.items()}
+    return with_columns(buckets.transform(rows), ranks).drop(*inputs)
+
+
+def _lower_edges(grid: Sequence[float]) -> list[float]:
+    """Edges that give every grid point a bucket of its own, and one to every gap between two."""
+    return sorted({-math.inf, *grid, *(math.nextafter(point, math.inf) for point in grid)})
+
+
+def _rank_of(bucket: str, grid: Sequence[float]) -> str:
+    half_steps = (str(bisect_left(grid, edge) + bisect_right(grid, edge)) for edge in _lower_edges(grid))
+    return f"get({sql.array(half_steps)}, int({bucket})) / {2 * len(grid)}"

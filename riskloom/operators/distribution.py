@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.parsing import finite
-from riskloom.operators.frames import aggregate, count_lower
+from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import attach
 from riskloom.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ class Distribution:
             up_to = f"count(1) OVER ({window})"
             total = f"count(1) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         else:
-            window = f"PARTITION BY {', '.join(self._keys)}, range_no, salt ORDER BY value"
+            window = f"PARTITION BY range_no, salt, {', '.join(self._keys)} ORDER BY value"
             values = attach(self._ranged_values(carry), self._ranges(), [*self._keys, "range_no"])
             is_cut_point = "range_no % 2 = 1"
             salt = f"IF({is_cut_point}, pmod(hash({', '.join(carry)}), {1 << self._range_bits}), 0)"
@@ -155,7 +155,11 @@ class Distribution:
         """The melted values with their ``range_no``: odd for a cut point, even between two."""
         values = self._values(self._rows, carry)
         searched = values.join(F.broadcast(self._cut_points), "measure", "left")
-        searched = count_lower(searched, {"slot": ("cuts", "value")}, self._range_bits)
+        searched = searched.selectExpr("*", "0 AS slot")
+        # A binary search for the number of lower cuts, unrolled so that it stays inside generated code.
+        for step in (1 << bit for bit in reversed(range(self._range_bits))):
+            advanced = f"slot + IF(get(cuts, slot + {step - 1}) < value, {step}, 0)"
+            searched = searched.selectExpr(*values.columns, "cuts", f"{advanced} AS slot")
         range_no = "2 * slot + IF(get(cuts, slot) = value, 1, 0)"
         return searched.selectExpr(*values.columns, f"{range_no} AS range_no")
 

@@ -39,25 +39,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan that is too small to give every core a split, ahead of costly work on each row."""
+def spread(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Share out a scan that is too small to give every core a split, ahead of costly work on each row.
+
+    If a shuffle join follows, sharing out ``by`` its keys spares that join's own shuffle.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(scan)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else scan
-
-
-def count_lower(rows: DataFrame, searches: Mapping[str, tuple[str, str]], bits: int) -> DataFrame:
-    """For each ``name: (array, value)``, count the entries of the sorted array that are below the value.
-
-    The arrays have fewer than ``2 ** bits`` entries. The binary search is unrolled into one projection
-    per step, which keeps it inside generated code.
-    """
-    rows = with_columns(rows, dict.fromkeys(searches, "0"))
-    for step in (1 << bit for bit in reversed(range(bits))):
-        advanced = {
-            name: f"IF(get({array}, {name} + {step - 1}) < {value}, {name} + {step}, {name})"
-            for name, (array, value) in searches.items()
-        }
-        rows = with_columns(rows, advanced)
-    return rows
+    return scan.repartition(tasks, *by) if tasks > 1 and size < cores * _SPLIT_BYTES else scan

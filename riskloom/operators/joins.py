@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import union_all
+from riskloom.operators.frames import spread, union_all
 from riskloom.storage.files import scan_bytes
 from riskloom.storage.scratch import materialize
 
@@ -45,10 +45,15 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
     ``how`` is ``inner`` or ``left``. The rows of a hot key are salted in the table where it is hottest,
     and copied to every salt in the others, so each combination of rows still comes out exactly once.
     """
-    hot_keys = _hot_keys(tables, on)
-    if not hot_keys:
-        return reduce(lambda joined, table: joined.join(table, list(on), how), tables)
+    is_small = sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES
+    hot_keys = {} if is_small else _hot_keys(tables, on)
+    if hot_keys:
+        return _salted_join(tables, on, how, hot_keys)
+    first = spread(tables[0], () if is_small else on)
+    return reduce(lambda joined, table: joined.join(table, list(on), how), tables[1:], first)
 
+
+def _salted_join(tables: Sequence[DataFrame], on: Sequence[str], how: str, hot_keys: dict[int, int]) -> DataFrame:
     def is_hot(owner: int | None = None) -> Column:
         return F.xxhash64(*on).isin([key for key, index in hot_keys.items() if owner in (None, index)])
 
@@ -62,7 +67,7 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
         table = tables[index].withColumn("_salts", choice.otherwise(F.array(F.lit(0))))
         return table.withColumn("_salt", F.explode("_salts")).drop("_salts")
 
-    joined = salted(0)
+    joined = spread(salted(0), [*on, "_salt"])
     for index in range(1, len(tables)):
         joined = joined.join(salted(index).withColumn("_matched", F.lit(True)), [*on, "_salt"], how)
         # A copy sent to a salt that holds none of the hot rows is not a row without a match.
@@ -72,8 +77,6 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
 
 def _hot_keys(tables: Sequence[DataFrame], on: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the index of the table that has most of its rows."""
-    if sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES:
-        return {}
     # Rows without a key survive only in the first table of a left join.
     keyed = [tables[0], *(table.dropna(subset=list(on)) for table in tables[1:])]
     sample = union_all(

@@ -12,7 +12,7 @@ from riskloom.preprocessing import encoders
 from riskloom.preprocessing.levels import Levels, choose_encoding, indicator_count, lump_others, most_frequent
 from riskloom.preprocessing.matrix import Matrix, name_at_position, safe_names
 from riskloom.preprocessing.preprocessor import Preprocessor, numeric_columns
-from riskloom.session import in_parallel, summary_table
+from riskloom.session import side_by_side, summary_table
 from riskloom.sources.catalog import APPLICATIONS, LABEL, NEW_APPLICATIONS
 from riskloom.sources.readers import read_feature_lists, read_keyed_sources
 from riskloom.storage.scratch import materialize
@@ -105,10 +105,14 @@ def top_category_binning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill numeric gaps with training medians and standardize all numeric columns."""
-    training = cleaning.cleaned_customers(spark, data_dir)
-    training = materialize(training.selectExpr("customer_id", *numeric_columns(training)))
-    batches = _both_batches(training, cleaning.cleaned_new_applications(spark, data_dir), training.columns)
-    return Preprocessor.fit(training).transform(batches, keep=["batch", "customer_id"]).rows
+
+    def fit() -> tuple[DataFrame, Preprocessor]:
+        rows = cleaning.cleaned_customers(spark, data_dir)
+        rows = materialize(rows.selectExpr("customer_id", *numeric_columns(rows)))
+        return rows, Preprocessor.fit(rows)
+
+    (training, scaler), new = side_by_side(spark, fit, lambda: cleaning.cleaned_new_applications(spark, data_dir))
+    return scaler.transform(_both_batches(training, new, training.columns), keep=["batch", "customer_id"]).rows
 
 
 def preprocess_new_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -145,7 +149,9 @@ def _encode_both_batches(
 
 
 def _encode_new_applications(store: Store, data_dir: str) -> Matrix:
-    training = materialize(cleaning.cleaned_customers(store.spark, data_dir))
-    Preprocessor.fit(training).save(store / "preprocessing")
-    new = cleaning.cleaned_new_applications(store.spark, data_dir)
+    def fit() -> None:
+        training = materialize(cleaning.cleaned_customers(store.spark, data_dir))
+        Preprocessor.fit(training).save(store / "preprocessing")
+
+    _, new = side_by_side(store.spark, fit, lambda: cleaning.cleaned_new_applications(store.spark, data_dir))
     return Preprocessor.load(store / "preprocessing").transform(new, keep=["customer_id"])

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -52,7 +53,7 @@ def summary_table(spark: SparkSession, records: Sequence[Mapping], schema: str)
 
 def summary_records(summary: DataFrame) -> list[dict]:
     """Fetch a table that has one row per model, column or split, and refuse anything far larger."""
-    rows = summary.coalesce(1).take(MAX_SUMMARY_ROWS + 1)
+    rows = summary.take(MAX_SUMMARY_ROWS + 1)
     if len(rows) > MAX_SUMMARY_ROWS:
         raise ValueError(f"expected a summary, but found over {MAX_SUMMARY_ROWS} rows of {summary.columns}")
     return [row.asDict(recursive=True) for row in rows]

@@ -3,7 +3,6 @@
 import tempfile
 import threading
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +10,7 @@ from riskloom.storage import files
 
 _SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
+_scratch_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, so that later passes are cheap and see the same rows."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -42,6 +42,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent)
+def _scratch_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    with _lock:
+        if parent not in _scratch_folders:
+            _scratch_folders[parent] = files.make_temporary_folder(spark, parent)
+        return _scratch_folders[parent]

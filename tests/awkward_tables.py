@@ -14,6 +14,7 @@ CROWDED_TABLES = (catalog.APPLICATIONS, catalog.LOAN_DETAILS)
 
 
 def write_awkward_tables(source: Path, target: Path) -> None:
+    """Write the harsher copy of the tables in ``source`` to ``target``."""
     generator = random.Random(7)
     applicants = pq.read_table(source / "application_metadata.parquet")["customer_ref"].drop_null().to_pylist()
     for table in (*catalog.TRAINING_SOURCES, catalog.NEW_APPLICATIONS, catalog.MODEL_SCORES):

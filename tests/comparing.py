@@ -5,15 +5,26 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.plans.equivalent_sql import equivalent_sql
+from riskloom.session import summary_table
 
 
 def records(table: DataFrame) -> list[dict]:
     return table.toArrow().to_pylist()
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return summary_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+def column_of(table: DataFrame, formula: str) -> list:
+    return [row["result"] for row in records(table.selectExpr(f"{formula} AS result"))]
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
