@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import sql
 from riskloom.operators.frames import with_columns
-from riskloom.preprocessing.levels import KNOWN_ORDERS, Levels, indicator_count, with_codes
-from riskloom.storage.scratch import materialize
+from riskloom.preprocessing.codes import Codes
+from riskloom.preprocessing.levels import KNOWN_ORDERS, Levels, indicator_count
 
 
 def ordinal(rows: DataFrame, levels: Levels) -> DataFrame:
     """The level's position in its natural order, or -1 for a level that training lacks."""
     columns = list(levels.level_counts)
-    coded = with_codes(rows, materialize(levels.positions(columns, KNOWN_ORDERS)), columns)
+    coded = Codes.of(levels.positions(columns, KNOWN_ORDERS), levels.level_counts).apply(rows)
     return with_columns(coded, {name: f"int(coalesce({name}, -1))" for name in columns})
 
 
 def target(rows: DataFrame, levels: Levels) -> DataFrame:
     """The level's smoothed default rate, or the overall rate for a level that training lacks."""
     columns = list(levels.level_counts)
-    coded = with_codes(rows, levels.default_rates(columns), columns)
+    coded = Codes.of(levels.default_rates(columns), levels.level_counts).apply(rows)
     return with_columns(coded, {name: f"coalesce({name}, {sql.double(levels.default_rate)})" for name in columns})
 
 
 def frequency(rows: DataFrame, levels: Levels) -> DataFrame:
     """The level's share of the training rows, or 0 for a level that training lacks."""
     columns = list(levels.level_counts)
-    coded = with_codes(rows, levels.shares(columns), columns)
+    coded = Codes.of(levels.shares(columns), levels.level_counts).apply(rows)
     return with_columns(coded, {name: f"coalesce({name}, 0D)" for name in columns})
 
 
@@ -36,7 +36,7 @@ def one_hot(rows: DataFrame, levels: Levels) -> DataFrame:
     for name, count in levels.level_counts.items():
         kept = f"sequence({count - indicator_count(count)}, {count - 1})" if count else "array_repeat(0, 0)"
         indicators[name] = f"transform({kept}, _position -> IF(_position = {name}, 1, 0))"
-    return with_columns(with_codes(rows, materialize(levels.positions(columns)), columns), indicators)
+    return with_columns(Codes.of(levels.positions(columns), levels.level_counts).apply(rows), indicators)
 
 
 def sparse_one_hot(rows: DataFrame, levels: Levels) -> DataFrame:
@@ -44,8 +44,8 @@ def sparse_one_hot(rows: DataFrame, levels: Levels) -> DataFrame:
     columns = list(levels.level_counts)
     positions, width = [], 0
     for name, count in levels.level_counts.items():
-        positions.append(f"IF({name} > 0, {width} + {name} - 1, NULL)")
+        positions.append(f"IF({name} > 0, {width} + bigint({name}) - 1, NULL)")
         width += max(count - 1, 0)
-    coded = with_codes(rows, materialize(levels.positions(columns)), columns)
+    coded = Codes.of(levels.positions(columns), levels.level_counts).apply(rows)
     sparse = {"width": f"{width}L", "hot_positions": f"array_compact({sql.array(positions)})"}
     return with_columns(coded, sparse).drop(*columns)

@@ -15,11 +15,11 @@ from riskloom.operators.distribution import describe_columns
 from riskloom.operators.frames import union_all
 from riskloom.operators.relative import ROW_ID
 from riskloom.operators.splits import SPLIT_COLUMNS
-from riskloom.preprocessing.levels import KNOWN_ORDERS, Levels, choose_encoding, with_codes
+from riskloom.preprocessing.codes import Codes
+from riskloom.preprocessing.levels import KNOWN_ORDERS, Levels, choose_encoding
 from riskloom.preprocessing.matrix import Matrix, feature_columns
 from riskloom.session import side_by_side
 from riskloom.sources.catalog import IDS_AND_LABEL
-from riskloom.storage.scratch import materialize
 from riskloom.storage.store import Store
 
 
@@ -35,18 +35,13 @@ class EncodedFeature:
     scale: float = 1.0
     level: str | None = None
 
-    @property
-    def is_looked_up(self) -> bool:
-        """Whether the value comes from the table of codes."""
-        return self.encoding not in ("numeric", "onehot")
-
     @property
     def formula(self) -> str:
-        """SQL for the feature, once looked-up columns hold their codes."""
+        """SQL for the feature, once the columns that have codes hold them."""
         column = sql.quote(self.column)
         if self.encoding == "onehot":
             return f"IF({level(column)} = {sql.text(self.level)}, 1D, 0D)"
-        if self.is_looked_up:
+        if self.encoding != "numeric":
             return f"coalesce({column}, {sql.double(self.fill)})"
         filled = f"coalesce({finite(f'double({column})')}, {sql.double(self.fill)})"
         return f"({filled} - {sql.double(self.mean)}) / {sql.double(self.scale)}"
@@ -57,7 +52,7 @@ class Preprocessor:
     """Median filling and standardizing for numbers, and a fitting encoder for each category."""
 
     features: Sequence[EncodedFeature]
-    codes: DataFrame | None = None
+    codes: Codes
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] | None = None, *, use_label: bool = True) -> Self:
@@ -89,24 +84,22 @@ class Preprocessor:
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> Matrix:
         """Encode a batch beside its ``keep`` columns. Features of a column that the batch lacks are 0."""
         present = set(rows.columns)
-        looked_up = [f.column for f in self.features if f.is_looked_up and f.column in present]
         values = (
             f"{feature.formula if feature.column in present else '0D'} AS {column}"
             for feature, column in zip(self.features, feature_columns(self.feature_names))
         )
-        return Matrix(with_codes(rows, self.codes, looked_up).selectExpr(*keep, *values), self.feature_names)
+        return Matrix(self.codes.apply(rows).selectExpr(*keep, *values), self.feature_names)
 
     def save(self, store: Store) -> None:
         """Store everything that ``transform`` needs, with the features in their order."""
-        if self.codes is not None:
-            store.write_table("codes", self.codes)
+        self.codes.save(store)
         store.write_document("features", [asdict(feature) for feature in self.features])
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """The preprocessing that ``save`` stored."""
         features = [EncodedFeature(**fields) for fields in store.read_document("features")]
-        return cls(features, store.read_table("codes") if any(f.is_looked_up for f in features) else None)
+        return cls(features, Codes.load(store))
 
 
 def candidate_columns(rows: DataFrame) -> list[str]:
@@ -140,9 +133,9 @@ def _scaled_feature(column: str, figures: Mapping, row_count: int) -> EncodedFea
 
 def _fit_categorical(
     rows: DataFrame, columns: Sequence[str], use_label: bool
-) -> tuple[list[EncodedFeature], DataFrame | None]:
+) -> tuple[list[EncodedFeature], Codes]:
     if not columns:
-        return [], None
+        return [], Codes()
     levels = Levels.count(rows, columns)
     chosen = {"ordinal": [], "onehot": [], "target": [], "frequency": []}
     for name in columns:
@@ -151,7 +144,8 @@ def _fit_categorical(
     codes = [levels.default_rates(chosen["target"]), levels.shares(chosen["frequency"])]
     if chosen["ordinal"]:
         codes.append(levels.positions(chosen["ordinal"], KNOWN_ORDERS))
-    return list(_categorical_features(levels, chosen)), materialize(union_all(codes))
+    coded = {name: count for name, count in levels.level_counts.items() if name not in chosen["onehot"]}
+    return list(_categorical_features(levels, chosen)), Codes.of(union_all(codes), coded)
 
 
 def _categorical_features(levels: Levels, chosen: Mapping[str, list[str]]) -> Iterator[EncodedFeature]:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.operators import distribution, joins
+from riskloom.preprocessing import codes
 from riskloom.session import build_session
 from riskloom.storage.store import Store
 from tests.awkward_tables import write_awkward_tables
@@ -52,6 +53,7 @@ def store(spark, tmp_path) -> Store:
 def as_if_large(monkeypatch):
     """Lower the size limits, so that small tables take the routes of large ones."""
     monkeypatch.setattr(distribution, "UNCUT_ROWS", 0)
+    monkeypatch.setattr(codes, "MAX_INLINE_LEVELS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEY_SEARCH_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
