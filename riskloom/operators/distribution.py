@@ -13,16 +13,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from riskloom.functions import sql
-from riskloom.functions.parsing import finite
 from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import attach
 from riskloom.storage.scratch import materialize
 
 # Up to these sizes a table is not worth cutting: each of its groups is ordered in one piece.
 UNCUT_ROWS = 100_000
-UNCUT_VALUES = 2_000_000
+UNCUT_VALUES = 1_000_000
 
 RANGE_ROWS = 4_096
 MIN_RANGE_BITS = 5
@@ -34,7 +34,7 @@ SAMPLE_ROWS_PER_RANGE = 32
 class Measure:
     """A value to order, and optionally the group to order it in, both as SQL.
 
-    Rows whose value or group is null take no part.
+    Rows whose group is null, or whose value is null, NaN or infinite, take no part.
     """
 
     value: str
@@ -140,28 +140,37 @@ class Distribution:
         )
         peer_group = f"CASE measure {choices} ELSE '' END" if groups else "''"
         values = melted.selectExpr(*self._within, *carry, "measure", f"{peer_group} AS peer_group", "value")
-        return values.where("value IS NOT NULL AND peer_group IS NOT NULL")
+        is_double = isinstance(values.schema["value"].dataType, DoubleType)
+        has_value = "abs(value) < double('inf')" if is_double else "value IS NOT NULL"
+        return values.where(f"{has_value} AND peer_group IS NOT NULL")
 
     @cached_property
     def _cut_points(self) -> DataFrame:
-        """Fewer than ``2 ** MAX_RANGE_BITS`` ascending values per measure, whatever the table's size."""
-        ranges = 1 << self._range_bits
-        sample = self._rows.sample(min(1.0, ranges * SAMPLE_ROWS_PER_RANGE / self.row_count), seed=0)
+        """One array with a stretch of ``2 ** range_bits`` slots per measure: its ascending cuts, then nulls.
+
+        The sample, and so the array, has a fixed upper size however large the table is.
+        """
+        slots = 1 << self._range_bits
+        sample = self._rows.sample(min(1.0, slots * SAMPLE_ROWS_PER_RANGE / self.row_count), seed=0)
         ordered = aggregate(self._values(sample), ["measure"], sampled="sort_array(collect_list(value))")
-        evenly_spaced = f"transform(sequence(1L, {ranges - 1}), i -> sampled[i * size(sampled) DIV {ranges}])"
-        return materialize(ordered.selectExpr("measure", f"array_distinct({evenly_spaced}) AS cuts"))
+        evenly_spaced = f"transform(sequence(1L, {slots - 1}), i -> sampled[i * size(sampled) DIV {slots}])"
+        per_measure = ordered.selectExpr("measure", f"array_distinct({evenly_spaced}) AS cuts")
+        together = aggregate(per_measure, [], cuts="map_from_entries(collect_list((measure, cuts)))")
+        in_order = f"transform(sequence(0, {len(self._measures) - 1}), measure -> try_element_at(cuts, measure))"
+        padded = f"transform({in_order}, own -> transform(sequence(0, {slots - 1}), i -> get(own, i)))"
+        return materialize(together.selectExpr(f"flatten({padded}) AS cuts"))
 
     def _ranged_values(self, carry: Sequence[str] = ()) -> DataFrame:
         """The melted values with their ``range_no``: odd for a cut point, even between two."""
         values = self._values(self._rows, carry)
-        searched = values.join(F.broadcast(self._cut_points), "measure", "left")
-        searched = searched.selectExpr("*", "0 AS slot")
-        # A binary search for the number of lower cuts, unrolled so that it stays inside generated code.
-        for step in (1 << bit for bit in reversed(range(self._range_bits))):
-            advanced = f"slot + IF(get(cuts, slot + {step - 1}) < value, {step}, 0)"
-            searched = searched.selectExpr(*values.columns, "cuts", f"{advanced} AS slot")
-        range_no = "2 * slot + IF(get(cuts, slot) = value, 1, 0)"
-        return searched.selectExpr(*values.columns, f"{range_no} AS range_no")
+        cuts, slot, value = self._cut_points.scalar(), F.col("slot"), F.col("value")
+        searched = values.selectExpr("*", f"shiftleft(measure, {self._range_bits}) AS slot")
+        # A binary search past the lower cuts, one bit at a time, unrolled to stay inside generated code.
+        for bit in (1 << place for place in reversed(range(self._range_bits))):
+            is_lower = F.get(cuts, slot.bitwiseOR(bit - 1)) < value
+            searched = searched.withColumn("slot", F.when(is_lower, slot.bitwiseOR(bit)).otherwise(slot))
+        range_no = F.shiftleft(slot, 1).bitwiseOR(F.get(cuts, slot).eqNullSafe(value).cast("int"))
+        return searched.withColumn("range_no", range_no).drop("slot")
 
     def _ranges(self, **figures: str) -> DataFrame:
         """One row per group and range, with its size, the position where it starts and the group's total."""
@@ -208,11 +217,11 @@ class Distribution:
 def describe_columns(rows: DataFrame, shares: Mapping[str, float]) -> dict[str, dict]:
     """For every column of a numeric table, the figures of ``describe`` and the named quantiles.
 
-    NaN and the infinities count as missing. A column without values has a count of 0 and no other figures.
+    A column without values has a count of 0 and no other figures.
     """
     if not rows.columns:
         return {}
-    measures = [Measure(finite(f"double({sql.quote(name)})")) for name in rows.columns]
+    measures = [Measure(f"double({sql.quote(name)})") for name in rows.columns]
     moments = ("value_count", "mean_value", "std_value", "min_value", "max_value")
     described = {name: dict.fromkeys([*moments, *shares]) | {"value_count": 0} for name in rows.columns}
     for row in Distribution(rows, measures).describe(list(shares.values())).collect():

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The JVM never compiles a method above 8000 bytes to machine code, and Spark fuses the expressions of a wide
+# table into longer ones. With this limit it generates many short methods for such a stage instead.
+METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 MAX_THREADS = 16
 MAX_SUMMARY_ROWS = 100_000
 
@@ -28,6 +32,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def suit_wide_tables(spark: SparkSession) -> None:
+    """Apply ``METHOD_LIMIT`` unless the session has its own. It affects speed only, never a result."""
+    if spark.conf.get(METHOD_LIMIT[0], None) is None:
+        spark.conf.set(*METHOD_LIMIT)
+
+
 def in_parallel[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T], threads: int = MAX_THREADS
 ) -> list[R]:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions import parsing
 from riskloom.functions.sql import quote
-from riskloom.session import in_parallel, summary_records
+from riskloom.session import in_parallel, suit_wide_tables, summary_records
 from riskloom.sources.catalog import EXPORT_NAMES, FEATURE_LISTS, TRAINING_SOURCES, Table
 from riskloom.storage import files
 
@@ -21,11 +21,13 @@ XML_RECORD = "customer"
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a Parquet table that always has all of its declared columns."""
+    suit_wide_tables(spark)
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
 
 
 def read_source(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a source under its own column names, without cleaning."""
+    suit_wide_tables(spark)
     path = source_path(spark, data_dir, table)
     if path is None:
         raise FileNotFoundError(f"{data_dir} holds no {table.name} as {', '.join(_READERS)}")

@@ -16,7 +16,7 @@ def read_upload(upload: dict) -> list[dict | None]:
     """The typed records of one file in order, with None for each rejection."""
     table = TABLES[upload["dataset"]]
     reader = {"financial_ratios": _json_records, "geographic_data": _xml_records}.get(table.name, _csv_records)
-    raw = reader(upload["file_text"].removeprefix("﻿"))
+    raw = reader(upload["file_text"].removeprefix("\ufeff"))
     return [None if fields is None else _typed(fields, table) | {"file_id": upload["file_id"]} for fields in raw]
 
 

@@ -37,7 +37,8 @@ def test_members_need_both_splits_and_default_to_chance(spark, labels):
 
 def test_weights_are_rescaled_over_the_models_that_scored(spark):
     members = blending.weigh_members({"a": 0.8, "b": 0.6, "y": 0.4, "z": 0.3})
-    scores = [(1, "a", 0.2), (1, "b", 0.6), (2, "b", 0.6), (2, "z", 0.0), (3, "y", 0.1), (3, "z", 0.3), (4, "other", 1.0)]
+    scores = [(1, "a", 0.2), (1, "b", 0.6), (2, "b", 0.6), (2, "z", 0.0)]
+    scores += [(3, "y", 0.1), (3, "z", 0.3), (4, "other", 1.0)]
     log = log_of(spark, [(customer, model, "new", None, score) for customer, model, score in scores])
     blended = blending.blend(log, members).orderBy("customer_id")
     assert column_of(blended, "probability") == pytest.approx([0.3, 0.6, 0.2])

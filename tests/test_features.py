@@ -94,7 +94,12 @@ def test_approximate_ranks_of_all_fourteen_measures(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     ("job", "width"),
-    [(jobs.feature_set_v1, 107), (jobs.feature_set_v1_plus, 159), (jobs.feature_set_v2, 181), (jobs.feature_set_v3, 72)],
+    [
+        (jobs.feature_set_v1, 107),
+        (jobs.feature_set_v1_plus, 159),
+        (jobs.feature_set_v2, 181),
+        (jobs.feature_set_v3, 72),
+    ],
 )
 def test_feature_sets_are_stored_whole(spark, small_dir, store, job, width):
     returned = job(spark, small_dir, store.root)

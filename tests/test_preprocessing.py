@@ -72,7 +72,8 @@ def test_reloaded_preprocessing_encodes_seen_and_unseen_values(spark, store, tra
 
     unseen = table_of(spark, [(2, 0, math.nan, None, None, "new", "new", None, "new", "new")], SCHEMA)
     fills = {"num__amount": (median - filled.mean()) / filled.std(), "ord_education__education": -1}
-    assert encode(preprocessor, unseen) == pytest.approx(dict.fromkeys(expected, 0) | fills | {"cat_target__region": 0.5})
+    fills["cat_target__region"] = 0.5
+    assert encode(preprocessor, unseen) == pytest.approx(dict.fromkeys(expected, 0) | fills)
     assert set(encode(preprocessor, seen.select("customer_id")).values()) == {0}
 
 

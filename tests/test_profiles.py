@@ -17,7 +17,8 @@ def cells(awkward_dir) -> dict[tuple[str, str], list]:
     values = defaultdict(list)
     for cell in expected_rows(awkward_dir, "source_cells"):
         if cell["value"] is not None:
-            values[cell["dataset"], cell["column_name"]].append(cell["value"] if cell["number"] is None else cell["number"])
+            value = cell["value"] if cell["number"] is None else cell["number"]
+            values[cell["dataset"], cell["column_name"]].append(value)
     return values
 
 
@@ -41,7 +42,8 @@ def test_estimated_percentiles(spark, awkward_dir, cells):
 
 
 def test_key_columns_come_with_values_of_five_rows(spark, awkward_dir, cells):
-    overview = {(row.dataset, row.column_name): row for row in profiles.key_column_overview(spark, awkward_dir).collect()}
+    rows = profiles.key_column_overview(spark, awkward_dir).collect()
+    overview = {(row.dataset, row.column_name): row for row in rows}
     assert overview.keys() == {key for key in cells if any(part in key[1] for part in ("id", "ref", "num", "customer"))}
     for key, row in overview.items():
         samples = Counter(map(float if row.column_kind == "numeric" else str, row.sample_values))

@@ -19,7 +19,7 @@ ODD_FILES = {
     "application_metadata": [
         "",
         "customer_ref,default",
-        "﻿customer_ref,default\n1,1\n2,0,\n \t\n,\n3",
+        "\ufeffcustomer_ref,default\n1,1\n2,0,\n \t\n,\n3",
         '\r\n\r\n"default",application_id,extra,marketing_campaign\r\n1,7.0,x,"a, ""b"" c"\r\n"","8",,""\r\n',
         ',customer_ref,application_id,loan_officer_id\n0,,9, padded \n1,4,9,"open, quote\n2,5,9,"a"b\n3,6,9,a"b',
         "marketing_campaign\n" + '"' + 'long, ""text"" ' * 5000 + '"',

@@ -11,10 +11,12 @@ from riskloom.ensemble.model_keys import BASE_MODELS, STACKING_MODELS
 from riskloom.learning import selection
 from riskloom.learning.learners import LEARNERS, Learner
 from riskloom.learning.training import TrainingSet, model_folder
+from riskloom.operators.relative import ROW_ID
 from riskloom.plans import workflow
 from riskloom.plans.matrices import encoded_training_matrices, prepare_feature_sets
 from riskloom.plans.models import train_all_models
 from riskloom.plans.scoring import score_batch, score_new_applications
+from riskloom.sources.catalog import IDS_AND_LABEL
 from riskloom.storage.store import MissingOutputError, Store
 from tests.comparing import assert_same_rows, expected_rows, records, run_sql
 
@@ -50,7 +52,8 @@ def copy_without(trained: Store, target: Store, *outputs: str) -> None:
 
 def test_every_customer_gets_a_blend_of_all_models(spark, small_dir, trained):
     result = workflow.full_training_workflow(spark, small_dir, trained.root).toPandas()
-    assert sorted(result.customer_id) == sorted({row["customer_id"] for row in expected_rows(small_dir, "merged_customers")})
+    customers = {row["customer_id"] for row in expected_rows(small_dir, "merged_customers")}
+    assert sorted(result.customer_id) == sorted(customers)
     assert result.default_probability.between(0, 1).all()
     assert {row["model_count"] for row in records(trained.read_table("ensemble/predictions"))} == {17}
     held_out = result[result.split_name == "test"][["customer_id", "default_probability"]]
@@ -64,7 +67,7 @@ def test_matrices_are_complete_and_scaled_on_training_rows(spark, small_dir, tra
     assert set(report.groupby("feature_set").row_count.sum()) == {len(expected_rows(small_dir, "clean_customers"))}
     for name, rows in encoded_training_matrices(spark, small_dir, trained.root).toPandas().groupby("feature_set"):
         names = trained.read_document(f"prepared/{name}/feature_names")
-        assert not [feature for feature in names if feature.endswith(("customer_id", "application_id", "label", "draw"))]
+        assert not {f"num__{column}" for column in (*IDS_AND_LABEL, "draw", ROW_ID)} & set(names)
         numeric = [feature.startswith("num__") for feature in names]
         means = {split: np.stack(part.features)[:, numeric].mean(axis=0) for split, part in rows.groupby("split_name")}
         assert np.abs(means["train"]).max() < 1e-9 < np.abs(means["test"]).max()
