@@ -56,6 +56,11 @@ def feature_names(features: Features) -> list[str]:
     return [name for name in features if not name.startswith("_")]
 
 
+def is_row_wise(features: Features) -> bool:
+    """Whether the features need no other rows, and so are cheaper to compute again than to store."""
+    return not any(isinstance(definition, Rank | Figure) for definition in features.values())
+
+
 def only(features: Features, names: Iterable[str]) -> Features:
     """The named features and the working columns that they need."""
     needed = set(names)

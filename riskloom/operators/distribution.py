@@ -73,7 +73,7 @@ class Distribution:
             total = f"count(1) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
         else:
             window = f"PARTITION BY range_no, salt, {', '.join(self._keys)} ORDER BY value"
-            values = attach(self._ranged_values(carry), self._ranges(), [*self._keys, "range_no"])
+            values = attach(self.ranged_values(carry), self._ranges(), [*self._keys, "range_no"])
             is_cut_point = "range_no % 2 = 1"
             salt = f"IF({is_cut_point}, pmod(hash({', '.join(carry)}), {1 << self._range_bits}), 0)"
             values = values.selectExpr("*", f"{salt} AS salt")
@@ -116,6 +116,20 @@ class Distribution:
             "quantiles",
         )
 
+    def ranged_values(self, carry: Sequence[str] = ()) -> DataFrame:
+        """One row per ``value`` with its ``range_no``, which rises with it: odd for a cut point, else even."""
+        values = self._values(self._rows, carry)
+        if self._is_small:
+            return values.selectExpr("*", "0 AS range_no")
+        cuts, slot, value = self._cut_points.scalar(), F.col("slot"), F.col("value")
+        searched = values.selectExpr("*", f"shiftleft(measure, {self._range_bits}) AS slot")
+        # A binary search past the lower cuts, one bit at a time, unrolled to stay inside generated code.
+        for bit in (1 << place for place in reversed(range(self._range_bits))):
+            is_lower = F.get(cuts, slot.bitwiseOR(bit - 1)) < value
+            searched = searched.withColumn("slot", F.when(is_lower, slot.bitwiseOR(bit)).otherwise(slot))
+        range_no = F.shiftleft(slot, 1).bitwiseOR(F.get(cuts, slot).eqNullSafe(value).cast("int"))
+        return searched.withColumn("range_no", range_no).drop("slot")
+
     @property
     def _is_small(self) -> bool:
         return self.row_count <= UNCUT_ROWS and self.row_count * len(self._measures) <= UNCUT_VALUES
@@ -160,21 +174,9 @@ class Distribution:
         padded = f"transform({in_order}, own -> transform(sequence(0, {slots - 1}), i -> get(own, i)))"
         return materialize(together.selectExpr(f"flatten({padded}) AS cuts"))
 
-    def _ranged_values(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The melted values with their ``range_no``: odd for a cut point, even between two."""
-        values = self._values(self._rows, carry)
-        cuts, slot, value = self._cut_points.scalar(), F.col("slot"), F.col("value")
-        searched = values.selectExpr("*", f"shiftleft(measure, {self._range_bits}) AS slot")
-        # A binary search past the lower cuts, one bit at a time, unrolled to stay inside generated code.
-        for bit in (1 << place for place in reversed(range(self._range_bits))):
-            is_lower = F.get(cuts, slot.bitwiseOR(bit - 1)) < value
-            searched = searched.withColumn("slot", F.when(is_lower, slot.bitwiseOR(bit)).otherwise(slot))
-        range_no = F.shiftleft(slot, 1).bitwiseOR(F.get(cuts, slot).eqNullSafe(value).cast("int"))
-        return searched.withColumn("range_no", range_no).drop("slot")
-
     def _ranges(self, **figures: str) -> DataFrame:
         """One row per group and range, with its size, the position where it starts and the group's total."""
-        ranges = aggregate(self._ranged_values(), [*self._keys, "range_no"], range_size="count(1)", **figures)
+        ranges = aggregate(self.ranged_values(), [*self._keys, "range_no"], range_size="count(1)", **figures)
         group = f"PARTITION BY {', '.join(self._keys)}"
         return ranges.selectExpr(
             "*",
@@ -206,7 +208,7 @@ class Distribution:
             for position in positions
         )
         wanted = ranges.where(holds_position).select(*self._keys, "range_no", "range_start", "total")
-        candidates = attach(self._ranged_values(), wanted, [*self._keys, "range_no"], "inner")
+        candidates = attach(self.ranged_values(), wanted, [*self._keys, "range_no"], "inner")
         tally = aggregate(candidates, [*wanted.columns, "value"], ties="count(1)")
         up_to = f"sum(ties) OVER (PARTITION BY {keys}, range_no ORDER BY value)"
         located = tally.selectExpr("*", f"range_start + {up_to} - ties AS below")

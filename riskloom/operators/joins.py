@@ -11,7 +11,7 @@ from riskloom.storage.files import scan_bytes
 from riskloom.storage.scratch import materialize
 
 # The largest lookup table, in bytes of Parquet, that is sent to every executor.
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 10 << 20
 
 # A key is hot from this many rows in one table. A sample finds the hottest; the rest join as usual.
 HOT_KEY_ROWS = 10_000
@@ -45,12 +45,21 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
     ``how`` is ``inner`` or ``left``. The rows of a hot key are salted in the table where it is hottest,
     and copied to every salt in the others, so each combination of rows still comes out exactly once.
     """
-    is_small = sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES
-    hot_keys = {} if is_small else _hot_keys(tables, on)
+    if sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES:
+        return _plain_join(spread(tables[0]), tables[1:], on, how)
+    hot_keys = _hot_keys(tables, on)
+    first, *others = tables
+    if scan_bytes(first) <= BROADCAST_BYTES:
+        # A small batch picks its rows out of large tables as they are read, so that only those are shuffled.
+        keys = F.broadcast(first.select(*on))
+        others = [t.join(keys, list(on), "left_semi") if scan_bytes(t) > BROADCAST_BYTES else t for t in others]
     if hot_keys:
-        return _salted_join(tables, on, how, hot_keys)
-    first = spread(tables[0], () if is_small else on)
-    return reduce(lambda joined, table: joined.join(table, list(on), how), tables[1:], first)
+        return _salted_join([first, *others], on, how, hot_keys)
+    return _plain_join(spread(first, on), others, on, how)
+
+
+def _plain_join(first: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
+    return reduce(lambda joined, table: joined.join(table, list(on), how), others, first)
 
 
 def _salted_join(tables: Sequence[DataFrame], on: Sequence[str], how: str, hot_keys: dict[int, int]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Classification metrics for any number of models, splits and folds in one job.
 
-Scores are tallied first, so equal scores cost one row. The tally is then cut into narrow bands of log
-odds, which part scores that crowd near 0 or 1 as well as those in between. Scores are ordered only
-inside a band, and a group's last step sees one row per band.
+Scores are tallied first, so equal scores cost one row. The tally is cut into equally full ranges wherever
+the scores crowd. Scores are ordered only inside a range, and a group's last step sees one row per range.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.operators.distribution import Distribution, Measure
 from riskloom.operators.frames import aggregate
 from riskloom.operators.joins import attach
 from riskloom.sources.catalog import LABEL
@@ -17,7 +17,8 @@ from riskloom.storage.scratch import materialize
 THRESHOLD = 0.5
 METRICS = ("auc_roc", "log_loss", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
-BANDS_PER_LOG_ODDS = 256
+# Bands of log odds part scores that crowd near 0 or 1 as well as those in between.
+BANDS_PER_LOG_ODDS = 128
 _BAND = f"floor(ln(greatest(score, 1e-300) / greatest(1 - score, 1e-300)) * {BANDS_PER_LOG_ODDS})"
 _CLIPPED = "least(greatest(score, pow(2, -52)), 1 - pow(2, -52))"
 
@@ -33,13 +34,12 @@ def classification_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     The AUC is exact, counts ties half, and is null for a group without both labels.
     """
     tally = aggregate(scored, [*by, "score"], positives=f"sum({LABEL})", negatives=f"sum(1 - {LABEL})")
-    band = f"PARTITION BY {', '.join(by)}, band ORDER BY score"
-    located = tally.selectExpr("*", f"{_BAND} AS band").selectExpr(
-        "*", f"sum(negatives) OVER ({band} ROWS UNBOUNDED PRECEDING) - negatives / 2 AS outranked"
-    )
-    bands = aggregate(
-        located,
-        [*by, "band"],
+    ranged = Distribution(materialize(tally), [Measure("score")], by).ranged_values(["positives", "negatives"])
+    in_range = f"PARTITION BY range_no, {', '.join(by)} ORDER BY value ROWS UNBOUNDED PRECEDING"
+    outranked = f"sum(negatives) OVER ({in_range}) - negatives / 2"
+    ranges = aggregate(
+        ranged.selectExpr("*", "value AS score", f"{outranked} AS outranked"),
+        [*by, "range_no"],
         positives="sum(positives)",
         negatives="sum(negatives)",
         ordered_pairs="sum(positives * outranked)",
@@ -47,7 +47,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         tp=f"sum(positives * {prediction('score')})",
         fp=f"sum(negatives * {prediction('score')})",
     )
-    totals = _across_bands(bands, by, loss="sum(loss)", tp="sum(tp)", fp="sum(fp)")
+    totals = _across_ranges(ranges, by, loss="sum(loss)", tp="sum(tp)", fp="sum(fp)")
     return totals.selectExpr(
         *by,
         "positives + negatives AS customer_count",
@@ -80,14 +80,14 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float) -> D
     """
     positives, negatives = f"sum({LABEL})", f"sum(1 - {LABEL})"
     bands = aggregate(
-        scored.selectExpr("*", f"{_BAND} AS band"),
-        [*by, "band"],
+        scored.selectExpr("*", f"{_BAND} AS range_no"),
+        [*by, "range_no"],
         positives=positives,
         negatives=negatives,
         ordered_pairs=f"{positives} / 2 * {negatives}",
         is_mixed="min(score) < max(score)",
     )
-    estimates = materialize(_across_bands(bands, by, doubt="sum(IF(is_mixed, ordered_pairs, 0D))"))
+    estimates = materialize(_across_ranges(bands, by, doubt="sum(IF(is_mixed, ordered_pairs, 0D))"))
     is_close = f"doubt <= {tolerance}D * positives * negatives"
     close = estimates.where(is_close).selectExpr(*by, "positives", "negatives", "auc AS approx_auc")
     doubtful = estimates.where(f"NOT {is_close}").select(*by)
@@ -97,9 +97,9 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float) -> D
     return close.union(exact.selectExpr(*by, "tp + fn", "tn + fp", "auc_roc"))
 
 
-def _across_bands(bands: DataFrame, by: Sequence[str], **figures: str) -> DataFrame:
-    group = f"PARTITION BY {', '.join(by)} ORDER BY band ROWS UNBOUNDED PRECEDING"
-    located = bands.selectExpr("*", f"double(sum(negatives) OVER ({group}) - negatives) AS outranked")
+def _across_ranges(ranges: DataFrame, by: Sequence[str], **figures: str) -> DataFrame:
+    group = f"PARTITION BY {', '.join(by)} ORDER BY range_no ROWS UNBOUNDED PRECEDING"
+    located = ranges.selectExpr("*", f"double(sum(negatives) OVER ({group}) - negatives) AS outranked")
     return aggregate(
         located,
         by,

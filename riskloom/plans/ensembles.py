@@ -14,7 +14,7 @@ from riskloom.operators.splits import customer_labels
 from riskloom.session import summary_table
 from riskloom.sources.catalog import APPLICATIONS, MODEL_SCORES, NEW_APPLICATIONS
 from riskloom.sources.readers import read_keyed_source, read_keyed_sources, read_table
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_auc(scores.join(labels, "customer_id"), ["model_key", "split_name"], AUC_TOLERANCE)
 
 
+@scratch_scope()
 def ensemble_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Weight the models by their cross-validated AUC above chance, and store the weights for scoring."""
     members = _members(*_scores_and_labels(spark, data_dir))
@@ -51,6 +52,7 @@ def ensemble_weights(spark: SparkSession, data_dir: str, work_dir: str | None =
     return summary_table(spark, members, blending.WEIGHTS_SCHEMA)
 
 
+@scratch_scope()
 def weighted_ensemble(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Blend the models into one default probability per customer, and store it with weights and metrics."""
     store = Store.for_job(spark, "weighted_ensemble", work_dir)
@@ -67,6 +69,7 @@ def ensemble_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.split_metrics(blending.as_model_scores(blended), labels).drop("model_key")
 
 
+@scratch_scope()
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all models by test AUC, and show whether the blend beats the best of them."""
     scores, labels = _scores_and_labels(spark, data_dir)
@@ -76,6 +79,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, report["models"], blending.COMPARISON_SCHEMA)
 
 
+@scratch_scope()
 def final_submission(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the held-out customers' blended probabilities as CSV, with a report that ranks all models."""
     store = Store.for_job(spark, "final_submission", work_dir)
@@ -96,6 +100,7 @@ def scoring_meta_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return zero_filled(meta).drop("split_name")
 
 
+@scratch_scope()
 def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Blend new applicants' logged scores with the stored weights, working those out if there are none."""
     store = Store.for_job(spark, "blend_new_applications", work_dir)

@@ -16,7 +16,7 @@ from riskloom.features.derive import Features, add_features, feature_names, feat
 from riskloom.operators.approximate_ranks import with_approximate_ranks
 from riskloom.sources import catalog
 from riskloom.sources.readers import read_keyed_source, read_keyed_sources
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
 
@@ -109,6 +109,7 @@ def loan_quintile_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(merged_customers(spark, data_dir), peers.LOAN_CLASS_MEANS)
 
 
+@scratch_scope()
 def training_statistics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Work out and store the training figures that z-scores and quartiles need at scoring time."""
     statistics = population.describe_training(merged_customers(spark, data_dir))
@@ -147,6 +148,7 @@ def feature_set_v3(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return _excerpt(table, feature_names(sets.V3))
 
 
+@scratch_scope()
 def _store_feature_set(
     spark: SparkSession, data_dir: str, work_dir: str | None, name: str, features: Features
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.sources import catalog
 from riskloom.sources.catalog import Table
 from riskloom.sources.readers import read_keyed_source, read_table
 from riskloom.sources.uploads import UPLOADED_TABLES, account, loaded_records, parse_uploads, rejections
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
 _FINANCIAL_FIGURES = (*catalog.FINANCIAL_AMOUNTS, *catalog.PROVIDER_RATIOS)
@@ -53,6 +53,7 @@ def load_geographic_xml(spark: SparkSession, data_dir: str, work_dir: str | None
     return records.select("file_id", "customer_id", "state", *catalog.REGIONAL_FIGURES)
 
 
+@scratch_scope()
 def upsert_financial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply uploaded corrections and new customers to the stored financial figures.
 
@@ -87,6 +88,7 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return originals.where("is_updated IS NULL").select(stored.columns).unionByName(winners)
 
 
+@scratch_scope()
 def _load(store: Store, data_dir: str, table: Table) -> DataFrame:
     parsed = materialize(parse_uploads(read_table(store.spark, data_dir, catalog.INTAKE_FILES), table))
     store.write_table(f"rejected/{table.name}", rejections(parsed, table))

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.cleaning import cleaned_customers
-from riskloom.features.derive import Features, add_features, only
+from riskloom.features.derive import Features, add_features, is_row_wise, only
 from riskloom.features.population import describe_training
 from riskloom.features.sets import FEATURE_SETS, model_features
 from riskloom.operators.audit import most_missing
@@ -19,7 +19,7 @@ from riskloom.preprocessing.preprocessor import Preprocessor, candidate_columns,
 from riskloom.session import in_parallel, side_by_side, summary_records
 from riskloom.sources.catalog import LABEL
 from riskloom.sources.readers import read_keyed_sources, source_fingerprints
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ def split_customers(spark: SparkSession, data_dir: str, test_share: float = TEST
     return with_row_ids(attach(rows.drop(LABEL), drawn, ["customer_id"], "inner", stored=True))
 
 
+@scratch_scope()
 def prepare(
     store: Store,
     data_dir: str,
@@ -93,13 +94,15 @@ def encode_by_split(
     rows: DataFrame, features: Features, listed: Sequence[str] | None, keep: Sequence[str]
 ) -> tuple[Matrix, Preprocessor]:
     """Derive the features for each split on its own, and encode all rows as fitted on the training rows."""
-    table = add_features(rows, features if listed is None else only(features, listed), within=["split_name"])
+    features = features if listed is None else only(features, listed)
+    table = add_features(with_row_ids(rows), features, within=["split_name"])
     columns = candidate_columns(table)
     if listed is not None:
         if unknown := [name for name in listed if name not in columns]:
             log.warning("These listed features don't exist: %s", ", ".join(unknown))
         columns = [name for name in listed if name in columns]
-    table = materialize(table.selectExpr(*keep, *columns))
+    if not is_row_wise(features):
+        table = materialize(table.selectExpr(*keep, *columns))
     preprocessor = Preprocessor.fit(table.where(IS_TRAINING), columns)
     return preprocessor.transform(table, keep), preprocessor
 
@@ -111,11 +114,11 @@ def encode_for_folds(
 
     No label goes into the encoding, so none can leak into the features of its own fold.
     """
-    rows = split_customers(spark, data_dir, test_share=0)
-    table = materialize(add_features(rows, features)) if features else rows
+    table = add_features(split_customers(spark, data_dir, test_share=0), features or {})
+    if features and not is_row_wise(features):
+        table = materialize(table)
     preprocessor = Preprocessor.fit(table, None if features else numeric_columns(table), use_label=False)
-    matrix = preprocessor.transform(table, MATRIX_KEYS)
-    return Matrix(materialize(matrix.rows), matrix.feature_names), preprocessor
+    return preprocessor.transform(table, MATRIX_KEYS), preprocessor
 
 
 def _count_by_split(matrix: Matrix) -> DataFrame:

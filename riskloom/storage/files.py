@@ -5,6 +5,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, location = _locate(spark, path)
@@ -55,15 +70,6 @@ def write_text(spark: SparkSession, path: str, content: str) -> None:
         raise FileExistsError(f"could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder under ``parent`` that goes away when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def scan_bytes(table: DataFrame) -> int:
     """The bytes on disk behind a table that is read from files, as Spark's planner knows them."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -3,14 +3,19 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.storage import files
+from riskloom.storage.files import TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
+
 _lock = threading.Lock()
-_scratch_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_folders: ContextVar[dict[str, TemporaryFolder]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,22 +34,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back, so that later passes are cheap and see the same rows."""
+    """Compute ``rows`` once and read them back, so that later passes are cheap and see the same rows.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    parent, folders = shared_folder(spark), _folders.get(_application_folders)
+    with _lock:
+        if parent not in folders:
+            folders[parent] = TemporaryFolder(spark, parent)
+    path = f"{folders[parent].path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables materialized inside when done. For work whose results are stored or fetched by then."""
+    folders: dict[str, TemporaryFolder] = {}
+    token = _folders.set(folders)
+    try:
+        yield
+    finally:
+        _folders.reset(token)
+        for folder in folders.values():
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` and keep their partitions, for learners that read them many times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def _scratch_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    with _lock:
-        if parent not in _scratch_folders:
-            _scratch_folders[parent] = files.make_temporary_folder(spark, parent)
-        return _scratch_folders[parent]

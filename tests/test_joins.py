@@ -6,6 +6,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import joins
 from riskloom.operators.joins import attach, join_all
 from tests.comparing import table_of
 
@@ -36,6 +37,13 @@ def test_hot_keys_in_any_table_change_no_row(spark, as_if_large, how):
     assert Counter(salted.collect()) == Counter(plain.collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_small_batch_picks_its_rows_from_a_large_table(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    batch, source = keyed(spark, "a", [1, 1, 2, 900, None]), keyed(spark, "b", [*range(500), *[2] * 80, None])
+    assert Counter(join_all([batch, source], ["k"], how).collect()) == Counter(batch.join(source, "k", how).collect())
+
+
 def test_exact_copies_of_a_hot_row_are_shared_out(spark, as_if_large, without_broadcasts):
     rows = spark.range(0, 9000, 1, 32).selectExpr("IF(id % 10 < 8, 0, id) AS k")
     lookup = spark.range(9000).selectExpr("id AS k", "id AS v")

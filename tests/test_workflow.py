@@ -102,6 +102,13 @@ def test_new_applicants_are_scored_despite_lost_models_and_weights(spark, small_
     assert all(model_folder(store, key).version("model") == 1 for key in STACKING_MODELS)
 
 
+def test_models_of_an_older_preparation_are_not_used(spark, small_dir, trained, store):
+    copy_without(trained, store, "prepared/v1", "prepared/v2")
+    store.write_table("prepared/v3/matrix", store.read_table("prepared/v3/matrix"))
+    with pytest.raises(RuntimeError, match="no base model"):
+        score_batch(spark, small_dir, store.root, store.root)
+
+
 def test_scoring_fails_without_a_base_model(spark, small_dir, store):
     with pytest.raises(RuntimeError, match="no base model"):
         score_batch(spark, small_dir, store.root, store.root)
