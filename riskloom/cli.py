@@ -67,10 +67,9 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = jobs()[arguments.job]
-    stores_outputs = "work_dir" in inspect.signature(job).parameters
-    if stores_outputs:
-        return job(spark, arguments.data_dir, arguments.work_dir)
-    return Store(spark, arguments.work_dir).write_table(arguments.job, job(spark, arguments.data_dir))
+    folders = {"work_dir": arguments.work_dir} if "work_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, arguments.data_dir, **folders)
+    return Store(spark, arguments.work_dir).write_table(f"results/{arguments.job}", result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -92,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     score.set_defaults(command=_score)
     score.add_argument("--output", required=True, help="folder for the submission")
 
-    run = commands.add_parser("run", help="run a single job")
+    run = commands.add_parser("run", help="run a single job and store what it returns under results/")
     run.set_defaults(command=_run)
     names = run.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():

@@ -51,7 +51,7 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
     first, *others = tables
     if scan_bytes(first) <= BROADCAST_BYTES:
         # A small batch picks its rows out of large tables as they are read, so that only those are shuffled.
-        keys = F.broadcast(first.select(*on))
+        keys = F.broadcast(first.select(*on).distinct())
         others = [t.join(keys, list(on), "left_semi") if scan_bytes(t) > BROADCAST_BYTES else t for t in others]
     if hot_keys:
         return _salted_join([first, *others], on, how, hot_keys)

@@ -53,12 +53,15 @@ def ensemble_weights(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 @scratch_scope()
-def weighted_ensemble(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def weighted_ensemble(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, equal_weights: bool = False
+) -> DataFrame:
     """Blend the models into one default probability per customer, and store it with weights and metrics."""
     store = Store.for_job(spark, "weighted_ensemble", work_dir)
     scores, labels = _scores_and_labels(spark, data_dir)
     scores = materialize(scores)
-    return blending.store_ensemble(store / "ensemble", scores, labels, blending.member_aucs(scores, labels))
+    members = blending.weigh_members(blending.member_aucs(scores, labels), equally=equal_weights)
+    return blending.store_ensemble(store / "ensemble", scores, labels, members)
 
 
 def ensemble_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def final_submission(spark: SparkSession, data_dir: str, work_dir: str | None =
     scores = materialize(scores)
     members = _members(scores, labels)
     blended = materialize(blending.blend(scores, members))
-    store.write_document("final_report", blending.compare_models(scores, blended, labels, members))
+    store.write_report("final_report", blending.compare_models(scores, blended, labels, members))
     return write_test_submission(store, blended)
 
 

@@ -13,7 +13,7 @@ _PERCENTILES = ", ".join(f"{name} double" for name in numbers.PERCENTILES)
 
 
 def profile_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Profile every column, store all insights and a report as JSON, and return the basic counts."""
+    """Profile every column, store all insights as JSON and a report, and return the basic counts."""
     store = Store.for_job(spark, "profile_sources", work_dir)
     columns = _source_columns(spark, data_dir)
     basics, statistics, values = side_by_side(
@@ -32,7 +32,7 @@ def profile_sources(spark: SparkSession, data_dir: str, work_dir: str | None = N
     store.write_document("insights", insights)
 
     keys = counts.with_sample_values(counts.key_columns(columns), basics)
-    store.write_document("profile_report", {"key_columns": keys, "quality_issues": counts.find_issues(basics)})
+    store.write_report("profile_report", {"key_columns": keys, "quality_issues": counts.find_issues(basics)})
     schema = (
         f"{_COLUMN}, column_kind string, row_count bigint, non_null_count bigint, null_count bigint, "
         "null_percentage double, distinct_count bigint"

@@ -73,12 +73,12 @@ def prepare(
             folder.write_document("statistics", statistics)
             preprocessor.save(folder / "preprocessing")
             report = {
-                "inputs": inputs[name],
                 "columns": preprocessor.columns,
                 "splits": summary_records(_count_by_split(matrix.save(folder))),
                 "most_missing_before_encoding": gaps,
+                "inputs": inputs[name],
             }
-            folder.write_document("report", report)
+            folder.write_report("report", report)
             log.info("Prepared %s with %d features", name, len(matrix.feature_names))
 
         in_parallel(store.spark, prepare_set, stale)

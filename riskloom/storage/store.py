@@ -9,7 +9,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import quote
 from riskloom.storage import files
+from riskloom.storage.markdown import to_markdown
 from riskloom.storage.scratch import shared_folder
 
 log = logging.getLogger(__name__)
@@ -67,9 +68,15 @@ class Store:
         return self._version_path(name, version)
 
     def write_document(self, name: str, document: Any) -> None:
-        """Store a small JSON value, such as parameters, a list of names or a report."""
+        """Store a small JSON value, such as parameters or a list of names."""
         self._commit(self._next_path(name), document)
 
+    def write_report(self, name: str, report: Mapping) -> None:
+        """Store a document, and the same as ``report.md`` in its version's folder."""
+        path = self._next_path(name)
+        files.write_text(self.spark, f"{path}/report.md", to_markdown(name.replace("/", " "), report))
+        self._commit(path, report)
+
     def read_document(self, name: str) -> Any:
         """The newest stored JSON value."""
         return self._record(self.path(name))

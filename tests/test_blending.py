@@ -36,14 +36,14 @@ def test_members_need_both_splits_and_default_to_chance(spark, labels):
 
 
 def test_weights_are_rescaled_over_the_models_that_scored(spark):
-    members = blending.weigh_members({"a": 0.8, "b": 0.6, "y": 0.4, "z": 0.3})
+    aucs = {"a": 0.8, "b": 0.6, "y": 0.4, "z": 0.3}
     scores = [(1, "a", 0.2), (1, "b", 0.6), (2, "b", 0.6), (2, "z", 0.0)]
     scores += [(3, "y", 0.1), (3, "z", 0.3), (4, "other", 1.0)]
     log = log_of(spark, [(customer, model, "new", None, score) for customer, model, score in scores])
-    blended = blending.blend(log, members).orderBy("customer_id")
+    blended = blending.blend(log, blending.weigh_members(aucs)).orderBy("customer_id")
     assert column_of(blended, "probability") == pytest.approx([0.3, 0.6, 0.2])
     assert column_of(blended, "weight_covered") == pytest.approx([1, 0.25, 0])
-    equal = blending.blend(log, members, "equal_weight").orderBy("customer_id")
+    equal = blending.blend(log, blending.weigh_members(aucs, equally=True)).orderBy("customer_id")
     assert column_of(equal, "probability") == pytest.approx([0.4, 0.3, 0.2])
 
 
@@ -60,7 +60,7 @@ def test_meta_features_use_the_latest_available_scores(spark):
 
 def test_an_ensemble_needs_a_member(spark, store, labels):
     with pytest.raises(ValueError, match="no model"):
-        blending.store_ensemble(store, log_of(spark, []), labels, {})
+        blending.store_ensemble(store, log_of(spark, []), labels, [])
 
 
 def test_stored_weights_are_used_for_new_applicants(spark, small_dir, store):

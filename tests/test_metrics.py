@@ -33,7 +33,7 @@ def hard_scores():
     return [(name, label, shape(share)) for name, shape in shapes.items() for label, share in zip(labels, shares)]
 
 
-def test_auc_is_exact(spark, hard_scores):
+def test_auc_is_exact(spark, hard_scores, either_size):
     for row in classification_metrics(table_of(spark, hard_scores, SCHEMA), ["name"]).collect():
         assert row.auc_roc == pytest.approx(pairwise_auc(hard_scores, row.name), abs=1e-12)
 

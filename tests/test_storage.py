@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom.operators.frames import aggregate
+from riskloom.session import side_by_side
+from riskloom.storage import files
 from riskloom.storage.incremental import AppendTable, UpsertTable
-from riskloom.storage.scratch import materialize, shared_folder
+from riskloom.storage.scratch import materialize, scratch_scope, shared_folder
 from riskloom.storage.store import MissingOutputError
 from tests.comparing import column_of, table_of
 
@@ -37,10 +39,31 @@ def test_documents_tell_what_they_were_made_from(store):
     assert not store.is_current("report", ["e"])
 
 
+def test_reports_are_stored_for_programs_and_for_people(spark, store):
+    report = {"best_models": [{"name": "a|b", "auc": 2 / 3}, {"name": "c"}], "splits": ["oof", "test"]}
+    store.write_report("summary", report)
+    assert store.read_document("summary") == report
+    assert files.read_text(spark, f"{store.path('summary')}/report.md").split("\n\n") == [
+        "# Summary",
+        "- splits: oof, test",
+        "## Best models",
+        "| name | auc |\n| --- | --- |\n| a\\|b | 0.666667 |\n| c |  |\n",
+    ]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_only_the_tables_made_in_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = side_by_side(spark, lambda: materialize(spark.range(3)).inputFiles())
+        assert files.exists(spark, inside[0])
+    assert not files.exists(spark, inside[0])
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -131,4 +131,4 @@ def test_the_command_line_reports_success_and_failure(spark, small_dir, store):
     folders = ["--data-dir", small_dir, "--work-dir", store.root]
     assert cli.main(["workflow", *folders, "--skip-prepare"]) == 1
     assert cli.main(["run", "merge_audit", *folders]) == 0
-    assert store.read_table("merge_audit").count() == 6
+    assert store.read_table("results/merge_audit").count() == 6
