@@ -22,9 +22,9 @@ MISSING_LEVEL = "nan"
 
 
 def employment_type(value: str) -> str:
-    """The standard employment type, or the trimmed text if none fits."""
-    words = f"replace(replace(lower({value}), '_', ' '), '-', ' ')"
-    rules = (f"WHEN {words} RLIKE '{'|'.join(hints)}' THEN '{name}'" for name, hints in EMPLOYMENT_TYPES.items())
+    """The standard employment type, or the trimmed text if none fits. Underscores and hyphens count as spaces."""
+    patterns = {name: "|".join(hints).replace(" ", "[ _-]") for name, hints in EMPLOYMENT_TYPES.items()}
+    rules = (f"WHEN {value} RLIKE '(?i){pattern}' THEN '{name}'" for name, pattern in patterns.items())
     return f"CASE {' '.join(rules)} ELSE {trim(value)} END"
 
 

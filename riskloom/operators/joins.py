@@ -13,6 +13,9 @@ from riskloom.storage.scratch import materialize
 # The largest lookup table, in bytes of Parquet, that is sent to every executor.
 BROADCAST_BYTES = 10 << 20
 
+# A table is filtered by a batch's keys before a join only if it is this many times the batch's size.
+FAR_LARGER = 16
+
 # A key is hot from this many rows in one table. A sample finds the hottest; the rest join as usual.
 HOT_KEY_ROWS = 10_000
 HOT_KEY_SAMPLE = 0.01
@@ -48,16 +51,20 @@ def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFr
     if sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES:
         return _plain_join(spread(tables[0]), tables[1:], on, how)
     hot_keys = _hot_keys(tables, on)
-    first, *others = tables
-    if scan_bytes(first) <= BROADCAST_BYTES:
-        # A small batch picks its rows out of large tables as they are read, so that only those are shuffled.
-        keys = F.broadcast(first.select(*on).distinct())
-        others = [t.join(keys, list(on), "left_semi") if scan_bytes(t) > BROADCAST_BYTES else t for t in others]
+    first, others = tables[0], [_narrowed(table, tables[0], on) for table in tables[1:]]
     if hot_keys:
         return _salted_join([first, *others], on, how, hot_keys)
     return _plain_join(spread(first, on), others, on, how)
 
 
+def _narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Let a small batch pick its rows out of a far larger table as that is read, so only those are shuffled."""
+    batch_bytes = scan_bytes(batch)
+    if batch_bytes > BROADCAST_BYTES or scan_bytes(table) <= max(BROADCAST_BYTES, FAR_LARGER * batch_bytes):
+        return table
+    return table.join(F.broadcast(batch.select(*on).distinct()), list(on), "left_semi")
+
+
 def _plain_join(first: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
     return reduce(lambda joined, table: joined.join(table, list(on), how), others, first)
 

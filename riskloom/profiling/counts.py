@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.parsing import SPACE, is_blank
-from riskloom.operators.frames import aggregate, union_all
-from riskloom.profiling.columns import Columns
+from riskloom.operators.frames import aggregate
+from riskloom.profiling.columns import Columns, SourceColumn
 from riskloom.session import in_parallel
 
 # A column with up to so many values lists them all, and any other its most frequent ones.
@@ -88,18 +88,14 @@ def key_columns(columns: Columns) -> Columns:
 
 def with_sample_values(columns: Columns, profile: Sequence[Mapping]) -> list[dict]:
     """The records of ``profile`` for these columns, each with the values of a few of its rows as text."""
-    samples = {(column.dataset, column.name): [] for column in columns.columns}
-    firsts = union_all(
-        columns.tables[column.dataset]
-        .selectExpr(f"{number} AS column_no", f"string({column.value}) AS value")
-        .where("value IS NOT NULL")
-        .limit(SAMPLE_VALUES)
-        for number, column in enumerate(columns.columns)
-    )
-    for row in firsts.selectExpr(*columns.names(), "value").collect():
-        samples[row.dataset, row.column_name].append(row.value)
     by_column = {(record["dataset"], record["column_name"]): record for record in profile}
-    return [{**by_column[column], "sample_values": values} for column, values in samples.items()]
+
+    def sampled(column: SourceColumn) -> dict:
+        values = columns.tables[column.dataset].selectExpr(f"string({column.value}) AS value").dropna()
+        samples = [row.value for row in values.take(SAMPLE_VALUES)]
+        return {**by_column[column.dataset, column.name], "sample_values": samples}
+
+    return in_parallel(columns.spark, sampled, columns.columns)
 
 
 def find_issues(profile: Sequence[Mapping]) -> list[dict]:

@@ -38,10 +38,13 @@ def test_hot_keys_in_any_table_change_no_row(spark, as_if_large, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_small_batch_picks_its_rows_from_a_large_table(spark, as_if_large, monkeypatch, how):
+def test_a_small_batch_picks_its_rows_from_a_large_table(spark, as_if_large, monkeypatch, capsys, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     batch, source = keyed(spark, "a", [1, 1, 2, 900, None]), keyed(spark, "b", [*range(500), *[2] * 80, None])
-    assert Counter(join_all([batch, source], ["k"], how).collect()) == Counter(batch.join(source, "k", how).collect())
+    joined = join_all([batch, source], ["k"], how)
+    joined.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert Counter(joined.collect()) == Counter(batch.join(source, "k", how).collect())
 
 
 def test_exact_copies_of_a_hot_row_are_shared_out(spark, as_if_large, without_broadcasts):
