@@ -58,12 +58,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all."""
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
