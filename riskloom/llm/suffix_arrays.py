@@ -9,7 +9,7 @@ _BITS = 21
 MAX_SHARD_BYTES = (1 << _BITS) - 1
 
 _FIRST_DEPTH = 5
-_LANE_BYTES = 32
+_LANE_BYTES = 9
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -63,7 +63,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     for step in range(min(_LANE_BYTES, size)):
         here, there = np.arange(step, size, _LANE_BYTES), predecessor[step::_LANE_BYTES].copy()
         most = np.minimum(depth, size - np.maximum(here, there))
-        matched = np.maximum(matched[: len(here)] - 1, 0)
+        matched = matched[: len(here)]
+        # Suffixes that agree to the full depth are ordered by position, which says nothing about the order of the
+        # next two. Their match carries over only if those are neighbours again.
+        carries_over = (matched < depth) | (there == predecessor.take(here - 1) + 1)
+        matched = np.maximum(matched - 1, 0) * carries_over
         equal = _equal_bytes(words, here + matched, there + matched)
         matched += equal
         lanes = np.flatnonzero((equal == 8) & (matched < most))
