@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.arrays import runs
+from riskloom.llm.arrays import ranges, runs
 
 # A rule takes three numbers to store and saves one per use, so it pays from the fourth use on.
 MIN_USES = 4
@@ -48,66 +48,85 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     Classic Re-Pair takes the single most frequent pair at a time. A pass here takes every pair wherever it is more
     frequent than the two pairs that overlap it, which are the places where the classic order would reach it first.
     """
-    sequence = ids.astype(np.uint32)
-    terminals = int(sequence.max(initial=0)) + 1
-    spans = np.ones(terminals, np.int64)
+    sequence, absorbed = ids.astype(np.uint32), np.zeros(len(ids), bool)
+    terminals = symbols = int(sequence.max(initial=0)) + 1
+    spans = np.ones(terminals + len(ids) // min_uses, np.int64)
     left, right = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
-    candidates = np.arange(len(sequence) - 1)
-    while len(candidates):
-        frequent, sizes = _frequent_pairs(sequence, candidates, len(spans), min_uses)
+
+    # A rare pair stays rare when one of its symbols becomes part of a rule. So each pass works only on the
+    # ``active`` symbols, which lie at ``homes`` in the sequence; ``paired`` marks those that start a pair to count.
+    active, homes, paired = sequence.copy(), np.arange(len(ids)), np.arange(len(ids)) < len(ids) - 1
+    while len(active):
+        overlapping = _overlapping(active, paired)
+        paired[overlapping] = False
+        frequent, sizes = _frequent_pairs(active, np.flatnonzero(paired), symbols, min_uses)
         if not len(frequent):
             break
-        places, uses = _winning_pairs(frequent, sizes, len(sequence), min_uses)
+        rank_at = _ranks(frequent, sizes, len(active))
+        places, uses = _winning_pairs(rank_at, frequent, sizes, min_uses)
         examples = places.take(np.cumsum(uses) - 1)
-        left.append(sequence.take(examples))
-        right.append(sequence.take(examples + 1))
-        sequence[places] = np.repeat(np.arange(len(spans), len(spans) + len(uses), dtype=np.uint32), uses)
-        spans = np.concatenate((spans, spans.take(left[-1]) + spans.take(right[-1])))
-
-        # A rare pair stays rare, so the next pass counts only the frequent ones and those beside a new symbol.
-        recount, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-        recount[frequent] = True
-        stays[1:][places] = False
-        recount[:-2] |= ~stays[2:]
-        remaining = np.flatnonzero(stays)
-        sequence, candidates = sequence.take(remaining), np.flatnonzero(recount.take(remaining[:-1]))
-    return Grammar(terminals, np.concatenate(left), np.concatenate(right), spans[terminals:], sequence)
+        left.append(active.take(examples))
+        right.append(active.take(examples + 1))
+        rules = np.arange(symbols, symbols + len(uses), dtype=np.uint32)
+        spans[rules] = spans.take(left[-1]) + spans.take(right[-1])
+        symbols += len(rules)
+        sequence[homes.take(places)] = active[places] = np.repeat(rules, uses)
+        absorbed[homes[1:].take(places)] = True
+
+        paired = rank_at[1:] > 0
+        paired[overlapping] = True
+        paired[places] = paired[1:].take(places)
+        needed = paired | np.roll(paired, 1)
+        needed[1:][places] = False
+        remaining = np.flatnonzero(needed)
+        active, homes, paired = active.take(remaining), homes.take(remaining), paired.take(remaining)
+    sequence = sequence.take(np.flatnonzero(~absorbed))
+    return Grammar(terminals, np.concatenate(left), np.concatenate(right), spans[terminals:symbols], sequence)
+
+
+def _overlapping(active: np.ndarray, paired: np.ndarray) -> np.ndarray:
+    """Every second pair in a run of one symbol, since it can't be replaced together with its neighbours."""
+    doubled = np.flatnonzero((active[:-1] == active[1:]) & paired[:-1])
+    _, sizes = runs(doubled - np.arange(len(doubled)))
+    return doubled[ranges(np.zeros_like(sizes), sizes) % 2 == 1]
 
 
 def _frequent_pairs(
-    sequence: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
+    active: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``places`` of the pairs that occur ``min_uses`` times without overlap, pair by pair, and their counts."""
-    first, second = sequence.take(places), sequence[1:].take(places)
-    pairs = first.astype(np.uint64) * np.uint64(symbols) + second
-    doubled = np.flatnonzero(first == second)
-    run_starts, run_sizes = runs(places[doubled] - np.arange(len(doubled)))
-    overlapping = doubled[(np.arange(len(doubled)) - np.repeat(run_starts, run_sizes)) % 2 == 1]
-    pairs[overlapping] = symbols * symbols
-
-    place_bits = len(sequence).bit_length()
+    """The ``places`` of the pairs that occur at least ``min_uses`` times, pair by pair, and their counts."""
+    pairs = (active[:-1] * np.uint64(symbols) + active[1:]).take(places)
+    place_bits = len(active).bit_length()
     if (symbols * symbols).bit_length() + place_bits <= 64:
-        packed = pairs << place_bits | places.view(np.uint64)
-        packed.sort()
-        pairs, places = packed >> place_bits, (packed & ((1 << place_bits) - 1)).view(np.int64)
+        pairs <<= place_bits
+        pairs |= places.view(np.uint64)
+        pairs.sort()
+        places = (pairs & ((1 << place_bits) - 1)).view(np.int64)
+        pairs >>= place_bits
     else:
         order = np.argsort(pairs, kind="stable")
         pairs, places = pairs[order], places[order]
-    counted = len(pairs) - len(overlapping)
-    _, sizes = runs(pairs[:counted])
-    frequent = sizes >= min_uses
-    return places[:counted][np.repeat(frequent, sizes)], sizes[frequent]
+    starts, sizes = runs(pairs)
+    frequent = np.flatnonzero(sizes >= min_uses)
+    return places.take(ranges(starts.take(frequent), sizes.take(frequent))), sizes.take(frequent)
 
 
-def _winning_pairs(places: np.ndarray, sizes: np.ndarray, length: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places where a pair outranks both neighbours, for the pairs that win ``min_uses`` times, and their counts.
-
-    The most frequent pair wins everywhere, so each pass makes progress.
-    """
+def _ranks(places: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """After a leading zero, the rank by frequency of the pair that starts at each position; zero if it is rare."""
     ranks = np.empty(len(sizes), np.int32)
     ranks[np.argsort(sizes, kind="stable")] = np.arange(1, len(sizes) + 1)
     rank_at = np.zeros(length + 1, np.int32)
     rank_at[1:][places] = np.repeat(ranks, sizes)
+    return rank_at
+
+
+def _winning_pairs(
+    rank_at: np.ndarray, places: np.ndarray, sizes: np.ndarray, min_uses: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a pair outranks both neighbours, for the pairs that win ``min_uses`` times, and their counts.
+
+    The most frequent pair wins everywhere, so each pass makes progress.
+    """
     wins = ((rank_at[1:-1] > rank_at[:-2]) & (rank_at[1:-1] > rank_at[2:])).take(places)
     uses = np.add.reduceat(wins, np.cumsum(sizes) - sizes, dtype=np.int64)
     worthwhile = uses >= min_uses

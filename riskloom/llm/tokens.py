@@ -1,6 +1,7 @@
 """Token ids of whole texts from the ``tokenizers`` library, which is asked only about words not seen lately."""
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -22,7 +23,8 @@ SLOT_BITS = 21
 KEY_BYTES = 23
 POOL_IDS = 1 << 23
 
-_WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters lie below this code point, and none of them combines with its neighbour.
+_PLAIN_LETTERS_END = 0x530
 _PROBE = "It's 3.5 o'clock,  they'll say:\n\n  «Ünï çödé»\tΟΔΟΣ. x_y  ;z\r\n日本 語!? a  b  c, é. "
 
 
@@ -61,10 +63,14 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._model, self._spellings = self._tokenizer.model, _plain_spellings(self._tokenizer)
+        self._plain_word = re.compile(f" ?[a{''.join(map(chr, self._spellings)).strip()}]+")
         self._cuts_words = True
+        self._forget()
         by_word = self.encode(Ragged.of_binary(pa.array([_PROBE]))).values.tolist()
-        self._cuts_words = by_word == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if by_word != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            self._cuts_words, self._spellings = False, {}
+            self._forget()
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
@@ -84,7 +90,7 @@ class WordEncoder:
         self._pooled = 0
 
     def _places(self, words: Ragged) -> np.ndarray:
-        key = _spelling(words)
+        key = _key(words)
         hashes = key[0] * 0x9E3779B97F4A7C15 + key[1] * 0xC2B2AE3D27D4EB4F + key[2] * 0x165667B19E3779F9
         slots = (hashes >> (64 - SLOT_BITS)).view(np.int64)
         found = self._slots.take(slots, axis=0)
@@ -97,12 +103,14 @@ class WordEncoder:
             self._slots[slots[short]] = np.column_stack([column[short] for column in (*key, places)])
         return places
 
+    def _ids(self, word: str) -> list[int]:
+        if self._spellings and self._plain_word.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spellings))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _add_to_pool(self, words: list[bytes]) -> np.ndarray:
-        strings = [word.decode(errors="replace") for word in words]
-        calls = [strings[start : start + _WORDS_PER_CALL] for start in range(0, len(strings), _WORDS_PER_CALL)]
-        encoded = [self._tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False) for call in calls]
-        counts = [np.bincount(np.array(e.word_ids, int), minlength=len(call)) for e, call in zip(encoded, calls)]
-        ids = Ragged.of_lengths(np.fromiter(chain.from_iterable(e.ids for e in encoded), "<u4"), np.concatenate(counts))
+        lists = [self._ids(word.decode(errors="replace")) for word in words]
+        ids = Ragged.of_lengths(np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), int))
         start, self._pooled = self._pooled, self._pooled + len(ids.values)
         if self._pooled > len(self._pool):
             self._pool = np.concatenate((self._pool[:start], ids.values))
@@ -119,7 +127,25 @@ _KEY_MASKS = np.array(
 )
 
 
-def _spelling(words: Ragged) -> list[np.ndarray]:
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells a leading space and each plain letter for its model.
+
+    A word of those can go to the model directly, which takes a third of the time. There are none if the tokenizer has
+    an added token that such a word could contain.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or len(pieces(" a")) != 1 or any(not text or text.isalpha() for text in added):
+        return {}
+    probed = {point: pieces(f"a{chr(point)}a") for point in range(_PLAIN_LETTERS_END) if chr(point).isalpha()}
+    return {ord(" "): pieces(" a")[0][:-1]} | {point: found[0][1:-1] for point, found in probed.items() if len(found) == 1}
+
+
+def _key(words: Ragged) -> list[np.ndarray]:
     """Three numbers per word: its first 23 bytes and its length. Longer words can't equal a remembered one."""
     starts, lengths = words.offsets[:-1], words.lengths
     source, spelled = eight_bytes(words.values, 16), np.minimum(lengths, KEY_BYTES)
