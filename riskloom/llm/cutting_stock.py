@@ -40,23 +40,25 @@ def relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     capacity, sizes = len(demand), np.flatnonzero(demand) + 1
     count = len(sizes)
     exchanges = np.eye(count, k=-1) - np.eye(count)
-    columns, costs = np.diag((capacity // sizes).astype(float)), np.ones(count)
-    inverse = np.diag(1 / np.diag(columns))
     # Slightly uneven demands keep the method from cycling among equally good bases.
-    amounts = inverse @ (demand[sizes - 1] + 1e-5 * np.random.default_rng(0).random(count))
+    wanted = demand[sizes - 1] + 1e-5 * np.random.default_rng(0).random(count)
+    columns, costs = _starting_basis(sizes, wanted, capacity), np.ones(count)
+    inverse = np.linalg.inv(columns.T)
+    amounts = np.maximum(inverse @ wanted, 0)
 
-    pool = np.empty((0, count))
+    pool, least_gain, bound = np.empty((0, count)), 0.0, wanted @ sizes / capacity
     for _ in range(_MAX_PIVOTS_PER_SIZE * count):
         prices = costs @ inverse
         disorder, gains = -np.diff(prices, prepend=0), pool @ prices - 1
         if disorder.max() > _TOLERANCE:
             column, cost = exchanges[disorder.argmax()], 0
-        elif gains.max(initial=0) > _TOLERANCE:
+        elif gains.max(initial=0) > least_gain:
             column, cost = pool[gains.argmax()], 1
         else:
             pool = best_patterns(sizes, prices, capacity)
             bins, worth = costs @ amounts, (pool @ prices).max()
-            if bins - bins / worth <= max(0.5, GAP * bins):
+            least_gain, bound = max(_TOLERANCE, (worth - 1) / 4), max(bound, bins / worth)
+            if bins - bound <= max(0.5, GAP * bins):
                 break
             continue
         used = np.flatnonzero(column)
@@ -64,7 +66,8 @@ def relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[np.argmin(amounts[shrinking] / direction[shrinking])]
         row, step = inverse[leaving] / direction[leaving], amounts[leaving] / direction[leaving]
-        inverse -= np.outer(direction, row)
+        moved = np.flatnonzero(np.abs(direction) > 1e-12)
+        inverse[moved] -= np.outer(direction[moved], row)
         amounts = np.maximum(amounts - step * direction, 0)
         inverse[leaving], amounts[leaving], columns[leaving], costs[leaving] = row, step, column, cost
 
@@ -85,14 +88,34 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return counts[capacity - sizes] + np.eye(len(sizes))
 
 
+def _starting_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
+    """One pattern per size, largest sizes first. Each is used until a size runs out, so they are independent."""
+    left, columns = wanted.copy(), np.zeros((len(sizes), len(sizes)))
+    is_open = np.ones(len(sizes), bool)
+    for column in columns:
+        room = capacity
+        while len(fitting := np.flatnonzero(is_open & (sizes <= room))):
+            column[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        used = np.flatnonzero(column)
+        spent = used[np.argmin(left[used] / column[used])]
+        left -= column * left[spent] / column[spent]
+        is_open[spent] = False
+    return columns
+
+
 def _fill(pattern: np.ndarray, times: int, remaining: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Use a pattern up to ``times`` times, with the largest ``remaining`` item that fits in each slot."""
+    """Use a pattern up to ``times`` times. Each slot, and then any room that is left, takes the largest of the
+    ``remaining`` items that fits."""
     plan = []
     slots = np.repeat(np.arange(len(pattern)), pattern)[::-1]
     while times:
         filled = np.zeros_like(remaining)
         for slot in slots:
             filled[np.flatnonzero(remaining[: slot + 1] > filled[: slot + 1])[-1:]] += 1
+        room = len(pattern) - filled @ np.arange(1, len(pattern) + 1)
+        while len(fitting := np.flatnonzero(remaining[:room] > filled[:room])):
+            filled[fitting[-1]] += 1
+            room -= fitting[-1] + 1
         if not filled.any():
             break
         count = min(times, int((remaining[filled > 0] // filled[filled > 0]).min()))
