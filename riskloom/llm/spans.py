@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import merge_intervals
 from riskloom.llm.tables import text_bytes
-from riskloom.llm.tasks import ship_library, unused_name
+from riskloom.llm.tasks import prepare_workers, unused_name
 
 SPANS = "doc_id long, variant int, start int, end int"
 
@@ -35,7 +35,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, min_run: int = 1, whole_charact
     these columns added or replaced: ``kept`` (the remaining bytes), ``removed`` (the runs as half-open byte ranges)
     and ``n_removed``.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     holder = unused_name(docs)
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     per_text = spans.groupBy("doc_id", "variant").agg(F.collect_list(packed))

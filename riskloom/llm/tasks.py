@@ -1,11 +1,6 @@
 """Running numpy code on Arrow batches inside Spark tasks, a bounded portion at a time."""
 
-import io
-import threading
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import portions, runs
-from riskloom.storage.files import TemporaryFolder, write_bytes
-from riskloom.storage.scratch import shared_folder
+from riskloom.storage.shipping import ship_library
 
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Sequence[pa.Array | np.ndarray | list]
@@ -25,13 +19,20 @@ type Columns = Sequence[pa.Array | np.ndarray | list]
 # Text that a task works on at once. The arrays derived from it then stay within the processor's caches.
 PORTION_BYTES = 256 << 10
 
-_shipping_lock = threading.Lock()
-_shipped_to: set[str] = set()
+# Spark's own limit is 64 MB, and a worker holds several copies of a batch on its way in and out.
+BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and apply ``BATCH_LIMIT`` unless the session has its own."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*BATCH_LIMIT)
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of every partition. It yields columns in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -43,7 +44,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
 def add_columns(rows: DataFrame, source: Column, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add or replace the columns of ``schema``, which ``work`` derives from portions of a text column without nulls."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -83,23 +84,6 @@ def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.Rec
         yield pending, np.array([0]), np.array([len(pending)])
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
-    with _shipping_lock:
-        if spark.sparkContext.applicationId in _shipped_to:
-            return
-        package = Path(__file__).resolve().parents[1]
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-                for source in sorted(package.rglob("*.py")):
-                    archive.write(source, source.relative_to(package.parent))
-            path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/{package.name}-{uuid.uuid4().hex}.zip"
-            write_bytes(spark, path, content.getvalue())
-            spark.sparkContext.addPyFile(path)
-        _shipped_to.add(spark.sparkContext.applicationId)
-
-
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
