@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import spread, union_all
-from riskloom.storage.files import scan_bytes
+from riskloom.functions import sql
+from riskloom.operators.frames import aggregate, spread, union_all
+from riskloom.session import in_parallel, summary_table
+from riskloom.storage.files import is_scan, scan_bytes
 from riskloom.storage.scratch import materialize
 
 # The largest lookup table, in bytes of Parquet, that is sent to every executor.
@@ -16,14 +18,13 @@ BROADCAST_BYTES = 10 << 20
 # A table is filtered by a batch's keys before a join only if it is this many times the batch's size.
 FAR_LARGER = 16
 
-# A key is hot from this many rows in one table. A sample finds the hottest; the rest join as usual.
+# A key is hot if its rows in all tables multiply to more than this. It is then split into cells of about that size,
+# though into no more than would give every shuffle partition a few.
 HOT_KEY_ROWS = 10_000
-HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1_000
-MIN_SALTS = 64
+CELLS_PER_PARTITION = 8
 
-# Tables that together are smaller than this on disk are joined without looking for hot keys.
-HOT_KEY_SEARCH_BYTES = 8 << 20
+# Up to so many hot keys travel with the plan, and more stay in a table.
+INLINE_HOT_KEYS = 1_000
 
 
 def attach(
@@ -45,16 +46,26 @@ def attach(
 def join_all(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
     """Join all tables to the first on the same key, shuffling each of them once.
 
-    ``how`` is ``inner`` or ``left``. The rows of a hot key are salted in the table where it is hottest,
-    and copied to every salt in the others, so each combination of rows still comes out exactly once.
+    ``how`` is ``inner`` or ``left``. The keys are counted first, so a table that is more than a scan is stored rather
+    than computed twice. The combinations of a hot key's rows form a grid with an axis per table. A row takes one
+    place on its own axis and is copied along the others, so each combination comes out exactly once.
     """
-    if sum(map(scan_bytes, tables)) < HOT_KEY_SEARCH_BYTES:
-        return _plain_join(spread(tables[0]), tables[1:], on, how)
-    hot_keys = _hot_keys(tables, on)
-    first, others = tables[0], [_narrowed(table, tables[0], on) for table in tables[1:]]
-    if hot_keys:
-        return _salted_join([first, *others], on, how, hot_keys)
-    return _plain_join(spread(first, on), others, on, how)
+    first = _scannable(tables[0])
+    others = in_parallel(first.sparkSession, lambda table: _scannable(_narrowed(table, first, on)), tables[1:])
+    hot_keys = _hot_keys([first, *others], on, how)
+    if hot_keys is not None:
+        return _grid_join([first, *others], on, how, hot_keys)
+    # Tables that Spark will broadcast need no shuffle by key.
+    by = on if sum(map(scan_bytes, others)) > BROADCAST_BYTES else ()
+    return reduce(lambda joined, table: joined.join(table, list(on), how), others, spread(first, by))
+
+
+def _scannable(table: DataFrame) -> DataFrame:
+    return table if is_scan(table) else materialize(table)
+
+
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -65,40 +76,46 @@ def _narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFram
     return table.join(F.broadcast(batch.select(*on).distinct()), list(on), "left_semi")
 
 
-def _plain_join(first: DataFrame, others: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame:
-    return reduce(lambda joined, table: joined.join(table, list(on), how), others, first)
-
-
-def _salted_join(tables: Sequence[DataFrame], on: Sequence[str], how: str, hot_keys: dict[int, int]) -> DataFrame:
-    def is_hot(owner: int | None = None) -> Column:
-        return F.xxhash64(*on).isin([key for key, index in hot_keys.items() if owner in (None, index)])
-
-    salts = max(MIN_SALTS, int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def salted(index: int) -> DataFrame:
-        # The partition number parts exact copies, and unlike a random salt it is the same after a retry.
-        own_salt = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        choice = F.when(is_hot(index), F.array(own_salt)).when(is_hot(), every_salt)
-        table = tables[index].withColumn("_salts", choice.otherwise(F.array(F.lit(0))))
-        return table.withColumn("_salt", F.explode("_salts")).drop("_salts")
-
-    joined = spread(salted(0), [*on, "_salt"])
-    for index in range(1, len(tables)):
-        joined = joined.join(salted(index).withColumn("_matched", F.lit(True)), [*on, "_salt"], how)
-        # A copy sent to a salt that holds none of the hot rows is not a row without a match.
-        joined = joined.where(F.col("_matched").isNotNull() | ~is_hot(index)).drop("_matched")
-    return joined.drop("_salt")
-
-
-def _hot_keys(tables: Sequence[DataFrame], on: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the index of the table that has most of its rows."""
+def _hot_keys(tables: Sequence[DataFrame], on: Sequence[str], how: str) -> DataFrame | None:
+    """The hash ``_key`` of every hot key with the ``_axes`` of its grid, if there is such a key."""
     # Rows without a key survive only in the first table of a left join.
     keyed = [tables[0], *(table.dropna(subset=list(on)) for table in tables[1:])]
-    sample = union_all(
-        table.select(F.xxhash64(*on).alias("key"), F.lit(index).alias("owner")).sample(HOT_KEY_SAMPLE, index)
-        for index, table in enumerate(keyed)
+    keys = union_all(
+        table.select(F.xxhash64(*on).alias("_key"), F.lit(index).alias("side")) for index, table in enumerate(keyed)
     )
-    counts = sample.groupBy("key", "owner").count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return {row.key: row.owner for row in reversed(hottest)}
+    sides = {f"rows_{i}": f"greatest(count_if(side = {i}), {int(how == 'left' and i > 0)})" for i in range(len(tables))}
+    counted = aggregate(keys, ["_key"], **sides).selectExpr("*", f"1D * {' * '.join(sides)} AS combinations")
+
+    spark, most_cells = tables[0].sparkSession, CELLS_PER_PARTITION * _shuffle_partitions(tables[0])
+    # Raising every table's rows to one power makes the axes multiply to the cells that are wanted.
+    power = f"log(combinations, least(ceil(combinations / {HOT_KEY_ROWS}), {most_cells}))"
+    axes = sql.array(f"int(round(pow({rows}, {power})))" for rows in sides)
+    hot = counted.where(f"combinations > {HOT_KEY_ROWS}").selectExpr("_key", f"{axes} AS _axes")
+    found = [row.asDict() for row in hot.take(INLINE_HOT_KEYS + 1)]
+    if len(found) > INLINE_HOT_KEYS:
+        return materialize(hot)
+    return F.broadcast(summary_table(spark, found, "_key bigint, _axes array<int>")) if found else None
+
+
+def _grid_join(tables: Sequence[DataFrame], on: Sequence[str], how: str, hot_keys: DataFrame) -> DataFrame:
+    axes = [f"coalesce(_axes[{index}], 1)" for index in range(len(tables))]
+
+    def in_cells(index: int) -> DataFrame:
+        # A scan numbers its rows alike when it is retried, and unlike a hash of the row, the number needs no column.
+        numbered = tables[index].withColumns({"_key": F.xxhash64(*on), "_number": F.monotonically_increasing_id()})
+        inner, outer = (" * ".join(["1", *part]) for part in (axes[:index], axes[index + 1 :]))
+        place = f"pmod(xxhash64(_number), {axes[index]})"
+        copies = numbered.join(hot_keys, "_key", "left").selectExpr(
+            "*", f"explode(sequence(0, {inner} * {outer} - 1)) AS _copy"
+        )
+        cell = f"_copy % ({inner}) + ({inner}) * ({place} + {axes[index]} * (_copy DIV ({inner})))"
+        columns = map(sql.quote, tables[index].columns)
+        return copies.selectExpr(*columns, f"{cell} AS _cell", "true AS _matched" if index else "_axes")
+
+    # A stated number of partitions isn't coalesced, which would go by the small input and not by the output.
+    joined = in_cells(0).repartition(_shuffle_partitions(tables[0]), *on, "_cell")
+    for index in range(1, len(tables)):
+        joined = joined.join(in_cells(index), [*on, "_cell"], how)
+        # A copy sent to a place that holds none of the key's rows is not a row without a match.
+        joined = joined.where(f"_matched OR {axes[index]} = 1").drop("_matched")
+    return joined.drop("_cell", "_axes")

@@ -1,9 +1,12 @@
 """Small operations on any file system that Spark can reach. Nothing here removes a caller's path."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SCAN_STEPS = {"Project", "Filter", "Relation", "LocalRelation", "Range"}
+
 
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``, which goes away when the application ends."""
@@ -80,6 +83,12 @@ def scan_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_scan(table: DataFrame) -> bool:
+    """Whether a table only reads, filters and projects, so that every pass is cheap and sees the same order."""
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE)) <= _SCAN_STEPS
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -56,9 +56,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(distribution, "UNCUT_ROWS", 0)
     monkeypatch.setattr(codes, "MAX_INLINE_LEVELS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_SEARCH_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
 
 
 @pytest.fixture(params=["small", "large"])

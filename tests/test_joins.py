@@ -24,8 +24,10 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize("inline_keys", [1_000, 1])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_keys_in_any_table_change_no_row(spark, as_if_large, how):
+def test_hot_keys_in_any_table_change_no_row(spark, as_if_large, monkeypatch, how, inline_keys):
+    monkeypatch.setattr(joins, "INLINE_HOT_KEYS", inline_keys)
     tables = [
         keyed(spark, "a", [1] * 90 + [None] * 60 + [5] * 50 + [2, 2, 3, 4, 6]),
         keyed(spark, "b", [2] * 70 + [1] * 40 + [None] * 200 + [7] * 50 + [3, 3, 6]),
@@ -38,12 +40,11 @@ def test_hot_keys_in_any_table_change_no_row(spark, as_if_large, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_small_batch_picks_its_rows_from_a_large_table(spark, as_if_large, monkeypatch, capsys, how):
+def test_a_small_batch_picks_its_rows_from_a_large_table(spark, as_if_large, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     batch, source = keyed(spark, "a", [1, 1, 2, 900, None]), keyed(spark, "b", [*range(500), *[2] * 80, None])
     joined = join_all([batch, source], ["k"], how)
-    joined.explain()
-    assert "LeftSemi" in capsys.readouterr().out
+    assert spark.read.parquet(*joined.inputFiles()).count() == 82
     assert Counter(joined.collect()) == Counter(batch.join(source, "k", how).collect())
 
 
@@ -55,6 +56,13 @@ def test_exact_copies_of_a_hot_row_are_shared_out(spark, as_if_large, without_br
     assert max(row["count"] for row in sizes) < 3000
 
 
+def test_a_key_with_thousands_of_rows_on_two_sides_is_shared_out(spark):
+    tables = [spark.range(0, 2_500, 1, 1).selectExpr("IF(id < 2000, 0, id) AS k", f"id AS {name}") for name in "ab"]
+    sizes = [row["count"] for row in join_all(tables, ["k"], "inner").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000**2 + 500
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_attach_keeps_rows_without_a_match(spark, either_size):
     rows = table_of(spark, [("x", "a")] * 50 + [("x", None)] * 50 + [("y", "a")], "part string, name string")
     lookup = table_of(spark, [("x", "a", 1)], "part string, name string, code long")
