@@ -58,7 +58,8 @@ def repeated_chunks(docs: DataFrame, radius: int = RADIUS) -> DataFrame:
 
     def send(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunks in map(_with_repeats_marked, buffered(_chunks_of(batches, radius))):
-            yield chunks, np.where(chunks["repeat"], scramble(np.arange(len(chunks))), chunks["digest"][:, 1])
+            scattered = scramble(scramble(chunks["doc_id"]) ^ scramble(chunks["start"]))
+            yield chunks, np.where(chunks["repeat"], scattered, chunks["digest"][:, 1])
 
     def receive(chunks: np.ndarray) -> Columns:
         chunks = _with_repeats_marked(chunks)

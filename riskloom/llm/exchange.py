@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.arrays import Ragged, runs
 from riskloom.llm.tasks import Batches, Columns, map_batches, whole_groups
+from riskloom.storage.files import is_scan
 
 # The records that a task gathers before it combines and sends them.
 BUFFER_RECORDS = 1 << 19
@@ -41,7 +42,9 @@ def exchange(
                 planes = np.hstack([block.reshape(record.itemsize, -1) for block in blocks])
                 yield receive(np.ascontiguousarray(planes.T).view(record).ravel())
 
-    blocks = map_batches(rows, pack, "bucket long, block binary")
+    # What a task sends may depend on the order of its rows, and a retry must send the same. Only a scan keeps its order.
+    ordered = rows if is_scan(rows) else rows.sortWithinPartitions(*rows.columns)
+    blocks = map_batches(ordered, pack, "bucket long, block binary")
     return map_batches(blocks.repartition("bucket").sortWithinPartitions("bucket"), unpack, schema)
 
 
