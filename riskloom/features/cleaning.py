@@ -1,5 +1,6 @@
 """Merging the sources into one cleaned table. Cleaning never drops a row or caps an outlier."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from riskloom.features.employment_length import fill_employment_length
 from riskloom.functions import categories, parsing
 from riskloom.operators.frames import with_columns
 from riskloom.operators.joins import join_all
+from riskloom.operators.relative import ROW_ID, with_row_ids
 from riskloom.sources import catalog
 from riskloom.sources.readers import read_keyed_sources, source_path
 
+log = logging.getLogger(__name__)
+
 # Columns that carry no signal, and columns that only record how a row arrived.
 NOISE_COLUMNS = ("random_noise_1", "referral_code", "previous_zip_code")
 ARRIVAL_COLUMNS = ("row_no", "submitted_at")
@@ -18,9 +22,14 @@ ARRIVAL_COLUMNS = ("row_no", "submitted_at")
 
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past applications whose customer is in all sources, with cleaned values and gaps left open."""
-    sources = read_keyed_sources(spark, data_dir)
-    applications = sources.pop(catalog.APPLICATIONS.name).drop(*ARRIVAL_COLUMNS)
-    return clean_values(merge_sources(applications, sources, "inner"))
+    return merge_customers(read_keyed_sources(spark, data_dir))
+
+
+def merge_customers(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """What ``merged_customers`` gives for the six sources by name, each with its key as ``customer_id``."""
+    others = dict(sources)
+    applications = others.pop(catalog.APPLICATIONS.name).drop(*ARRIVAL_COLUMNS)
+    return clean_values(merge_sources(applications, others, "inner"))
 
 
 def merged_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +37,10 @@ def merged_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A folder without new applications is taken to be a batch of its own, laid out like the training data.
     """
-    has_new = source_path(spark, data_dir, catalog.NEW_APPLICATIONS)
-    table = catalog.NEW_APPLICATIONS if has_new else catalog.APPLICATIONS
+    table = catalog.NEW_APPLICATIONS
+    if source_path(spark, data_dir, table) is None:
+        log.warning("%s holds no %s, so its %s is scored", data_dir, table.name, catalog.APPLICATIONS.name)
+        table = catalog.APPLICATIONS
     sources = read_keyed_sources(spark, data_dir, (table, *catalog.CUSTOMER_SOURCES))
     applications = sources.pop(table.name).drop(*ARRIVAL_COLUMNS, catalog.LABEL)
     return clean_values(merge_sources(applications, sources, "left"))
@@ -37,12 +48,17 @@ def merged_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table on which all training features are built."""
-    return fill_employment_length(merged_customers(spark, data_dir))
+    return with_gaps_filled(merged_customers(spark, data_dir)).drop(ROW_ID)
 
 
 def cleaned_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table on which all scoring features are built."""
-    return fill_employment_length(merged_new_applications(spark, data_dir))
+    return with_gaps_filled(merged_new_applications(spark, data_dir)).drop(ROW_ID)
+
+
+def with_gaps_filled(merged: DataFrame) -> DataFrame:
+    """Finish the cleaning of merged rows. They are stored with row ids first, so the merge runs only once."""
+    return fill_employment_length(with_row_ids(merged))
 
 
 def merge_sources(applications: DataFrame, sources: Mapping[str, DataFrame], how: str) -> DataFrame:

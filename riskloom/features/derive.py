@@ -46,9 +46,13 @@ def add_features(rows: DataFrame, features: Features, within: Sequence[str] = ()
 def feature_table(rows: DataFrame, features: Features, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Only the ``keys`` and the features of each row, reading no more columns than they need."""
     features = _computable(features, rows.columns)
-    needed = set(keys).union(*map(_inputs, features.values()))
-    narrow = rows.selectExpr(*(name for name in rows.columns if name in needed))
-    return add_features(narrow, features).selectExpr(*keys, *feature_names(features))
+    return add_features(input_table(rows, features, keys), features).selectExpr(*keys, *feature_names(features))
+
+
+def input_table(rows: DataFrame, features: Features, keep: Sequence[str]) -> DataFrame:
+    """Only the columns that the features need, and those to ``keep``."""
+    needed = {ROW_ID, *keep}.union(*map(_inputs, features.values()))
+    return rows.selectExpr(*(name for name in rows.columns if name in needed))
 
 
 def feature_names(features: Features) -> list[str]:
@@ -74,12 +78,10 @@ def _with_ranks_and_figures(
     rows: DataFrame, ranks: Mapping[str, Rank], figures: Mapping[str, Figure], within: Sequence[str]
 ) -> DataFrame:
     population = rows
-    if any(_inputs(figure) & ranks.keys() for figure in figures.values()):
-        inputs = set(within).union(*map(_inputs, figures.values()))
-        rows = rows.join(materialize(rank_table(rows, ranks, within)), ROW_ID, "left")
-        population = materialize(rows.select(*sorted(inputs)))
-    elif ranks:
+    if ranks:
         rows = rows.join(rank_table(rows, ranks, within).hint("merge"), ROW_ID, "left")
+    if any(_inputs(figure) & ranks.keys() for figure in figures.values()):
+        population = rows = materialize(rows)
     return GroupFigures(population, figures, within).attach_to(rows)
 
 

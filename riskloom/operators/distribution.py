@@ -24,9 +24,12 @@ from riskloom.storage.scratch import materialize
 UNCUT_ROWS = 100_000
 UNCUT_VALUES = 1_000_000
 
+# Ranges start small, so that a table of moderate size keeps every core busy. Once there are 2^12 they grow, and once
+# they are as large as a task sorts comfortably, their number grows again.
 RANGE_ROWS = 4_096
+LARGE_RANGE_ROWS = 4_000_000
 MIN_RANGE_BITS = 5
-MAX_RANGE_BITS = 12
+AMPLE_RANGE_BITS = 12
 SAMPLE_ROWS_PER_RANGE = 32
 
 
@@ -136,7 +139,8 @@ class Distribution:
 
     @property
     def _range_bits(self) -> int:
-        return min(max((self.row_count // RANGE_ROWS).bit_length(), MIN_RANGE_BITS), MAX_RANGE_BITS)
+        small = min((self.row_count // RANGE_ROWS).bit_length(), AMPLE_RANGE_BITS)
+        return max(MIN_RANGE_BITS, small, (self.row_count // LARGE_RANGE_ROWS).bit_length())
 
     def _values(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Melt ``rows`` into one row per measure."""
@@ -162,7 +166,7 @@ class Distribution:
     def _cut_points(self) -> DataFrame:
         """One array with a stretch of ``2 ** range_bits`` slots per measure: its ascending cuts, then nulls.
 
-        The sample, and so the array, has a fixed upper size however large the table is.
+        The array has 4,096 slots per measure up to 16 billion rows, and one per two million rows or more beyond.
         """
         slots = 1 << self._range_bits
         sample = self._rows.sample(min(1.0, slots * SAMPLE_ROWS_PER_RANGE / self.row_count), seed=0)

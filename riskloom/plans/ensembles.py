@@ -11,7 +11,7 @@ from riskloom.ensemble.score_log import IS_EVALUATED, latest_scores, score_cover
 from riskloom.ensemble.submission import write_applicant_submission, write_test_submission
 from riskloom.operators.metrics import approximate_auc
 from riskloom.operators.splits import customer_labels
-from riskloom.session import summary_table
+from riskloom.session import in_parallel, summary_table
 from riskloom.sources.catalog import APPLICATIONS, MODEL_SCORES, NEW_APPLICATIONS
 from riskloom.sources.readers import read_keyed_source, read_keyed_sources, read_table
 from riskloom.storage.scratch import materialize, scratch_scope
@@ -47,7 +47,7 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def ensemble_weights(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Weight the models by their cross-validated AUC above chance, and store the weights for scoring."""
-    members = _members(*_scores_and_labels(spark, data_dir))
+    members = _members(*_stored_scores_and_labels(spark, data_dir))
     Store.for_job(spark, "ensemble_weights", work_dir).write_document("ensemble/weights", members)
     return summary_table(spark, members, blending.WEIGHTS_SCHEMA)
 
@@ -58,16 +58,14 @@ def weighted_ensemble(
 ) -> DataFrame:
     """Blend the models into one default probability per customer, and store it with weights and metrics."""
     store = Store.for_job(spark, "weighted_ensemble", work_dir)
-    scores, labels = _scores_and_labels(spark, data_dir)
-    scores = materialize(scores)
+    scores, labels = _stored_scores_and_labels(spark, data_dir)
     members = blending.weigh_members(blending.member_aucs(scores, labels), equally=equal_weights)
     return blending.store_ensemble(store / "ensemble", scores, labels, members)
 
 
 def ensemble_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the weighted blend on the out-of-fold and test customers."""
-    scores, labels = _scores_and_labels(spark, data_dir)
-    scores = materialize(scores)
+    scores, labels = _stored_scores_and_labels(spark, data_dir)
     blended = blending.blend(scores, _members(scores, labels))
     return blending.split_metrics(blending.as_model_scores(blended), labels).drop("model_key")
 
@@ -75,8 +73,7 @@ def ensemble_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all models by test AUC, and show whether the blend beats the best of them."""
-    scores, labels = _scores_and_labels(spark, data_dir)
-    scores = materialize(scores)
+    scores, labels = _stored_scores_and_labels(spark, data_dir)
     members = _members(scores, labels)
     report = blending.compare_models(scores, blending.blend(scores, members), labels, members)
     return summary_table(spark, report["models"], blending.COMPARISON_SCHEMA)
@@ -86,8 +83,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_submission(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the held-out customers' blended probabilities as CSV, with a report that ranks all models."""
     store = Store.for_job(spark, "final_submission", work_dir)
-    scores, labels = _scores_and_labels(spark, data_dir)
-    scores = materialize(scores)
+    scores, labels = _stored_scores_and_labels(spark, data_dir)
     members = _members(scores, labels)
     blended = materialize(blending.blend(scores, members))
     store.write_report("final_report", blending.compare_models(scores, blended, labels, members))
@@ -108,7 +104,7 @@ def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | N
     """Blend new applicants' logged scores with the stored weights, working those out if there are none."""
     store = Store.for_job(spark, "blend_new_applications", work_dir)
     if not store.has("ensemble/weights"):
-        store.write_document("ensemble/weights", _members(*_scores_and_labels(spark, data_dir)))
+        store.write_document("ensemble/weights", _members(*_stored_scores_and_labels(spark, data_dir)))
     scores = latest_scores(read_table(spark, data_dir, MODEL_SCORES).where("split_name = 'new'"))
     output = store / "scoring"
     blended = output.write_table("predictions", blending.blend(scores, store.read_document("ensemble/weights")))
@@ -121,5 +117,10 @@ def _scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return scores, customer_labels(read_keyed_source(spark, data_dir, APPLICATIONS))
 
 
+def _stored_scores_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """For the jobs that use both more than once."""
+    return in_parallel(spark, materialize, _scores_and_labels(spark, data_dir))
+
+
 def _members(scores: DataFrame, labels: DataFrame) -> list[dict]:
     return blending.weigh_members(blending.member_aucs(scores, labels))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features import lending, peers, population, sets, transforms
 from riskloom.features.cleaning import (
-    cleaned_customers,
     merge_sources,
     merged_customers,
     merged_new_applications,
     parse_numbers,
+    with_gaps_filled,
 )
-from riskloom.features.derive import Features, add_features, feature_names, feature_table
+from riskloom.features.derive import Features, add_features, feature_names, feature_table, input_table
 from riskloom.operators.approximate_ranks import with_approximate_ranks
+from riskloom.operators.relative import ROW_ID
 from riskloom.sources import catalog
 from riskloom.sources.readers import read_keyed_source, read_keyed_sources
 from riskloom.storage.scratch import materialize, scratch_scope
@@ -40,7 +41,7 @@ def repayment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_and_stability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer a rule-based risk score and a stability score from 0 to 100."""
-    return feature_table(cleaned_customers(spark, data_dir), lending.RULE_SCORES)
+    return _after_filling_gaps(spark, data_dir, lending.RULE_SCORES)
 
 
 def category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def category_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_and_polynomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tame skewed amounts with logs and roots, and add squares and products of key pairs."""
-    return feature_table(cleaned_customers(spark, data_dir), transforms.SKEW_AND_POLYNOMIAL_TERMS)
+    return _after_filling_gaps(spark, data_dir, transforms.SKEW_AND_POLYNOMIAL_TERMS)
 
 
 def power_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,9 +153,14 @@ def feature_set_v3(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def _store_feature_set(
     spark: SparkSession, data_dir: str, work_dir: str | None, name: str, features: Features
 ) -> DataFrame:
-    rows = add_features(cleaned_customers(spark, data_dir), features)
+    rows = add_features(with_gaps_filled(merged_customers(spark, data_dir)), features).drop(ROW_ID)
     return Store.for_job(spark, name, work_dir).write_table(name, rows)
 
 
+def _after_filling_gaps(spark: SparkSession, data_dir: str, features: Features) -> DataFrame:
+    inputs = input_table(merged_customers(spark, data_dir), features, ["customer_id", "employment_type"])
+    return feature_table(with_gaps_filled(inputs), features)
+
+
 def _excerpt(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.selectExpr("customer_id", *(name for name in names if name in table.columns))

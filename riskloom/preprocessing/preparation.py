@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.cleaning import cleaned_customers
+from riskloom.features.cleaning import merged_customers, with_gaps_filled
 from riskloom.features.derive import Features, add_features, is_row_wise, only
 from riskloom.features.population import describe_training
 from riskloom.features.sets import FEATURE_SETS, model_features
@@ -35,9 +35,11 @@ def split_customers(spark: SparkSession, data_dir: str, test_share: float = TEST
     """
     labels = labels_of_complete_customers(read_keyed_sources(spark, data_dir))
     rows, drawn = side_by_side(
-        spark, lambda: cleaned_customers(spark, data_dir), lambda: materialize(draw_customers(labels, test_share))
+        spark,
+        lambda: with_gaps_filled(merged_customers(spark, data_dir)),
+        lambda: materialize(draw_customers(labels, test_share)),
     )
-    return with_row_ids(attach(rows.drop(LABEL), drawn, ["customer_id"], "inner", stored=True))
+    return materialize(attach(rows.drop(LABEL), drawn, ["customer_id"], "inner", stored=True))
 
 
 @scratch_scope()
