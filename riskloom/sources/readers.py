@@ -7,6 +7,7 @@ types. Declared columns that the files lack are left out, and so are the feature
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions import parsing
@@ -17,6 +18,9 @@ from riskloom.storage import files
 
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
 XML_RECORD = "customer"
+QUOTED_CSV_FIELD = r'"((?:[^"]++|"")*+)"?'
+
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": True}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -86,6 +90,19 @@ def read_feature_lists(spark: SparkSession, data_dir: str) -> dict[str, list[str
     return lists
 
 
+def rejected_records(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """For each training source that comes as CSV, the records left out for having more fields than the header."""
+    paths = {table.name: source_path(spark, data_dir, table) or "" for table in TRAINING_SOURCES}
+    scans = {name: _scan_csv(spark, path) for name, path in paths.items() if path.endswith(".csv")}
+    columns = ("_metadata.file_path AS file_id", "_rejected AS rejected_text", "to_json(struct(*)) AS fields")
+    return {name: rows.where("_rejected IS NOT NULL").selectExpr(*columns) for name, rows in scans.items()}
+
+
+def csv_fields(record: str) -> str:
+    """SQL for the fields of a CSV record, with their quotes."""
+    return f"regexp_extract_all(concat(',', {record}), r',((?:{QUOTED_CSV_FIELD})?+[^,]*+)', 1)"
+
+
 def from_text(value: str, data_type: str) -> str:
     """SQL that reads a text field as the declared type."""
     if data_type == "bigint":
@@ -119,8 +136,18 @@ def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path) if as_declared else stored
 
 
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text, and a record that is too long as ``_rejected``. Quoted fields may hold line breaks."""
+    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    # Every file's header is checked against these names, so an unnamed column must not go by Spark's stand-in.
+    names = ["" if name == "_c0" else name for name in [*header, "_rejected"]]
+    reader = spark.read.options(**_CSV_OPTIONS, columnNameOfCorruptRecord="_rejected")
+    rows = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+    return rows.withColumn("_rejected", F.expr(f"IF(size({csv_fields('_rejected')}) > {len(header)}, _rejected, NULL)"))
+
+
 def _read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    return spark.read.csv(path, header=True, inferSchema=False, enforceSchema=False, escape='"')
+    return _scan_csv(spark, path).where("_rejected IS NULL")
 
 
 def _read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -5,6 +5,7 @@ is null for a record, and otherwise holds the line or file that could not be rea
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,33 +13,52 @@ from riskloom.functions import parsing
 from riskloom.operators.frames import aggregate, spread, union_all
 from riskloom.sources import catalog
 from riskloom.sources.catalog import Table
-from riskloom.sources.readers import XML_OPTIONS, XML_RECORD, from_text
+from riskloom.sources.readers import QUOTED_CSV_FIELD, XML_OPTIONS, XML_RECORD, csv_fields, from_text
+from riskloom.storage.scratch import materialize
 
 ORIGIN = ("file_id", "sent_at", "line_no")
 
+FILE_FORMATS = {
+    catalog.APPLICATIONS.name: "csv",
+    catalog.DEMOGRAPHICS.name: "csv",
+    catalog.FINANCIAL_RATIOS.name: "jsonl",
+    catalog.GEOGRAPHIC_DATA.name: "xml",
+    catalog.LOAN_DETAILS.name: "csv",
+}
+UPLOADED_TABLES = tuple(table for table in catalog.TRAINING_SOURCES if table.name in FILE_FORMATS)
+
 _FILE = ("file_id", "sent_at")
 _NOT_LOADED = ("row_no", "previous_zip_code")
 _LINE_END = r"\r?\n|\r\z"
 _BYTE_ORDER_MARK = "CAST(X'efbbbf' AS STRING)"
 
-_QUOTED_CSV_FIELD = r'"((?:[^"]++|"")*+)"?'
+_CSV_FIELD = rf"(?:{QUOTED_CSV_FIELD})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_CSV_RECORD = rf"({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:{_LINE_END}|\z)"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+
+_XML_PROLOG = r"(?s)\A(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?]\s*)?>)*+"
+
 
-# ``from_xml`` stops reading where the root element ends. This finds anything but comments after that.
-_XML_FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_XML_ROOT = r"<([^\s/>]++)(?>[^<>]*/>|(?:[^<]++|<!--.*?-->|<!\[CDATA\[.*?]]>|<(?!/?\1[\s>]))*+</\1\s*>)"
-_AFTER_XML_ROOT = rf"(?s)\A{_XML_FILLER}{_XML_ROOT}{_XML_FILLER}."
+def by_dataset(uploads: DataFrame) -> DataFrame:
+    """Read the files once and store them by dataset, so that each parser then reads only its own."""
+    known = uploads.where(f"dataset IN ({', '.join(map(repr, FILE_FORMATS))})")
+    return materialize(known, partition_by=["dataset"])
 
 
-def parse_uploads(uploads: DataFrame, table: Table) -> DataFrame:
-    """The typed records and the rejections in all files of one dataset, with the key as ``customer_id``."""
+def parse_uploads(uploads: DataFrame, table: Table, *, line_breaks: bool = False) -> DataFrame:
+    """The typed records and the rejections in all files of one dataset, with the key as ``customer_id``.
+
+    With ``line_breaks``, a quoted CSV field may span lines, and ``line_no`` counts its record as one.
+    """
     files = spread(uploads).where(f"dataset = '{table.name}'")
     texts = files.selectExpr(
         *_FILE, f"IF(startswith(file_text, {_BYTE_ORDER_MARK}), substr(file_text, 2), file_text) AS file_text"
     )
     values = (f"{_typed(name, table.columns[name])} AS {name}" for name in _value_columns(table))
     key = f"{parsing.whole_number('customer_id')} AS customer_id"
-    return _PARSERS[table.name](texts, table).selectExpr(*ORIGIN, key, *values, "rejected_text")
+    parsers = {"csv": partial(_parse_csv, line_breaks=line_breaks), "jsonl": _parse_json_lines, "xml": _parse_xml}
+    return parsers[FILE_FORMATS[table.name]](texts, table).selectExpr(*ORIGIN, key, *values, "rejected_text")
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
@@ -92,21 +112,18 @@ def _record_fields(table: Table) -> list[str]:
     return [f"record.{table.keys[0]} AS customer_id", *(f"record.{name}" for name in _value_columns(table))]
 
 
-def _lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    lines = files.selectExpr(*_FILE, *carry, f"posexplode(split(file_text, r'{_LINE_END}')) AS (index, line)")
+def _lines(files: DataFrame, carry: Sequence[str] = (), *, csv_records: bool = False) -> DataFrame:
+    parts = f"regexp_extract_all(file_text, r'{_CSV_RECORD}', 1)" if csv_records else f"split(file_text, r'{_LINE_END}')"
+    lines = files.selectExpr(*_FILE, *carry, f"posexplode({parts}) AS (index, line)")
     return lines.where(f"NOT {parsing.is_blank('line')}").selectExpr("*", "index + 1 AS line_no")
 
 
-def _csv_fields(line: str) -> str:
-    return f"regexp_extract_all(concat(',', {line}), r',((?:{_QUOTED_CSV_FIELD})?+[^,]*+)', 1)"
-
-
 def _unquoted(field: str) -> str:
-    inner = f"""replace(regexp_replace({field}, r'^{_QUOTED_CSV_FIELD}', '$1'), '""', '"')"""
+    inner = f"""replace(regexp_replace({field}, r'^{QUOTED_CSV_FIELD}', '$1'), '""', '"')"""
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END"""
 
 
-def _parse_csv(files: DataFrame, table: Table) -> DataFrame:
+def _parse_csv(files: DataFrame, table: Table, line_breaks: bool) -> DataFrame:
     """``from_csv`` needs one layout for all rows, so each file's header is resolved to positions instead."""
     columns = ["customer_id", *_value_columns(table)]
     blank_lines = r"\A(?:[\h\r]*+\n)*+"
@@ -114,15 +131,15 @@ def _parse_csv(files: DataFrame, table: Table) -> DataFrame:
     headed = files.selectExpr(
         "*",
         rf"regexp_count(regexp_extract(file_text, r'{blank_lines}', 0), r'\n') + 1 AS header_line",
-        f"transform({_csv_fields(first_line)}, field -> {_unquoted('field')}) AS header",
+        f"transform({csv_fields(first_line)}, field -> {_unquoted('field')}) AS header",
     )
     key_places = ", ".join(f"nullif(array_position(header, '{key}'), 0)" for key in table.keys)
     places = [f"array_position(header, '{catalog.EXPORT_NAMES.get(name, name)}')" for name in columns[1:]]
     laid_out = headed.selectExpr(
         "*", "size(header) AS width", f"array(coalesce({key_places}, 0), {', '.join(places)}) AS places"
     )
-    lines = _lines(laid_out, ["header_line", "width", "places"]).where("line_no > header_line")
-    picked = lines.selectExpr("*", f"{_csv_fields('line')} AS fields").selectExpr(
+    lines = _lines(laid_out, ["header_line", "width", "places"], csv_records=line_breaks).where("line_no > header_line")
+    picked = lines.selectExpr("*", f"{csv_fields('line')} AS fields").selectExpr(
         *ORIGIN,
         *(f"get(fields, int(places[{index}]) - 1) AS {name}" for index, name in enumerate(columns)),
         "IF(size(fields) > width, line, NULL) AS rejected_text",
@@ -133,24 +150,28 @@ def _parse_csv(files: DataFrame, table: Table) -> DataFrame:
 def _parse_json_lines(files: DataFrame, table: Table) -> DataFrame:
     """Fields are read as text, so that one of the wrong type spoils nothing else.
 
-    ``from_json`` ignores whatever follows the first value, so each line is parsed inside an envelope
-    whose last field is reached only if the line is exactly one object.
+    ``from_json`` ignores whatever follows the first value, so each line is parsed in an array before a marker that
+    it can't supply itself: its own hash. A key with a fraction is quoted first, or a double would round it.
     """
-    envelope = """concat('{"records":[', line, '],"complete":true}')"""
-    schema = f"records ARRAY<STRUCT<{_text_fields(table)}>>, complete BOOLEAN"
+    exact_key = rf"""regexp_replace(line, r'("{table.keys[0]}"\s*:\s*)({_JSON_FRACTION})', '$1"$2"')"""
+    envelope = f"""concat('[', {exact_key}, ',{{"_marker":"', md5(line), '"}}]')"""
+    schema = f"ARRAY<STRUCT<{_text_fields(table)}, _marker STRING>>"
     parsed = _lines(files).selectExpr("*", f"from_json({envelope}, '{schema}', {_STRICT_JSON}) AS parsed")
-    record = "IF(parsed.complete AND size(parsed.records) = 1, get(parsed.records, 0), NULL) AS record"
+    record = "IF(get(parsed, 1)._marker = md5(line), get(parsed, 0), NULL) AS record"
     rejected = "IF(record IS NULL, line, NULL) AS rejected_text"
     return parsed.selectExpr("*", record).selectExpr(*ORIGIN, *_record_fields(table), rejected)
 
 
 def _parse_xml(files: DataFrame, table: Table) -> DataFrame:
     """A document that isn't well formed is rejected whole. ``line_no`` numbers a file's records."""
-    schema = f"{XML_RECORD} ARRAY<STRUCT<{_text_fields(table)}>>, _malformed STRING"
-    options = {**XML_OPTIONS, "columnNameOfCorruptRecord": "_malformed"}
-    option_map = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    parsed = files.selectExpr("*", f"from_xml(file_text, '{schema}', map({option_map})) AS parsed")
-    is_malformed = f"parsed._malformed IS NOT NULL OR file_text RLIKE r'{_AFTER_XML_ROOT}'"
+    records = f"{XML_RECORD} ARRAY<STRUCT<{_text_fields(table)}>>"
+    text = _with_exact_names("file_text", [XML_RECORD, table.keys[0], *_value_columns(table)])
+    # ``from_xml`` stops reading where the root ends. Inside an outer element, anything after the root shows up.
+    body, outer = f"regexp_replace(file_text, r'{_XML_PROLOG}', '')", "'_', md5(file_text), '>'"
+    wrapped = _from_xml(f"concat('<', {outer}, {body}, '</', {outer})", "_VALUE ARRAY<STRING>, xs_any ARRAY<STRING>")
+    parsed = files.selectExpr("*", f"{_from_xml(text, records)} AS parsed", f"{wrapped} AS around")
+    is_one_element = "array_size(around.xs_any) <=> 1 AND concat_ws('', around._VALUE) NOT RLIKE r'\\S'"
+    is_malformed = f"coalesce(parsed._malformed, around._malformed) IS NOT NULL OR NOT ({is_one_element})"
     checked = parsed.selectExpr("*", f"IF({is_malformed}, file_text, NULL) AS rejected_text")
     records = checked.selectExpr(
         *_FILE,
@@ -161,12 +182,15 @@ def _parse_xml(files: DataFrame, table: Table) -> DataFrame:
     return flat.replace("", None, _value_columns(table))
 
 
-_PARSERS = {
-    catalog.APPLICATIONS.name: _parse_csv,
-    catalog.DEMOGRAPHICS.name: _parse_csv,
-    catalog.LOAN_DETAILS.name: _parse_csv,
-    catalog.FINANCIAL_RATIOS.name: _parse_json_lines,
-    catalog.GEOGRAPHIC_DATA.name: _parse_xml,
-}
+def _from_xml(text: str, fields: str) -> str:
+    options = {**XML_OPTIONS, "columnNameOfCorruptRecord": "_malformed"}
+    option_map = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_xml({text}, '{fields}, _malformed STRING', map({option_map}))"
+
 
-UPLOADED_TABLES = tuple(table for table in catalog.TRAINING_SOURCES if table.name in _PARSERS)
+def _with_exact_names(text: str, names: Sequence[str]) -> str:
+    """``from_xml`` ignores case, so tags that differ from the ``names`` only in that are renamed to unknown ones."""
+    known = rf"(?:{'|'.join(names)})[\s/>]"
+    miscased = rf"(?!{known})(?i:{known})"
+    other_text = rf"(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<(?!/?{miscased}))*+"
+    return rf"regexp_replace({text}, r'(?s)\G({other_text}</?)', '$1_')"

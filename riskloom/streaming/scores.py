@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ensemble.blending import equal_blend
 from riskloom.ensemble.score_log import latest_scores
 from riskloom.operators.frames import latest_rows
-from riskloom.operators.joins import attach
 from riskloom.operators.metrics import prediction
 from riskloom.sources.catalog import MODEL_SCORES
 from riskloom.storage.incremental import UpsertTable
@@ -20,7 +19,7 @@ def stream_score_store(
 ) -> DataFrame:
     """Keep a table of each customer's latest score per model and split, and return it."""
     store = Store.for_job(spark, "stream_score_store", work_dir) / "score_store_stream"
-    scores = UpsertTable(store / "current_scores", latest_scores)
+    scores = UpsertTable(store / "current_scores", _BLEND_KEY, latest_scores)
     run_stream(store, data_dir, MODEL_SCORES, scores.upsert, files_per_batch)
     return scores.read().selectExpr("*", f"{prediction('score')} AS prediction")
 
@@ -30,18 +29,15 @@ def stream_equal_blend(
 ) -> DataFrame:
     """Keep each customer's equal-weight blend and the models' disagreement current, and return them.
 
-    A batch publishes new blends only for the customers that it touches.
+    A batch reads the scores, and publishes new blends, only for the customers that it touches.
     """
     store = Store.for_job(spark, "stream_equal_blend", work_dir) / "blend_stream"
-    scores = UpsertTable(store / "current_scores", latest_scores)
-    blends = UpsertTable(store / "blends", lambda published: latest_rows(published, _BLEND_KEY, "batch_id"))
+    scores = UpsertTable(store / "current_scores", _BLEND_KEY, latest_scores)
+    blends = UpsertTable(store / "blends", _BLEND_KEY, lambda rows: latest_rows(rows, _BLEND_KEY, "batch_id"))
 
     def blend_batch(batch: DataFrame, batch_id: int) -> None:
-        def touched(current: DataFrame) -> DataFrame:
-            return attach(current, batch.select(_BLEND_KEY).distinct(), _BLEND_KEY, "inner")
-
         scores.upsert(batch, batch_id)
-        changed = equal_blend(scores.read(touched if batch_id > 0 else None))
+        changed = equal_blend(scores.look_up(batch) if batch_id > 0 else scores.read())
         blends.upsert(changed.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     run_stream(store, data_dir, MODEL_SCORES, blend_batch, files_per_batch)

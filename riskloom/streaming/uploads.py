@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.frames import aggregate, union_all
 from riskloom.session import in_parallel
 from riskloom.sources.catalog import INTAKE_FILES, Table
-from riskloom.sources.uploads import UPLOADED_TABLES, account, loaded_records, parse_uploads, rejections
+from riskloom.sources.uploads import UPLOADED_TABLES, account, by_dataset, loaded_records, parse_uploads, rejections
 from riskloom.storage.incremental import AppendTable, UpsertTable
 from riskloom.storage.scratch import materialize
 from riskloom.storage.store import Store
@@ -19,9 +19,11 @@ def stream_intake_files(
 ) -> DataFrame:
     """Append uploaded records to one table per source, and return the daily counts of each source."""
     store = Store.for_job(spark, "stream_intake_files", work_dir) / "intake_stream"
-    daily_counts = UpsertTable(store / "daily_counts", _add_up)
+    daily_counts = UpsertTable(store / "daily_counts", _DAY, _add_up)
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        uploads = by_dataset(batch)
 
-    def load_batch(uploads: DataFrame, batch_id: int) -> None:
         def load(table: Table) -> tuple[DataFrame, DataFrame]:
             parsed = materialize(parse_uploads(uploads, table))
             records = AppendTable(store / "loaded" / table.name).append(loaded_records(parsed), batch_id)
@@ -29,8 +31,8 @@ def stream_intake_files(
 
         records, rejected = zip(*in_parallel(spark, load, UPLOADED_TABLES))
         set_aside = AppendTable(store / "rejected").append(union_all(rejected), batch_id)
-        by_dataset = {table.name: rows for table, rows in zip(UPLOADED_TABLES, records)}
-        daily_counts.upsert(account(uploads, by_dataset, set_aside, _DAY), batch_id)
+        loaded = {table.name: rows for table, rows in zip(UPLOADED_TABLES, records)}
+        daily_counts.upsert(account(uploads, loaded, set_aside, _DAY), batch_id)
 
     run_stream(store, data_dir, INTAKE_FILES, load_batch, files_per_batch)
     return daily_counts.read()

@@ -1,12 +1,13 @@
 """Stored outputs are replaced in one step, survive a failed run, and take each batch once."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.operators.frames import aggregate
 from riskloom.session import side_by_side
-from riskloom.storage import files
+from riskloom.storage import files, incremental
 from riskloom.storage.incremental import AppendTable, UpsertTable
 from riskloom.storage.scratch import materialize, scratch_scope, shared_folder
 from riskloom.storage.store import MissingOutputError
@@ -72,7 +73,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_batches_that_come_again_change_nothing(spark, store):
     appended = AppendTable(store / "appended")
-    summed = UpsertTable(store / "summed", lambda rows: aggregate(rows, ["id"], total="sum(total)"))
+    summed = UpsertTable(store / "summed", ["id"], lambda rows: aggregate(rows, ["id"], total="sum(total)"))
     for batch_id, size in [(0, 5000), (0, 5000), (1, 2), (1, 2), (2, 6000), (3, 1)]:
         batch = spark.range(size).selectExpr("id", "1L AS total")
         appended.append(batch, batch_id)
@@ -80,3 +81,21 @@ def test_batches_that_come_again_change_nothing(spark, store):
     assert appended.read().count() == 11_003
     assert column_of(summed.read().orderBy("id"), "total") == [4, 3] + [2] * 4998 + [1] * 1000
     assert len(summed.store.read_document("state")["parts"]) == 2
+
+
+def test_small_batches_rewrite_nothing_large_and_read_only_their_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr(incremental, "BUCKET_BYTES", 10_000)
+    summed = UpsertTable(store, ["id"], lambda rows: aggregate(rows, ["id"], total="sum(total)"))
+    summed.upsert(spark.range(20_000).selectExpr("id", "1L AS total"), 0)
+    (base,) = store.read_document("state")["parts"]
+    for batch_id in range(1, 13):
+        summed.upsert(table_of(spark, [(batch_id % 2, 1)], "id long, total long"), batch_id)
+    parts = store.read_document("state")["parts"]
+    assert parts[0] == base and base["buckets"] >= 8 and len(parts) <= 4
+
+    # Files of the other buckets are deliberately corrupted, so reading any of them would fail.
+    (own,) = column_of(store.read_table(base["name"]).where("id = 1"), "bucket")
+    for path in Path(store.path(base["name"])).glob("bucket=*/*.parquet"):
+        if path.parent.name != f"bucket={own}":
+            path.write_bytes(b"not a table")
+    assert list(map(tuple, summed.look_up(spark.range(1, 2)).collect())) == [(1, 7)]
