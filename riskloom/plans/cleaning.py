@@ -7,13 +7,20 @@ from riskloom.operators import audit, splits
 from riskloom.operators.frames import spread
 from riskloom.sources import catalog
 from riskloom.sources.catalog import LABEL
-from riskloom.sources.readers import read_keyed_source, read_keyed_sources
+from riskloom.sources.readers import read_keyed_source, read_keyed_sources, rejected_records
+from riskloom.storage.scratch import scratch_scope
 from riskloom.storage.store import Store
 
 
+@scratch_scope()
 def clean_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the six sources into the cleaned customer table, and store it for later jobs."""
+    """Merge the six sources into the cleaned customer table, and store it for later jobs.
+
+    CSV records with more fields than their header are set aside.
+    """
     store = Store.for_job(spark, "clean_customers", work_dir)
+    for name, rejected in rejected_records(spark, data_dir).items():
+        store.write_table(f"rejected_records/{name}", rejected)
     return store.write_table("clean_customers", cleaning.cleaned_customers(spark, data_dir))
 
 

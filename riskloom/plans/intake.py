@@ -1,15 +1,25 @@
-"""Jobs that load uploaded files into typed tables and apply the corrections in them."""
+"""Jobs that load uploaded and exported files into typed tables and apply the corrections in them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.features.cleaning import parse_numbers
+from riskloom.features.cleaning import merge_customers, parse_numbers, with_gaps_filled
 from riskloom.operators.frames import aggregate, spread, union_all
 from riskloom.operators.joins import attach
+from riskloom.operators.relative import ROW_ID
 from riskloom.session import in_parallel
 from riskloom.sources import catalog
 from riskloom.sources.catalog import Table
+from riskloom.sources.exports import read_export
 from riskloom.sources.readers import read_keyed_source, read_table
-from riskloom.sources.uploads import UPLOADED_TABLES, account, loaded_records, parse_uploads, rejections
+from riskloom.sources.uploads import (
+    ORIGIN,
+    UPLOADED_TABLES,
+    account,
+    by_dataset,
+    loaded_records,
+    parse_uploads,
+    rejections,
+)
 from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
@@ -19,9 +29,9 @@ _FINANCIAL_FIGURES = (*catalog.FINANCIAL_AMOUNTS, *catalog.PROVIDER_RATIOS)
 def load_intake_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load all uploads into one table per source, and count each source's files, records and rejections."""
     store = Store.for_job(spark, "load_intake_files", work_dir)
-    records = dict(in_parallel(spark, lambda table: (table.name, _load(store, data_dir, table)), UPLOADED_TABLES))
+    uploads = by_dataset(read_table(spark, data_dir, catalog.INTAKE_FILES))
+    records = dict(in_parallel(spark, lambda table: (table.name, _store_parsed(store, uploads, table)), UPLOADED_TABLES))
     rejected = union_all(store.read_table(f"rejected/{name}") for name in records)
-    uploads = read_table(spark, data_dir, catalog.INTAKE_FILES)
     return account(uploads, records, rejected, ["dataset"], customer_count="count(DISTINCT customer_id)")
 
 
@@ -53,6 +63,25 @@ def load_geographic_xml(spark: SparkSession, data_dir: str, work_dir: str | None
     return records.select("file_id", "customer_id", "state", *catalog.REGIONAL_FIGURES)
 
 
+@scratch_scope()
+def clean_exported_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Build and store the cleaned customer table from an export of text files and the credit bureau's table.
+
+    The export is the table ``export_files``, or else the folder's own ``.csv``, ``.jsonl`` and ``.xml`` sources. It is
+    read like uploads, except that a quoted CSV field may hold line breaks. Rejected records and files are set aside.
+    """
+    store = Store.for_job(spark, "clean_exported_customers", work_dir) / "export"
+    exported = read_export(spark, data_dir)
+
+    def load(table: Table) -> tuple[str, DataFrame]:
+        if table not in UPLOADED_TABLES:
+            return table.name, read_keyed_source(spark, data_dir, table)
+        return table.name, _store_parsed(store, exported, table, line_breaks=True).drop(*ORIGIN)
+
+    sources = dict(in_parallel(spark, load, catalog.TRAINING_SOURCES))
+    return store.write_table("clean_customers", with_gaps_filled(merge_customers(sources)).drop(ROW_ID))
+
+
 @scratch_scope()
 def upsert_financial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply uploaded corrections and new customers to the stored financial figures.
@@ -88,8 +117,12 @@ def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return originals.where("is_updated IS NULL").select(stored.columns).unionByName(winners)
 
 
-@scratch_scope()
 def _load(store: Store, data_dir: str, table: Table) -> DataFrame:
-    parsed = materialize(parse_uploads(read_table(store.spark, data_dir, catalog.INTAKE_FILES), table))
+    return _store_parsed(store, read_table(store.spark, data_dir, catalog.INTAKE_FILES), table)
+
+
+@scratch_scope()
+def _store_parsed(store: Store, uploads: DataFrame, table: Table, *, line_breaks: bool = False) -> DataFrame:
+    parsed = materialize(parse_uploads(uploads, table, line_breaks=line_breaks))
     store.write_table(f"rejected/{table.name}", rejections(parsed, table))
     return store.write_table(f"loaded/{table.name}", loaded_records(parsed))

@@ -169,6 +169,7 @@ MODEL_SCORES = Table(
 INTAKE_FILES = Table(
     "intake_files", {"file_id": "bigint", "dataset": "string", "sent_at": "timestamp", "file_text": "string"}
 )
+EXPORT_FILES = Table("export_files", {"file_id": "bigint", "dataset": "string", "file_text": "string"})
 FEATURE_LISTS = Table(
     "feature_lists", {"feature_set": "string", "line_no": "bigint", "feature_name": "string"}
 )

@@ -1,6 +1,7 @@
 """Uploaded files read with Python's own CSV, JSON and XML parsers, to compare the Spark parsers with."""
 
 import csv
+import io
 import json
 import re
 from xml.etree import ElementTree
@@ -12,11 +13,12 @@ from tests.plain_numbers import plain_money, plain_number, plain_whole_number
 TABLES = {table.name: table for table in UPLOADED_TABLES}
 
 
-def read_upload(upload: dict) -> list[dict | None]:
+def read_upload(upload: dict, *, line_breaks: bool = False) -> list[dict | None]:
     """The typed records of one file in order, with None for each rejection."""
     table = TABLES[upload["dataset"]]
-    reader = {"financial_ratios": _json_records, "geographic_data": _xml_records}.get(table.name, _csv_records)
-    raw = reader(upload["file_text"].removeprefix("\ufeff"))
+    reader = {"financial_ratios": _json_records, "geographic_data": _xml_records}.get(table.name)
+    text = upload["file_text"].removeprefix("\ufeff")
+    raw = reader(text) if reader else _csv_records(text, line_breaks)
     return [None if fields is None else _typed(fields, table) | {"file_id": upload["file_id"]} for fields in raw]
 
 
@@ -37,8 +39,12 @@ def _lines(text: str) -> list[str]:
     return [line for line in re.split(r"\r?\n", text) if line.strip()]
 
 
-def _csv_records(text: str):
-    header, *lines = [next(csv.reader([line])) for line in _lines(text)] or [[]]
+def _csv_records(text: str, line_breaks: bool):
+    if line_breaks:
+        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if ",".join(row).strip()]
+    else:
+        rows = [next(csv.reader([line])) for line in _lines(text)]
+    header, *lines = rows or [[]]
     for fields in lines:
         yield None if len(fields) > len(header) else dict.fromkeys(header) | dict(zip(header, fields))
 

@@ -3,21 +3,62 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from riskloom.plans import cleaning, ensembles, features, profiles
+from riskloom.operators import joins
+from riskloom.plans import cleaning, ensembles, features, intake, profiles
+from riskloom.preprocessing.preparation import prepare
 
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
-    def explain(job) -> str:
-        job(spark, small_dir).explain("formatted")
+    def explain(job, data_dir: str = small_dir) -> str:
+        job(spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
-def test_a_feature_family_reads_only_its_columns(plan_of):
-    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan_of(features.category_crosses)))))
+@pytest.fixture
+def executed(spark, monkeypatch) -> list[tuple[str, list[str]]]:
+    """The plan and the input files of every table that is written or fetched during the test."""
+    plans = []
+
+    def recording(action):
+        def record(target, *arguments, **options):
+            table = getattr(target, "_df", target)
+            plans.append((table._jdf.queryExecution().optimizedPlan().toString(), table.inputFiles()))
+            return action(target, *arguments, **options)
+
+        return record
+
+    for kind, names in ((DataFrameWriter, ("parquet", "save")), (type(spark.range(0)), ("collect", "count"))):
+        for name in names:
+            monkeypatch.setattr(kind, name, recording(getattr(kind, name)))
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job",
+    [lambda store, folder: cleaning.clean_customers(store.spark, folder), lambda store, folder: prepare(store, folder, ["v3"])],
+    ids=["cleaning", "preparation"],
+)
+def test_the_sources_are_merged_once(awkward_dir, store, as_if_large, executed, job):
+    job(store, awkward_dir)
+    assert sum("Join" in plan and "loan_details" in str(files) for plan, files in executed) == 1
+
+
+def test_uploads_are_read_once(spark, small_dir, executed):
+    intake.load_intake_files(spark, small_dir).collect()
+    assert sum("intake_files.parquet" in str(files) for _, files in executed) == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 10_000])
+def test_a_feature_family_reads_only_its_columns(plan_of, awkward_dir, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    plan = plan_of(features.category_crosses, awkward_dir)
+    assert ("_cell" in plan) == (hot_key_rows == 20)
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
     keys = {"customer_ref", "customer_number", "cust_id", "cust_num", "id", "customer_id"}
     assert read - keys == {"state", "employment_type", "credit_score"}
 

@@ -1,12 +1,19 @@
 """The sources give the same rows from CSV, JSON lines and XML as from Parquet. The files are made up."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.features.cleaning import cleaned_customers, cleaned_new_applications
+from riskloom.plans.cleaning import clean_customers
+from riskloom.plans.intake import clean_exported_customers
 from riskloom.plans.matrices import prepare_feature_sets
+from riskloom.session import summary_table
 from riskloom.sources import catalog
 from riskloom.sources.readers import read_feature_lists, read_keyed_source, read_source
-from tests.comparing import column_of, records, table_of
+from tests.comparing import assert_same_rows, column_of, expected_rows, records, table_of
+from tests.plain_uploads import TABLES, read_upload
 
 FILES = {
     "application_metadata.csv": ",customer_ref,application_hour,default\n0,12.0,9,1\n1,C-13,9,0\n2,14,noon,0\n",
@@ -48,8 +55,39 @@ def test_all_formats_merge_on_one_key(spark, exported_dir):
     assert column_of(read_source(spark, exported_dir, catalog.GEOGRAPHIC_DATA), "previous_zip_code") == [None]
 
 
-def test_a_folder_laid_out_like_the_training_data_can_be_scored(spark, exported_dir):
+@pytest.mark.parametrize(
+    ("job", "rejected"), [(clean_customers, "rejected_records"), (clean_exported_customers, "export/rejected")]
+)
+def test_quoted_line_breaks_are_kept_and_long_records_set_aside(spark, exported_dir, tmp_path, store, job, rejected):
+    lines = ["cust_id,employment_type,age", '12,"Retired\nearly",60', "12,FT,61,", '12,"a,b",62,surplus', "", "12"]
+    (tmp_path / "demographics.csv").write_text("\n".join(lines))
+    cleaned = job(spark, exported_dir, store.root)
+    assert dict(cleaned.select("age", "employment_type").collect()) == {60: "Retired\nearly", None: None}
+    set_aside = records(store.read_table(f"{rejected}/demographics"))
+    assert {row["rejected_text"] for row in set_aside} == set(lines[2:4])
+    assert all(row["file_id"].endswith("demographics.csv") for row in set_aside)
+
+
+def test_an_export_is_cleaned_like_the_tables_that_plain_parsers_make_of_it(spark, small_dir, tmp_path):
+    exported = pq.read_table(f"{small_dir}/export_files.parquet").to_pylist()
+    for name, table in TABLES.items():
+        parsed = [row for file in exported if file["dataset"] == name for row in read_upload(file, line_breaks=True)]
+        texts = [column for column, data_type in table.columns.items() if data_type == "string"]
+        rows = [
+            row | {table.keys[0]: row["customer_id"]} | {c: str(row[c]) for c in texts if row[c] is not None}
+            for row in parsed
+            if row
+        ]
+        summary_table(spark, rows, table.schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    shutil.copyfile(f"{small_dir}/credit_history.parquet", tmp_path / "credit_history.parquet")
+    expected = expected_rows(str(tmp_path), "clean_customers")
+    assert expected
+    assert_same_rows(clean_exported_customers(spark, small_dir), expected)
+
+
+def test_a_folder_laid_out_like_the_training_data_is_scored_with_a_warning(spark, exported_dir, caplog):
     applicants = cleaned_new_applications(spark, exported_dir)
+    assert "holds no new_applications" in caplog.text
     assert "default_label" not in applicants.columns
     assert dict(applicants.select("customer_id", "credit_score").collect()) == {12: 700, 14: None}
 

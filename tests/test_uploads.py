@@ -30,6 +30,8 @@ ODD_FILES = {
         '{"cust_num": 9007199254740993, "monthly_income": [5], "monthly_payment": true, "CUST_NUM": 2}',
         '{"cust_num": 1, "cust_num": 12.0, "credit_utilization": "$1", "available_credit": {"a": 1}}',
         '{"cust_num": 12, "monthly_income": "(500)", "debt_service_ratio": 1e999}\n{"cust_num": 12}',
+        '{"cust_num": 9007199254740993.0}\n{"cust_num":12.00000000000000000001}\n{"cust_num" : 1.3e1}\n{"cust_num": 01.0}',
+        '{"cust_num":1}],"complete":true}\n{"cust_num":1},{"_marker":"x"}]\n{"cust_num":1,"rest":[0',
     ],
     "geographic_data": [
         "",
@@ -40,6 +42,12 @@ ODD_FILES = {
         "<r><customer><id>1</id></customer><customer><id>&unknown;</id></customer></r>",
         '<?xml version="1.0"?><!-- a --><r a="1"><customer b="2"><id c="3">1</id><id>2</id></customer></r><!-- b -->\n',
         "<r><customer/><group><customer><id>9</id></customer></group><customer><state> </state></customer></r>",
+        "<r><customer><id>1</id><state>A</state><STATE>B</STATE></customer><Customer><ID>2</ID></Customer></r>",
+        "<r><customer><state><![CDATA[<STATE>]]></state><Id/></customer></r>",
+        "<r><r></r><customer><id>6</id></customer></r>junk",
+        "<r><r></r><customer><id>6</id></customer></r>\n",
+        "<!DOCTYPE r><r><customer><id>7</id></customer></r><?after root?>",
+        "<r><customer><id>8</id></customer></r><other/>",
         "<r><!-- </r> --><customer><state><![CDATA[a</r>b]]>&#233;</state></customer></r>",
     ],
     "credit_history": ["customer_number\n1\n"],
