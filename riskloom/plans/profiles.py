@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.profiling import counts, numbers
 from riskloom.profiling.columns import Columns
-from riskloom.session import side_by_side, summary_records, summary_table
+from riskloom.profiling.report import Profile
+from riskloom.session import summary_table
 from riskloom.sources.readers import read_sources
+from riskloom.storage.scratch import scratch_scope
 from riskloom.storage.store import Store
 
 _COLUMN = "dataset string, column_name string"
@@ -14,30 +16,19 @@ _PERCENTILES = ", ".join(f"{name} double" for name in numbers.PERCENTILES)
 
 def profile_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Profile every column, store all insights as JSON and a report, and return the basic counts."""
-    store = Store.for_job(spark, "profile_sources", work_dir)
-    columns = _source_columns(spark, data_dir)
-    basics, statistics, values = side_by_side(
-        spark,
-        lambda: counts.basic_profile(columns),
-        lambda: numbers.exact_profile(columns),
-        lambda: summary_records(counts.frequent_values(columns)),
-    )
-
-    insights = {dataset: {name: {} for name in table.columns} for dataset, table in columns.tables.items()}
-    for record in (*basics, *statistics):
-        insights[record["dataset"]][record["column_name"]].update(record)
-    for record in sorted(values, key=lambda record: record["value_rank"]):
-        value_counts = insights[record["dataset"]][record["column_name"]].setdefault("value_counts", {})
-        value_counts[record["category_value"]] = record["value_count"]
-    store.write_document("insights", insights)
-
-    keys = counts.with_sample_values(counts.key_columns(columns), basics)
-    store.write_report("profile_report", {"key_columns": keys, "quality_issues": counts.find_issues(basics)})
+    profile = _store_profile(Store.for_job(spark, "profile_sources", work_dir), data_dir)
     schema = (
         f"{_COLUMN}, column_kind string, row_count bigint, non_null_count bigint, null_count bigint, "
         "null_percentage double, distinct_count bigint"
     )
-    return summary_table(spark, basics, schema)
+    return summary_table(spark, profile.records, schema)
+
+
+def column_profile_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the readable report with a section for every column, and return the entries of those sections."""
+    profile = _store_profile(Store.for_job(spark, "column_profile_report", work_dir), data_dir)
+    schema = f"{_COLUMN}, entry_no int, item string, category_value string, figure double, entry_text string"
+    return summary_table(spark, profile.entries(), schema)
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +76,14 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_table(spark, issues, f"{_COLUMN}, issue string, measure double")
 
 
+@scratch_scope()
+def _store_profile(store: Store, data_dir: str) -> Profile:
+    profile = Profile.of(_source_columns(store.spark, data_dir))
+    store.write_document("insights", profile.insights)
+    summary = {"key_columns": profile.key_columns, "quality_issues": profile.quality_issues}
+    store.write_report("profile_report", summary, profile.to_markdown())
+    return profile
+
+
 def _source_columns(spark: SparkSession, data_dir: str) -> Columns:
     return Columns.of({name: source.drop("row_no") for name, source in read_sources(spark, data_dir).items()})

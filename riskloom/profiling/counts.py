@@ -33,15 +33,19 @@ TEXT_FLAWS = {
 }
 
 
-def basic_profile(columns: Columns) -> list[dict]:
-    """Rows, nulls and exact distinct values of every column, and for text also its flaws."""
+def basic_profile(columns: Columns, text_tally: DataFrame | None = None) -> list[dict]:
+    """Rows, nulls and exact distinct values of every column, and for text also its flaws.
+
+    ``text_tally`` is the tally of the text columns, if that has been stored already.
+    """
 
     def profile(data_type: str) -> list[dict]:
         alike = columns.where(lambda column: column.data_type == data_type)
         tests = {"non_null_count": "value IS NOT NULL", "null_count": "value IS NULL", "row_count": "true"}
         tests |= TEXT_FLAWS if data_type == "string" else {}
         counts = {name: f"sum(IF({test}, value_count, 0))" for name, test in tests.items()}
-        return alike.summarize(alike.tally(), distinct_count="count(value)", **counts)
+        tally = text_tally if data_type == "string" and text_tally is not None else alike.tally()
+        return alike.summarize(tally, distinct_count="count(value)", **counts)
 
     data_types = sorted({column.data_type for column in columns.columns})
     return [
@@ -65,10 +69,10 @@ def text_flaws(columns: Columns) -> list[dict]:
     return texts.summarize(texts.values(), value_count="count(value)", **flaws)
 
 
-def frequent_values(columns: Columns) -> DataFrame:
+def frequent_values(columns: Columns, text_tally: DataFrame | None = None) -> DataFrame:
     """The values of each text column by falling count: all of them, or the top ones if there are many."""
     texts = columns.of_kind("categorical")
-    tally = texts.tally().where("value IS NOT NULL")
+    tally = (texts.tally() if text_tally is None else text_tally).where("value IS NOT NULL")
     # Counting through ``value_count`` keeps both uses of the tally alike, so that they share one shuffle.
     sizes = aggregate(tally, ["column_no"], distinct_count="count_if(value_count > 0)")
     rank = "row_number() OVER (PARTITION BY column_no ORDER BY value_count DESC, value) AS value_rank"

@@ -11,7 +11,7 @@ def to_markdown(title: str, report: Mapping) -> str:
 def _blocks(title: str, content: Mapping | Sequence[Mapping], depth: int) -> Iterator[str]:
     yield f"{'#' * depth} {title.replace('_', ' ').capitalize()}"
     if not isinstance(content, Mapping):
-        yield _table(content)
+        yield table(content)
         return
     if facts := [f"- {name}: {_cell(value)}" for name, value in content.items() if not _is_section(value)]:
         yield "\n".join(facts)
@@ -24,7 +24,8 @@ def _is_section(value: object) -> bool:
     return isinstance(value[0] if isinstance(value, list) and value else value, Mapping)
 
 
-def _table(records: Sequence[Mapping]) -> str:
+def table(records: Sequence[Mapping]) -> str:
+    """A table with a row per record and a column per key that any has."""
     columns = list(dict.fromkeys(name for record in records for name in record))
     rows = [[_cell(record.get(name)) for name in columns] for record in records]
     return "\n".join(f"| {' | '.join(cells)} |" for cells in [columns, ["---"] * len(columns), *rows])

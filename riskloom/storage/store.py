@@ -71,10 +71,10 @@ class Store:
         """Store a small JSON value, such as parameters or a list of names."""
         self._commit(self._next_path(name), document)
 
-    def write_report(self, name: str, report: Mapping) -> None:
-        """Store a document, and the same as ``report.md`` in its version's folder."""
+    def write_report(self, name: str, report: Mapping, markdown: str | None = None) -> None:
+        """Store a document with a ``report.md`` in its version's folder, by default the same content as text."""
         path = self._next_path(name)
-        files.write_text(self.spark, f"{path}/report.md", to_markdown(name.replace("/", " "), report))
+        files.write_text(self.spark, f"{path}/report.md", markdown or to_markdown(name.replace("/", " "), report))
         self._commit(path, report)
 
     def read_document(self, name: str) -> Any:

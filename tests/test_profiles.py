@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -60,6 +61,29 @@ def test_insights_are_stored_by_dataset_and_column(spark, small_dir, store):
     assert all(store.read_document("profile_report").values())
 
 
+def test_the_report_has_a_section_with_the_figures_of_every_column(spark, awkward_dir, store):
+    figures, values, sections = defaultdict(dict), defaultdict(list), defaultdict(list)
+    for name in ("profile_sources", "numeric_profile", "text_quality_profile"):
+        for row in expected_rows(awkward_dir, name):
+            figures[row["dataset"], row["column_name"]] |= row
+    for row in sorted(expected_rows(awkward_dir, "category_value_counts"), key=lambda row: row["value_rank"]):
+        values[row["dataset"], row["column_name"]].append((row["category_value"], row["value_count"]))
+    for entry in sorted(profiles.column_profile_report(spark, awkward_dir, store.root).collect()):
+        sections[entry.dataset, entry.column_name].append(entry)
+
+    report = Path(store.path("profile_report"), "report.md").read_text()
+    assert sections.keys() == figures.keys() and report.index("## Quality issues") > report.rindex("### ")
+    for key, entries in sections.items():
+        shown = 20 if figures[key]["distinct_count"] > 100 else 30
+        known = figures[key] | {"more_values": len(values[key]) - shown}
+        assert [entry.entry_no for entry in entries] == list(range(1, len(entries) + 1))
+        assert [(entry.category_value, entry.figure) for entry in entries if entry.item == "value"] == values[key][:shown]
+        others = {entry.item: entry.figure for entry in entries if entry.item != "value"}
+        assert others == pytest.approx({item: known[item] for item in others})
+        assert len(others) == (18 if known["column_kind"] == "numeric" else 7 + (known["more_values"] > 0))
+        assert "\n".join(f"- {entry.entry_text}" for entry in entries) in report
+
+
 def test_empty_tables_and_odd_numbers(spark):
     rows = [(0.0, 2**53, ""), (-0.0, 2**53 + 1, " "), (math.nan, None, None), (math.inf, None, "$1\n")]
     odd = table_of(spark, rows, "x double, n bigint, s string")
