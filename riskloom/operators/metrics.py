@@ -22,6 +22,9 @@ BANDS_PER_LOG_ODDS = 128
 _BAND = f"floor(ln(greatest(score, 1e-300) / greatest(1 - score, 1e-300)) * {BANDS_PER_LOG_ODDS})"
 _CLIPPED = "least(greatest(score, pow(2, -52)), 1 - pow(2, -52))"
 
+# SQL for the log loss of one row's ``score``.
+LOG_LOSS = f"-ln(IF({LABEL} = 1, {_CLIPPED}, 1 - {_CLIPPED}))"
+
 
 def prediction(score: str) -> str:
     """SQL for the predicted label of a probability."""

@@ -1,7 +1,6 @@
 """The workflow from raw sources to scored applicants. The models are tiny: these tests are about the steps."""
 
 import shutil
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,32 +8,24 @@ import pytest
 from riskloom import cli
 from riskloom.ensemble.model_keys import BASE_MODELS, STACKING_MODELS
 from riskloom.learning import selection
-from riskloom.learning.learners import LEARNERS, Learner
 from riskloom.learning.training import TrainingSet, model_folder
 from riskloom.operators.relative import ROW_ID
 from riskloom.plans import workflow
 from riskloom.plans.matrices import encoded_training_matrices, prepare_feature_sets
 from riskloom.plans.models import train_all_models
 from riskloom.plans.scoring import score_batch, score_new_applications
+from riskloom.plans.selection import select_features
 from riskloom.sources.catalog import IDS_AND_LABEL
 from riskloom.storage.store import MissingOutputError, Store
 from tests.comparing import assert_same_rows, expected_rows, records, run_sql
+from tests.tiny_models import tiny_models
 
 ALL_STEPS = [step.name for step in workflow.STEPS]
-TINY = {"max_rounds": 2, "max_depth": 2, "trees": 3, "passes": 3, "min_leaf_rows": 10}
 
 
 @pytest.fixture(scope="module", autouse=True)
-def tiny_models():
-    fit = Learner.fit
-
-    def fit_tiny(learner, examples, settings, held_out=None):
-        return fit(learner, examples, {**settings, **TINY}, held_out)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Learner, "fit", fit_tiny)
-        for name, learner in LEARNERS.items():
-            patch.setitem(LEARNERS, name, replace(learner, trials=1))
+def tiny():
+    with tiny_models():
         yield
 
 
@@ -127,6 +118,28 @@ def test_models_get_all_features_if_selection_fails(small_dir, trained, store, m
     assert TrainingSet.load(store, "v1").feature_names == store.read_document("prepared/v1/feature_names")
 
 
+def test_a_failed_selection_is_tried_again_and_its_models_retrained(small_dir, trained, store, monkeypatch):
+    copy_without(trained, store, "selection/v3", "steps/select")
+    with monkeypatch.context() as patch:
+        patch.setattr(selection, "BASELINE_TREES", None)
+        workflow.run_steps(store, small_dir, skip=ALL_STEPS[3:])
+    assert not store.has("steps/select") and store.read_document("selection/summary")["v3"] == "failed"
+    workflow.run_steps(store, small_dir, skip=ALL_STEPS[3:])
+    assert store.has("steps/select")
+    assert [store.version(f"selection/{name}/selected") for name in ("v1", "v2", "v3")] == [1, 1, 1]
+    for key in BASE_MODELS:
+        selected = store.read_document(f"selection/{key[:2]}/selected")["features"]
+        assert model_folder(store, key).read_document("model")["features"] == selected
+        assert model_folder(store, key).version("model") == (3 if key.startswith("v3") else 1)
+
+
+def test_selection_that_fails_for_every_set_is_an_error(spark, small_dir, trained, store, monkeypatch):
+    copy_without(trained, store, "selection")
+    monkeypatch.setattr(selection, "BASELINE_TREES", None)
+    with pytest.raises(RuntimeError, match="every feature set"):
+        select_features(spark, small_dir, store.root)
+
+
 def test_the_command_line_reports_success_and_failure(spark, small_dir, store):
     folders = ["--data-dir", small_dir, "--work-dir", store.root]
     assert cli.main(["workflow", *folders, "--skip-prepare"]) == 1
