@@ -11,11 +11,13 @@ from riskloom.operators.frames import with_columns
 from riskloom.preprocessing import encoders
 from riskloom.preprocessing.levels import Levels, choose_encoding, indicator_count, lump_others, most_frequent
 from riskloom.preprocessing.matrix import Matrix, name_at_position, safe_names
+from riskloom.preprocessing.preparation import split_customers
 from riskloom.preprocessing.preprocessor import Preprocessor, numeric_columns
+from riskloom.preprocessing.simple import SimplePreprocessor
 from riskloom.session import side_by_side, summary_table
 from riskloom.sources.catalog import APPLICATIONS, LABEL, NEW_APPLICATIONS
 from riskloom.sources.readers import read_feature_lists, read_keyed_sources
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -108,7 +110,7 @@ def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fit() -> tuple[DataFrame, Preprocessor]:
         rows = cleaning.cleaned_customers(spark, data_dir)
-        rows = materialize(rows.selectExpr("customer_id", *numeric_columns(rows)))
+        rows = rows.selectExpr("customer_id", *numeric_columns(rows))
         return rows, Preprocessor.fit(rows)
 
     (training, scaler), new = side_by_side(spark, fit, lambda: cleaning.cleaned_new_applications(spark, data_dir))
@@ -121,6 +123,25 @@ def preprocess_new_applications(spark: SparkSession, data_dir: str, work_dir: st
     return matrix.cells(["customer_id"]).drop("list_position")
 
 
+def simple_preprocessing(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Fit and store the label-free preprocessing, and encode new applicants with the reloaded copy.
+
+    The encoded training rows are stored too, as sparse vectors that the learners take.
+    """
+    store = Store.for_job(spark, "simple_preprocessing", work_dir) / "simple_preprocessing"
+
+    @scratch_scope()
+    def fit() -> None:
+        training = split_customers(spark, data_dir, test_share=0)
+        fitted = SimplePreprocessor.fit(training)
+        store.write_table("training_rows", fitted.vectors(training, ["customer_id", LABEL, "draw"]))
+        fitted.save(store)
+
+    _, new = side_by_side(spark, fit, lambda: cleaning.cleaned_new_applications(spark, data_dir))
+    reloaded = SimplePreprocessor.load(store)
+    return reloaded.cells(new, ["customer_id"]).selectExpr("*", f"{reloaded.width}L AS feature_count")
+
+
 def align_to_feature_list(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring encoded new applicants into the features, order and safe names of the list ``encoded``."""
     store = Store.for_job(spark, "align_to_feature_list", work_dir)
@@ -150,8 +171,7 @@ def _encode_both_batches(
 
 def _encode_new_applications(store: Store, data_dir: str) -> Matrix:
     def fit() -> None:
-        training = materialize(cleaning.cleaned_customers(store.spark, data_dir))
-        Preprocessor.fit(training).save(store / "preprocessing")
+        Preprocessor.fit(cleaning.cleaned_customers(store.spark, data_dir)).save(store / "preprocessing")
 
     _, new = side_by_side(store.spark, fit, lambda: cleaning.cleaned_new_applications(store.spark, data_dir))
     return Preprocessor.load(store / "preprocessing").transform(new, keep=["customer_id"])

@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 
 from riskloom.features.sets import FEATURE_SETS
-from riskloom.plans.encoding import align_to_feature_list, choose_encodings
+from riskloom.learning.examples import Examples
+from riskloom.learning.learners import BASELINE_TREES, LEARNERS, with_score
+from riskloom.plans.encoding import align_to_feature_list, choose_encodings, simple_preprocessing
 from riskloom.plans.matrices import prepare_listed_features
 from riskloom.preprocessing.levels import choose_encoding
 from riskloom.preprocessing.matrix import Matrix, safe_names
 from riskloom.preprocessing.preparation import prepared_folder
 from riskloom.preprocessing.preprocessor import Preprocessor
+from riskloom.preprocessing.simple import SimplePreprocessor
 from riskloom.sources.readers import read_feature_lists
 from tests.comparing import assert_same_rows, expected_rows, records, table_of
 
@@ -138,3 +141,21 @@ def test_listed_features_narrow_the_matrices(spark, awkward_dir, store):
         preprocessor = Preprocessor.load(prepared_folder(store, name) / "preprocessing")
         assert preprocessor.columns == [row.feature_name for row in listed if row.is_used]
         assert Matrix.load(prepared_folder(store, name)).feature_names == preprocessor.feature_names
+
+
+def test_simple_preprocessing_needs_no_label_and_drops_first_levels(spark, training, store, either_size):
+    SimplePreprocessor.fit(training.select("customer_id", "education", "same", "pair")).save(store)
+    reloaded = SimplePreprocessor.load(store)
+    names = ["num__same", "cat__education_Graduate", "cat__education_High School", "cat__education_nan", "cat__pair_b"]
+    assert sorted(map(tuple, reloaded.names.collect())) == list(enumerate(names))
+    batch = table_of(spark, [(1, None, 9, "b"), (2, "Abroad", None, "new")], "id long, education string, same long, pair string")
+    vectors = {row.id: list(row.features.toArray()) for row in reloaded.vectors(batch, ["id"]).collect()}
+    assert vectors == {1: [2, 0, 0, 1, 1], 2: [0] * 5}
+
+
+def test_learners_take_the_rows_that_the_simple_preprocessing_stores(spark, small_dir, store):
+    simple_preprocessing(spark, small_dir, store.root)
+    names = [name for _, name in sorted(store.read_table("simple_preprocessing/feature_names").collect())]
+    examples = Examples.of_vectors(store.read_table("simple_preprocessing/training_rows"), names)
+    for learner, settings in ((BASELINE_TREES, {"max_rounds": 2}), (LEARNERS["pairnet"], {"factors": 2, "passes": 1})):
+        assert with_score(learner.fit(examples, settings), examples.rows).where("score > 0").count() == examples.row_count
