@@ -26,6 +26,7 @@ _FURNITURE_NAMES = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 _ARTICLES = frozenset(("article", "main"))
+_MIN_ARTICLE_SHARE = 0.1
 _FRAME = frozenset(("html", "body", "main"))
 # A class such as "has-sidebar" describes the layout around the content, not the element itself.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
@@ -38,8 +39,8 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 
 class Context(NamedTuple):
-    """``zone`` is ``page``, ``furniture``, or ``inset`` for furniture within an article. ``block`` names the
-    innermost element that isn't inline."""
+    """``zone`` is ``page``, ``furniture``, ``inset`` for furniture within an article, or ``outlying`` for the rest of
+    a page that marks its article. ``block`` names the innermost element that isn't inline."""
 
     zone: str = "page"
     block: str = "body"
@@ -62,7 +63,21 @@ def tokenize(html: str) -> list[Token]:
     reader.feed(html)
     if not _UNFINISHED_MARKUP.match(reader.rawdata):
         reader.close()
-    return reader.tokens
+    return _with_outlying_zone(reader.tokens)
+
+
+def _with_outlying_zone(tokens: list[Token]) -> list[Token]:
+    """An article element counts only if it holds a fair share of the text, since teasers use that element too."""
+    sizes = Counter()
+    for token in tokens:
+        sizes[token.context.zone, token.context.in_article] += len(token.text.strip())
+    if sizes["page", True] <= _MIN_ARTICLE_SHARE * (sizes["page", True] + sizes["page", False]):
+        return tokens
+    outlying = Context(zone="outlying")
+    return [
+        Token(tag, text, outlying if context.zone == "page" and not context.in_article else context)
+        for tag, text, context in tokens
+    ]
 
 
 class _Reader(HTMLParser):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.html_tokens import INLINE, PROSE, Token, tokenize
 from riskloom.llm.tables import spread
 from riskloom.llm.tasks import Batches, Columns, add_columns, in_portions, map_batches
+from riskloom.operators.frames import aggregate
 from riskloom.session import summary_records
 
 LABELLED_PAGES = 2_000
@@ -28,10 +29,14 @@ _PRIORS = {
     "prose words": 0.95,
     "loose words": 0.6,
     "linked words": 0.1,
+    "outlying words": 0.02,
     "furniture words": 0.001,
+    "inset words": 0.001,
     "text tag": 0.99,
     "inset tag": 0.999,
+    "article tag": 0.99,
     "layout tag": 0.7,
+    "outlying tag": 0.01,
     "furniture tag": 0.01,
 }
 _PRIOR_OBSERVATIONS = 20
@@ -67,7 +72,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add or replace ``text``, the main text of the whole ``html``.
 
     White space within a block becomes one space, and blocks are joined by a blank line. Null, empty and textless
-    pages give the empty text, and of equally good regions the first wins. Every row comes back, repeated or not.
+    pages give the empty text, and of equally good regions the first wins. Every row comes back, repeated or not,
+    and an empty table stays empty.
     """
 
     def extract(column: pa.Array) -> Columns:
@@ -92,7 +98,7 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
     pages = labelled.where("main_text IS NOT NULL").select(_valid_html(), "main_text")
     counts = map_batches(pages, count, "kind string, name string, total long, main long")
-    rows = summary_records(counts.groupBy("kind", "name").agg(F.sum("total").alias("total"), F.sum("main").alias("main")))
+    rows = summary_records(aggregate(counts, ["kind", "name"], total="sum(total)", main="sum(main)"))
     return TokenWeights({(row["kind"], row["name"]): (row["total"], row["main"]) for row in rows})
 
 
@@ -136,9 +142,11 @@ def _feature(token: Token) -> tuple[str, str]:
     """A kind and an element. Unknown elements share a name, so the number of features is fixed."""
     tag, context = token.tag, token.context
     if context.zone != "page":
-        return (f"{context.zone} tag", "") if tag else ("furniture words", "")
+        return f"{context.zone} {'tag' if tag else 'words'}", ""
+    if tag in PROSE or tag in INLINE:
+        return "text tag", tag
     if tag:
-        return ("text tag", tag) if tag in PROSE or tag in INLINE else ("layout tag", tag if tag in _LAYOUT else "")
+        return "article tag" if context.in_article else "layout tag", tag if tag in _LAYOUT else ""
     if context.in_link and context.block != "p":
         return "linked words", ""
     return ("prose words", context.block) if context.block in PROSE else ("loose words", "")

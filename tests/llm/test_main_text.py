@@ -23,6 +23,10 @@ LAYOUTS = {
         f"<form><label>Mail</label><input></form><p>End.</p></article><section id=comments><article><p>{NOISE}</p>"
         f"</article></section></main><footer>{NOISE}</footer>"
     ),
+    "unnamed comments": (
+        f"<div><p>{SECOND}</div><article><header><h1>Title</h1></header><p>{FIRST}<div class='ad-slot'><div><div>Buy"
+        f"</div></div></div><ul><li>{SECOND}<li>End.</ul></article><div><div><p>{NOISE}</div></div>"
+    ),
     "divisions": (
         f"<body class='has-sidebar'><div><div>Welcome back</div><div><ul>{LINKS}</ul></div></div><div><div><h2>Title"
         f"</h2><p>{FIRST}<p>{SECOND}<p>End.</div></div><div><div><div>All rights reserved</div></div></div>"
