@@ -35,12 +35,12 @@ _CHUNK = np.dtype(
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = RADIUS, min_run: int = MIN_RUN) -> DataFrame:
-    """Remove the runs of ``min_run`` bytes or more in which every chunk is also in a document with a smaller ``doc_id``.
+    """Remove each run of ``min_run`` bytes or more whose chunks all occur in documents with a smaller ``doc_id``.
 
     The ends of a passage, before its first cut and after its last, stay, and no character is split. Every row comes
     back with the remaining ``text``, and with ``removed`` (half-open byte ranges of the input) and ``n_removed`` added
     or replaced. Null text stays null, and text of any length is chunked whole. Rows that share an id remove nothing
-    from each other, and rows without an id take no part and stay whole.
+    from each other, rows without an id take no part and stay whole, and an empty table stays empty.
     """
     spans = stored(repeated_chunks(docs, radius))
     cut = cut_spans(docs.select("doc_id", "text", F.struct(docs.drop("text")["*"]).alias("row")), spans, min_run, True)

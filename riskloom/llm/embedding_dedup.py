@@ -32,7 +32,7 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = THRESHOLD,
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and shorter vectors are
     padded with zeros. Rows that share an id are one row, with the greatest usable vector. Rows without an id and
-    other columns are ignored.
+    other columns are ignored, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -42,7 +42,8 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = THRESHOLD,
     classes = stored(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
     filters = CapFilters.for_recall(*count_and_dimension(classes), threshold, recall)
-    found = stored(_verified(tiles_within(_in_filters(spread(classes), filters), TILE_ROWS), filters.dimension, threshold))
+    tiles = tiles_within(_in_filters(spread(classes), filters), TILE_ROWS)
+    found = stored(_verified(tiles, filters.dimension, threshold))
     components = connected_components(found.select(F.col("id").alias("node"), "other")).toDF("id", "component")
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     labels = classes.join(partners, "id", "left").join(components, "id", "left").select(

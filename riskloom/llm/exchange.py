@@ -33,7 +33,8 @@ def exchange(
             starts, sizes = runs(targets[order])
             table = records.view(np.uint8).reshape(len(records), record.itemsize).take(order, axis=0)
             # Written byte by byte across the records, the zeros of small numbers form runs that compress away.
-            yield targets[order[starts]], [table[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
+            blocks = [table[start : start + size].T.tobytes() for start, size in zip(starts, sizes)]
+            yield targets[order[starts]], blocks
 
     def unpack(batches: Batches) -> Iterator[Columns]:
         for batch, starts, sizes in whole_groups(batches, ["bucket"]):
@@ -42,7 +43,7 @@ def exchange(
                 planes = np.hstack([block.reshape(record.itemsize, -1) for block in blocks])
                 yield receive(np.ascontiguousarray(planes.T).view(record).ravel())
 
-    # What a task sends may depend on the order of its rows, and a retry must send the same. Only a scan keeps its order.
+    # A retry must send the same, which may depend on the order of the task's rows. Only a scan keeps that order.
     ordered = rows if is_scan(rows) else rows.sortWithinPartitions(*rows.columns)
     blocks = map_batches(ordered, pack, "bucket long, block binary")
     return map_batches(blocks.repartition("bucket").sortWithinPartitions("bucket"), unpack, schema)

@@ -100,7 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, ambiguity: float =
     """Add or replace ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, judged from the whole ``text`` alone.
 
     Text that is null or has no letter is ``und`` with score 0, and so is every text if the model knows no language.
-    Equally near codewords go to the language that sorts first. Every row comes back, repeated or not.
+    Equally near codewords go to the language that sorts first. Every row comes back, repeated or not, and an empty
+    table stays empty.
     """
     shared_model = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, ambiguous boolean"
@@ -186,7 +187,8 @@ def _mean_weights(column: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np
 def _grams(column: pa.Array) -> tuple[Ragged, list[np.ndarray]]:
     """The texts in lower case with a space after each word, and the buckets of the n-grams that end at each byte."""
     lower = Ragged.of_binary(pc.utf8_lower(column))
-    padded = Ragged.of_lengths(np.insert(_LETTERS_ONLY.take(lower.values), lower.offsets[1:], _SPACE), lower.lengths + 1)
+    letters = _LETTERS_ONLY.take(lower.values)
+    padded = Ragged.of_lengths(np.insert(letters, lower.offsets[1:], _SPACE), lower.lengths + 1)
     needed = padded.values != _SPACE
     needed[1:] |= needed[:-1].copy()
     # Every text keeps a byte, so that none is empty.

@@ -49,7 +49,8 @@ def mix_sources(docs: DataFrame, goal: MixingGoal = MixingGoal(), seed: int = 0)
     rows = docs.where("n_tokens > 0").drop(*_PLACE)
     # Unlike a bare null, a struct that holds one equals itself in a join.
     rows = stored(rows.select(F.struct("source").alias("key"), F.struct("*").alias("row")))
-    rows = rows.withColumns({"tokens": F.col("row.n_tokens"), "draw": F.xxhash64(F.lit(seed), "row.doc_id", "row.n_tokens")})
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", "row.n_tokens")
+    rows = rows.withColumns({"tokens": F.col("row.n_tokens"), "draw": draw})
     weights = source_weights(rows.select("row.source", "row.n_tokens"), goal)
     block_count = F.ceil(F.col("n_tokens") / BLOCK_TOKENS).alias("blocks")
     sources = stored(weights.select(F.struct("source").alias("key"), "n_tokens", "weight", "budget", block_count))

@@ -39,7 +39,7 @@ def near_duplicate_groups(
     (0.5 to 1); no other link is ever made. ``recall`` is the least probability of finding a link, as
     ``Forest.for_recall`` explains. Null, empty and blank texts have no shingles and link with nothing. Rows that
     share an id are one document, with the text that has the greatest hash. Rows without an id and other columns
-    are ignored.
+    are ignored, and an empty table stays empty.
     """
     if not 0.5 <= threshold <= 1 or words_per_shingle < 1:
         raise ValueError("the threshold must be from 0.5 to 1, and a shingle needs a word")

@@ -38,7 +38,8 @@ def nearest_neighbours(
     A query that finds fewer than ``k`` rows probes further, until it has ``k`` or has met every row.
 
     Ties go to the smaller id. Rows take no part if their id is null or their vector is null, zero or has a null or
-    non-finite component. Shorter vectors are padded with zeros. A repeated id counts once, with its best score.
+    non-finite component. Shorter vectors are padded with zeros. A repeated id counts once, with its best score,
+    and an empty table gives no rows.
     """
     queries, vectors = stored(_usable(queries)), stored(_usable(spread(vectors)))
     count, dimension = count_and_dimension(vectors)
@@ -58,7 +59,7 @@ def nearest_neighbours(
 
 
 def probes_for_recall(index: CrossPolytopeTables, sample: DataFrame, vectors: DataFrame, k: int, recall: float) -> int:
-    """The fewest probes per table with which a bounded ``sample`` of queries meets that share of its true neighbours."""
+    """The fewest probes per table with which a bounded ``sample`` of queries meets that share of its neighbours."""
     queries, neighbours = _true_neighbours(sample, vectors, index.dimension, k)
     if not len(queries):
         return 1
@@ -89,7 +90,8 @@ def _true_neighbours(sample: DataFrame, vectors: DataFrame, dimension: int, k: i
         best = None
         for batch in batches:
             pool = batch if best is None else pa.concat_batches([best, batch])
-            rows, columns, scores = _best(ids, matrix, pool["id"].to_numpy(), to_matrix(pool["embedding"], dimension), k)
+            candidates = to_matrix(pool["embedding"], dimension)
+            rows, columns, scores = _best(ids, matrix, pool["id"].to_numpy(), candidates, k)
             best = pool.take(np.unique(columns))
         if best is not None:
             yield rows, pool["id"].take(columns), scores, pool["embedding"].take(columns)

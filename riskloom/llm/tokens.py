@@ -142,7 +142,8 @@ def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     if tokenizer.pre_tokenizer is None or len(pieces(" a")) != 1 or any(not text or text.isalpha() for text in added):
         return {}
     probed = {point: pieces(f"a{chr(point)}a") for point in range(_PLAIN_LETTERS_END) if chr(point).isalpha()}
-    return {ord(" "): pieces(" a")[0][:-1]} | {point: found[0][1:-1] for point, found in probed.items() if len(found) == 1}
+    letters = {point: found[0][1:-1] for point, found in probed.items() if len(found) == 1}
+    return {ord(" "): pieces(" a")[0][:-1], **letters}
 
 
 def _key(words: Ragged) -> list[np.ndarray]:

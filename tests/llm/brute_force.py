@@ -51,7 +51,7 @@ def shingles(text: str | None, size: int) -> set[tuple]:
 
 
 def similar_pairs(sets: Mapping[int, set]) -> list[tuple[int, int]]:
-    sized = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b] and 0.7 < len(sets[a]) / len(sets[b]) < 1.3]
+    sized = [(a, b) for a, b in combinations(sets, 2) if sets[b] and 0.7 < len(sets[a]) / len(sets[b]) < 1.3]
     return [(a, b) for a, b in sized if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
 
 

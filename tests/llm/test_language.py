@@ -22,7 +22,8 @@ def model(spark, small_dir):
 @pytest.fixture(scope="module")
 def samples(medium_dir) -> dict[str, str]:
     rows = rows_of(medium_dir, "documents")[500:]
-    return {lang: " ".join(row["text"][:300] for row in rows if row["lang"] == lang)[:6000] for lang in ("de", "en", "fr")}
+    starts = {lang: [row["text"][:300] for row in rows if row["lang"] == lang] for lang in ("de", "en", "fr")}
+    return {lang: " ".join(texts)[:6000] for lang, texts in starts.items()}
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):

@@ -34,7 +34,8 @@ def test_a_budget_beyond_the_repetition_limit_is_refused():
 def test_sources_get_their_budgets_in_a_new_order_every_epoch(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
     source = "CASE WHEN id < 100 THEN NULL WHEN id < 500 THEN 'middle' ELSE 'hot' END AS source"
-    docs = spark.range(2_100).selectExpr("id AS doc_id", source, "1 + id % 10 AS n_tokens", "'x' AS block", "0 AS epoch")
+    clashing = ("'x' AS block", "0 AS epoch")
+    docs = spark.range(2_100).selectExpr("id AS doc_id", source, "1 + id % 10 AS n_tokens", *clashing)
     uses = mix_sources(docs, MixingGoal(evenness=1, max_epochs=3)).toPandas().fillna("none")
     assert set(uses.block) == {"x"} and uses.progress.between(0, 1).all()
     for name, weight, times in zip(("none", "middle", "hot"), ROOT_WEIGHTS, ({3}, {1, 2}, {1})):

@@ -52,7 +52,8 @@ def test_a_group_larger_than_leaves_and_blocks_loses_no_link(spark, monkeypatch)
     monkeypatch.setattr(chosen_path, "LEAF_DOCUMENTS", 8)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20 * near_duplicates.MIN_WEIGHT)
     base, chain = prose(1, 300), prose(2, 500).split()
-    made_up = [edited(base, n, 1 + n % 7) for n in range(150)] + [" ".join(chain[n : n + 100]) for n in range(0, 400, 9)]
+    made_up = [edited(base, n, 1 + n % 7) for n in range(150)]
+    made_up += [" ".join(chain[n : n + 100]) for n in range(0, 400, 9)]
     texts = dict(zip(random.Random(1).sample(range(-500, 500), 400), made_up + [prose(n, 20) for n in range(3, 200)]))
     assert_same_rows(near_duplicate_groups(table_of(spark, texts.items(), DOCUMENTS)), expected_groups(texts, 5))
 
