@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has. A document that is left blank by the cuts goes; null stays null."""
+    """Cut the passages that an earlier document has. A document that the cuts leave blank goes; null stays."""
     cut = remove_repeated_passages(docs.select(*COLUMNS), whole_characters=True)
     shortened = cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
     remaining = shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
@@ -56,8 +56,8 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of every row of ``docs``, with its token ids, their checksum and its place in a sequence."""
     pieces = cut_pieces(docs, Vocabulary.load(spark, *TRAINING_VOCABULARY))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    packed = pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
