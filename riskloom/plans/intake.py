@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.cleaning import merge_customers, parse_numbers, with_gaps_filled
-from riskloom.operators.frames import aggregate, spread, union_all
+from riskloom.operators.frames import latest_rows, spread, union_all
 from riskloom.operators.joins import attach
 from riskloom.operators.relative import ROW_ID
 from riskloom.session import in_parallel
@@ -20,6 +20,7 @@ from riskloom.sources.uploads import (
     parse_uploads,
     rejections,
 )
+from riskloom.storage.incremental import AppendTable, UpsertTable
 from riskloom.storage.scratch import materialize, scratch_scope
 from riskloom.storage.store import Store
 
@@ -30,7 +31,8 @@ def load_intake_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Load all uploads into one table per source, and count each source's files, records and rejections."""
     store = Store.for_job(spark, "load_intake_files", work_dir)
     uploads = by_dataset(read_table(spark, data_dir, catalog.INTAKE_FILES))
-    records = dict(in_parallel(spark, lambda table: (table.name, _store_parsed(store, uploads, table)), UPLOADED_TABLES))
+    loaded = in_parallel(spark, lambda table: _store_parsed(store, uploads, table), UPLOADED_TABLES)
+    records = {table.name: rows for table, rows in zip(UPLOADED_TABLES, loaded)}
     rejected = union_all(store.read_table(f"rejected/{name}") for name in records)
     return account(uploads, records, rejected, ["dataset"], customer_count="count(DISTINCT customer_id)")
 
@@ -82,39 +84,43 @@ def clean_exported_customers(spark: SparkSession, data_dir: str, work_dir: str |
     return store.write_table("clean_customers", with_gaps_filled(merge_customers(sources)).drop(ROW_ID))
 
 
-@scratch_scope()
 def upsert_financial_updates(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply uploaded corrections and new customers to the stored financial figures.
 
-    The stored table remembers which upload each row came from, so the latest one wins in whatever order
-    and however often the files are applied.
+    The stored table is the original rows and, beside them, each customer's latest update with the upload that it came
+    from. So the latest one wins in whatever order and however often files arrive, and a run parses and writes only
+    the files that are new.
     """
     store, table = Store.for_job(spark, "upsert_financial_updates", work_dir), catalog.FINANCIAL_RATIOS
+    folder = store / "financial_updates"
     if not store.has(table.name):
         figures = parse_numbers(spread(read_keyed_source(spark, data_dir, table)))
-        no_origin = ("bigint(NULL) AS file_id", "timestamp(NULL) AS sent_at", "int(NULL) AS line_no")
-        store.write_table(table.name, figures.where("customer_id IS NOT NULL").selectExpr(*no_origin, "*"))
-
-    parsed = materialize(parse_uploads(read_table(spark, data_dir, catalog.INTAKE_FILES), table))
-    records = loaded_records(parsed)
-    store.write_table(f"rejected/{table.name}", rejections(parsed, table))
-    store.write_table("records_without_key", records.where("customer_id IS NULL"))
-    merged = merge_updates(store.read_table(table.name), records.where("customer_id IS NOT NULL"))
-    return store.write_table(table.name, merged).select("customer_id", "file_id", *_FINANCIAL_FIGURES)
-
-
-def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace all stored rows of each updated customer by their latest uploaded record, earlier ones included."""
-    uploaded = stored.where("file_id IS NOT NULL").unionByName(updates)
-    winners = aggregate(
-        uploaded,
-        ["customer_id"],
-        record=f"max_by(struct({', '.join(stored.columns)}), struct(sent_at, file_id, line_no))",
-    )
-    winners = materialize(winners.select("record.*"))
-    updated = winners.selectExpr("customer_id", "true AS is_updated")
-    originals = attach(stored.where("file_id IS NULL"), updated, ["customer_id"], stored=True)
-    return originals.where("is_updated IS NULL").select(stored.columns).unionByName(winners)
+        store.write_table(table.name, figures.where("customer_id IS NOT NULL"))
+    updates = UpsertTable(folder / "latest", ["customer_id"], _latest_updates)
+    uploads = read_table(spark, data_dir, catalog.INTAKE_FILES).where(f"dataset = '{table.name}'")
+
+    # A batch's files are recorded before they are applied, so a run that stopped in between is finished first.
+    batches = AppendTable(folder / "files")
+    for batch_id in range(updates.next_batch_id(), len(batches.batch_names()) + 1):
+        new = uploads.join(batches.read().select("file_id"), "file_id", "left_anti") if batch_id else uploads
+        with scratch_scope():
+            parsed = materialize(parse_uploads(batches.append(new, batch_id), table))
+            records = loaded_records(parsed)
+            AppendTable(folder / "rejected").append(rejections(parsed, table), batch_id)
+            AppendTable(folder / "records_without_key").append(records.where("customer_id IS NULL"), batch_id)
+            updates.upsert(records.where("customer_id IS NOT NULL"), batch_id)
+    merged = with_updates(store.read_table(table.name), updates.read())
+    return merged.select("customer_id", "file_id", *_FINANCIAL_FIGURES)
+
+
+def with_updates(originals: DataFrame, updates: DataFrame) -> DataFrame:
+    """The original rows, with all those of an updated customer replaced by that customer's one update."""
+    marked = attach(originals, updates.selectExpr("customer_id", "true AS is_updated"), ["customer_id"])
+    return marked.where("is_updated IS NULL").drop("is_updated").unionByName(updates, allowMissingColumns=True)
+
+
+def _latest_updates(updates: DataFrame) -> DataFrame:
+    return latest_rows(updates, ["customer_id"], "struct(sent_at, file_id, line_no)")
 
 
 def _load(store: Store, data_dir: str, table: Table) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from riskloom.plans import intake
 from riskloom.storage.incremental import AppendTable
 from riskloom.streaming.uploads import stream_intake_files
-from tests.comparing import assert_same_rows, expected_rows
+from tests.comparing import assert_same_rows, column_of, expected_rows
 from tests.plain_uploads import TABLES, read_upload
 
 # Files made up for the test, most of them deliberately odd or corrupted.
@@ -30,7 +30,8 @@ ODD_FILES = {
         '{"cust_num": 9007199254740993, "monthly_income": [5], "monthly_payment": true, "CUST_NUM": 2}',
         '{"cust_num": 1, "cust_num": 12.0, "credit_utilization": "$1", "available_credit": {"a": 1}}',
         '{"cust_num": 12, "monthly_income": "(500)", "debt_service_ratio": 1e999}\n{"cust_num": 12}',
-        '{"cust_num": 9007199254740993.0}\n{"cust_num":12.00000000000000000001}\n{"cust_num" : 1.3e1}\n{"cust_num": 01.0}',
+        '{"cust_num": 9007199254740993.0}\n{"cust_num":12.00000000000000000001}',
+        '{"cust_num" : 1.3e1}\n{"cust_num": 01.0}',
         '{"cust_num":1}],"complete":true}\n{"cust_num":1},{"_marker":"x"}]\n{"cust_num":1,"rest":[0',
     ],
     "geographic_data": [
@@ -132,9 +133,14 @@ def test_the_stream_counts_late_files_on_their_own_day(spark, uploads, deliver,
     assert loans.count() == sum(row["record_count"] for row in expected if row["dataset"] == "loan_details")
 
 
-def test_the_latest_upload_wins_however_files_are_batched(spark, small_dir, uploads, deliver, store):
-    intake.upsert_financial_updates(spark, deliver(uploads[15:]), store.root)
-    merged = intake.upsert_financial_updates(spark, deliver(uploads[:20]), store.root)
+def test_the_latest_upload_wins_however_files_are_batched(spark, small_dir, uploads, deliver, store, monkeypatch):
+    intake.upsert_financial_updates(spark, deliver(uploads[25:]), store.root)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(intake, "parse_uploads", None)
+        intake.upsert_financial_updates(spark, deliver(uploads[10:30]), store.root)
+    merged = intake.upsert_financial_updates(spark, deliver(uploads[:15]), store.root)
+    parsed_files = column_of(AppendTable(store / "financial_updates" / "files").read(), "file_id")
+    assert len(parsed_files) == len(set(parsed_files))
     files = sorted(uploads.to_pylist(), key=lambda upload: (upload["sent_at"], upload["file_id"]))
     updates = [record for upload in files if upload["dataset"] == "financial_ratios" for record in read_upload(upload)]
     winners = {record["customer_id"]: record for record in updates if record and record["customer_id"] is not None}
