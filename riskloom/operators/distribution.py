@@ -63,30 +63,20 @@ class Distribution:
         return self._rows.count()
 
     def rank(self, carry: Sequence[str]) -> DataFrame:
-        """One row per value with the columns in ``carry``, which should tell the rows apart.
+        """One row per value with the columns in ``carry``.
 
         ``measure`` is the index of the measure. Among the ``total`` values of the row's ``peer_group``,
         ``below`` are lower and ``ties`` are equal, the row's own included.
         """
         if self._is_small:
             window = f"PARTITION BY {', '.join(self._keys)} ORDER BY value"
-            values = self._values(self._rows, carry)
-            below = f"bigint(rank() OVER ({window})) - 1"
-            up_to = f"count(1) OVER ({window})"
             total = f"count(1) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        else:
-            window = f"PARTITION BY range_no, salt, {', '.join(self._keys)} ORDER BY value"
-            values = attach(self.ranged_values(carry), self._ranges(), [*self._keys, "range_no"])
-            is_cut_point = "range_no % 2 = 1"
-            salt = f"IF({is_cut_point}, pmod(hash({', '.join(carry)}), {1 << self._range_bits}), 0)"
-            values = values.selectExpr("*", f"{salt} AS salt")
-            below = f"range_start + rank() OVER ({window}) - 1"
-            up_to = f"range_start + IF({is_cut_point}, range_size, count(1) OVER ({window}))"
-            total = "total"
-        ranked = values.selectExpr(
-            *self._keys, *carry, f"{below} AS below", f"{up_to} AS up_to", f"{total} AS total"
-        )
-        return ranked.selectExpr(*self._keys, *carry, "below", "up_to - below AS ties", "total")
+            return self._ranked(self._values(self._rows, carry), carry, window, "0L", total)
+        # A cut point's rank follows from the counts alone. So measures with few values are never shuffled here.
+        values = attach(self.ranged_values(carry), self._ranges(), [*self._keys, "range_no"])
+        at_cuts = values.where("range_no % 2 = 1").select(*self._keys, *carry, "range_start", "range_size", "total")
+        window = f"PARTITION BY range_no, {', '.join(self._keys)} ORDER BY value"
+        return self._ranked(values.where("range_no % 2 = 0"), carry, window, "range_start", "total").union(at_cuts)
 
     def describe(self, shares: Sequence[float] = ()) -> DataFrame:
         """One row per ``measure`` and ``peer_group`` that has values.
@@ -142,6 +132,11 @@ class Distribution:
         small = min((self.row_count // RANGE_ROWS).bit_length(), AMPLE_RANGE_BITS)
         return max(MIN_RANGE_BITS, small, (self.row_count // LARGE_RANGE_ROWS).bit_length())
 
+    def _ranked(self, values: DataFrame, carry: Sequence[str], window: str, start: str, total: str) -> DataFrame:
+        places = (f"rank() OVER ({window}) - 1 AS lower", f"count(1) OVER ({window}) AS up_to")
+        ranked = values.selectExpr(*self._keys, *carry, *places, f"{start} AS start", f"{total} AS total")
+        return ranked.selectExpr(*self._keys, *carry, "start + lower AS below", "up_to - lower AS ties", "total")
+
     def _values(self, rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Melt ``rows`` into one row per measure."""
         groups = list(dict.fromkeys(measure.group for measure in self._measures if measure.group))
