@@ -1,4 +1,4 @@
-"""The simple preprocessing, which needs no labels: numbers are filled and scaled, and every category is one-hot encoded.
+"""The simple preprocessing, which needs no labels: numbers are filled and scaled, and categories one-hot encoded.
 
 A category can have millions of levels, so the indicators are a table and the encoded rows are sparse.
 """
@@ -86,7 +86,10 @@ class SimplePreprocessor:
     def _with_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A column that the batch lacks gives zeros and no indicator."""
         categories = [name for name in self.categories if name in rows.columns]
-        labels = {f"_name_{index}": _indicator_name(sql.text(c), level(sql.quote(c))) for index, c in enumerate(categories)}
+        labels = {
+            f"_name_{index}": _indicator_name(sql.text(name), level(sql.quote(name)))
+            for index, name in enumerate(categories)
+        }
         entries = [
             *(
                 (sql.text(feature.name), place, feature.formula if feature.column in rows.columns else "0D")

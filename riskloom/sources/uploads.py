@@ -113,7 +113,7 @@ def _record_fields(table: Table) -> list[str]:
 
 
 def _lines(files: DataFrame, carry: Sequence[str] = (), *, csv_records: bool = False) -> DataFrame:
-    parts = f"regexp_extract_all(file_text, r'{_CSV_RECORD}', 1)" if csv_records else f"split(file_text, r'{_LINE_END}')"
+    parts = f"regexp_extract_all(file_text, r'{_CSV_RECORD}')" if csv_records else f"split(file_text, r'{_LINE_END}')"
     lines = files.selectExpr(*_FILE, *carry, f"posexplode({parts}) AS (index, line)")
     return lines.where(f"NOT {parsing.is_blank('line')}").selectExpr("*", "index + 1 AS line_no")
 

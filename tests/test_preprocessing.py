@@ -148,7 +148,8 @@ def test_simple_preprocessing_needs_no_label_and_drops_first_levels(spark, train
     reloaded = SimplePreprocessor.load(store)
     names = ["num__same", "cat__education_Graduate", "cat__education_High School", "cat__education_nan", "cat__pair_b"]
     assert sorted(map(tuple, reloaded.names.collect())) == list(enumerate(names))
-    batch = table_of(spark, [(1, None, 9, "b"), (2, "Abroad", None, "new")], "id long, education string, same long, pair string")
+    rows = [(1, None, 9, "b"), (2, "Abroad", None, "new")]
+    batch = table_of(spark, rows, "id long, education string, same long, pair string")
     vectors = {row.id: list(row.features.toArray()) for row in reloaded.vectors(batch, ["id"]).collect()}
     assert vectors == {1: [2, 0, 0, 1, 1], 2: [0] * 5}
 
@@ -158,4 +159,5 @@ def test_learners_take_the_rows_that_the_simple_preprocessing_stores(spark, smal
     names = [name for _, name in sorted(store.read_table("simple_preprocessing/feature_names").collect())]
     examples = Examples.of_vectors(store.read_table("simple_preprocessing/training_rows"), names)
     for learner, settings in ((BASELINE_TREES, {"max_rounds": 2}), (LEARNERS["pairnet"], {"factors": 2, "passes": 1})):
-        assert with_score(learner.fit(examples, settings), examples.rows).where("score > 0").count() == examples.row_count
+        scored = with_score(learner.fit(examples, settings), examples.rows)
+        assert scored.where("score > 0").count() == examples.row_count

@@ -77,7 +77,8 @@ def test_the_report_has_a_section_with_the_figures_of_every_column(spark, awkwar
         shown = 20 if figures[key]["distinct_count"] > 100 else 30
         known = figures[key] | {"more_values": len(values[key]) - shown}
         assert [entry.entry_no for entry in entries] == list(range(1, len(entries) + 1))
-        assert [(entry.category_value, entry.figure) for entry in entries if entry.item == "value"] == values[key][:shown]
+        listed = [(entry.category_value, entry.figure) for entry in entries if entry.item == "value"]
+        assert listed == values[key][:shown]
         others = {entry.item: entry.figure for entry in entries if entry.item != "value"}
         assert others == pytest.approx({item: known[item] for item in others})
         assert len(others) == (18 if known["column_kind"] == "numeric" else 7 + (known["more_values"] > 0))

@@ -40,7 +40,10 @@ def executed(spark, monkeypatch) -> list[tuple[str, list[str]]]:
 
 @pytest.mark.parametrize(
     "job",
-    [lambda store, folder: cleaning.clean_customers(store.spark, folder), lambda store, folder: prepare(store, folder, ["v3"])],
+    [
+        lambda store, folder: cleaning.clean_customers(store.spark, folder),
+        lambda store, folder: prepare(store, folder, ["v3"]),
+    ],
     ids=["cleaning", "preparation"],
 )
 def test_the_sources_are_merged_once(awkward_dir, store, as_if_large, executed, job):
