@@ -5,23 +5,44 @@ equal anchors, and neighbouring windows mostly share theirs, so there are far fe
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, eight_bytes, ranges, runs, scramble, sliding_minimum
+from riskloom.llm.arrays import Ragged, eight_bytes, gather, runs, scramble, sliding_minimum
 from riskloom.llm.exchange import buffered, exchange
-from riskloom.llm.tables import parts_for
-from riskloom.llm.tasks import PORTION_BYTES, Batches, Columns, in_portions
+from riskloom.llm.spans import identified_texts
+from riskloom.llm.suffix_arrays import window_starts
+from riskloom.llm.tables import parts_for, spread
+from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches
 
 TEXT_BYTES_PER_BUCKET = 2 << 20
 
+_WINDOWS_AT_ONCE = 1 << 15
+_REGIONS = "doc_id long, variant int, start int, first_anchor int, last_anchor int, likeness long, text binary"
 _POSITION_MASK = np.uint64((1 << 21) - 1)
 _ANCHOR = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("position", "<i4"), ("shared", "?")])
 _HASHED = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
 
 
+def shared_regions(docs: DataFrame, width: int, longest: int) -> DataFrame:
+    """Regions of about ``longest`` bytes at most, which hold every window that another document may have too.
+
+    A row has the ``text`` from ``start``, the places in it of the first and last shared anchor, and a minwise hash
+    ``likeness`` that tends to be equal for regions that overlap much.
+    """
+    anchors = shared_anchors(identified_texts(spread(docs)), width)
+    texts = identified_texts(docs).join(anchors.hint("shuffle_hash"), "doc_id")
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        return (_regions_of(batch, width, longest) for batch in in_portions(batches, "text"))
+
+    return map_batches(texts, cut, _REGIONS)
+
+
 def shared_anchors(texts: DataFrame, width: int) -> DataFrame:
     """``doc_id, anchors``: the positions of each document's anchors that another document may have too.
 
@@ -56,31 +77,25 @@ def shared_anchors(texts: DataFrame, width: int) -> DataFrame:
 
 def window_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The position of every window's anchor, and the hash of the string at every position. At most 2 MB at once."""
-    length = width // 2
-    count = max(len(data) - length + 1, 0)
-    words = eight_bytes(data) & np.uint64((1 << 8 * min(length, 8)) - 1)
-    offsets = np.array([*range(0, length - 8, 8), max(length - 8, 0)])
-    hashes = np.zeros(count, np.uint64)
-    for offset, factor in zip(offsets, scramble(offsets) | 1):
-        hashes += words[offset : offset + count] * factor
+    count = max(len(data) - width // 2 + 1, 0)
+    hashes = _hashes_at(eight_bytes(data).copy(), slice(count), width // 2)
     ranked = hashes & ~_POSITION_MASK | np.arange(count, dtype=np.uint64)
-    return (sliding_minimum(ranked, width - length + 1) & _POSITION_MASK).view(np.int64), hashes
+    return (sliding_minimum(ranked, width - width // 2 + 1) & _POSITION_MASK).view(np.int64), hashes
 
 
-def window_starts(texts: Ragged, width: int) -> np.ndarray:
-    """Whether the ``width`` bytes from each position lie within one text."""
-    inside = np.ones(len(texts.values), bool)
-    tails = np.minimum(texts.lengths, width - 1)
-    inside[ranges(texts.offsets[1:] - tails, tails)] = False
-    return inside
+def _hashes_at(words: np.ndarray, positions: np.ndarray | slice, length: int) -> np.ndarray:
+    offsets = np.array([*range(0, length - 8, 8), max(length - 8, 0)])
+    # The factors of strings under eight bytes end in zeros, which shifts the bytes after them out.
+    factors = (scramble(offsets) | 1) << 8 * max(8 - length, 0)
+    return reduce(np.add, (words[offset:][positions] * factor for offset, factor in zip(offsets, factors)))
 
 
 def _anchors_of(batches: Batches, width: int) -> Iterator[np.ndarray]:
     for batch in in_portions(batches, "text"):
         texts, doc_ids = Ragged.of_binary(batch["text"]), batch["doc_id"].to_numpy()
         inside = window_starts(texts, width)
-        for start in range(0, len(texts.values), PORTION_BYTES):
-            anchors, hashes = window_anchors(texts.values[start : start + PORTION_BYTES + width - 1], width)
+        for start in range(0, len(texts.values), _WINDOWS_AT_ONCE):
+            anchors, hashes = window_anchors(texts.values[start : start + _WINDOWS_AT_ONCE + width - 1], width)
             anchors = anchors[inside[start : start + len(anchors)]]
             anchors = anchors.take(runs(anchors)[0])
             rows = texts.row_at(start + anchors)
@@ -90,6 +105,24 @@ def _anchors_of(batches: Batches, width: int) -> Iterator[np.ndarray]:
             yield found
 
 
+def _regions_of(batch: pa.RecordBatch, width: int, longest: int) -> Columns:
+    texts, reach = Ragged.of_binary(batch["text"]), width - width // 2
+    rows = np.repeat(np.arange(len(texts)), batch["anchors"].value_lengths().to_numpy())
+    places = batch["anchors"].flatten().to_numpy()
+    # Rows that share an id get each other's anchors, which may lie beyond their own text.
+    inside = np.maximum(places - reach, 0) <= texts.lengths[rows] - width
+    rows, positions = rows[inside], np.sort((texts.offsets[rows] + places)[inside])
+    gaps = np.cumsum(np.diff(positions, prepend=0) > reach + 1)
+    firsts, counts = runs(rows, gaps, (positions - texts.offsets[rows]) // longest)
+
+    hashes = scramble(_hashes_at(eight_bytes(texts.values), positions, width // 2))
+    likeness = np.minimum.reduceat(hashes, firsts).view(np.int64)
+    rows, first, last = rows[firsts], positions[firsts], positions[firsts + counts - 1]
+    starts, ends = np.maximum(first - reach, texts.offsets[rows]), np.minimum(last + width, texts.offsets[rows + 1])
+    origin = (batch["doc_id"].take(rows), batch["variant"].take(rows), starts - texts.offsets[rows])
+    return *origin, first - starts, last - starts, likeness, gather(texts.values, starts, ends - starts).to_binary()
+
+
 def _by_key(keys: np.ndarray) -> np.ndarray:
     """The order of 32-bit keys. Sorting them with their positions attached is several times faster than argsort."""
     packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)

@@ -1,8 +1,8 @@
-"""Suffix arrays of one shard of bytes, ordered as deep as the strings that are searched for."""
+"""Suffix arrays of one shard of bytes, ordered as deep as the strings that are searched for, and their merging."""
 
 import numpy as np
 
-from riskloom.llm.arrays import eight_bytes, runs
+from riskloom.llm.arrays import Ragged, eight_bytes, ranges, runs
 
 # Two ranks and a position share one 64-bit sort key.
 _BITS = 21
@@ -79,12 +79,48 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
     return shared.take(order)
 
 
-def equal_strings(data: np.ndarray, wanted: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``wanted`` positions in the order of their ``width`` bytes, and the start and size of each equal group."""
-    order = suffix_array(data, width)
-    groups = np.cumsum(common_prefixes(data, order, width) < width, dtype=np.int32)
-    places = np.flatnonzero(wanted.take(order))
-    return order.take(places), *runs(groups.take(places))
+class MergedStrings:
+    """The distinct strings of the shards so far in ascending order, each with its first owner."""
+
+    def __init__(self, width: int):
+        self._strings, self._owners = np.empty(0, f"S{width}"), np.empty(0, np.int64)
+
+    def merge(self, strings: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Add the ascending ``strings`` of the next shard by binary search, and return the first owner of each."""
+        places = np.searchsorted(self._strings, strings)
+        known = places < len(self._strings)
+        known[known] = self._strings[places[known]] == strings[known]
+        owners = owners.copy()
+        owners[known] = self._owners[places[known]]
+        self._strings = np.insert(self._strings, places[~known], strings[~known])
+        self._owners = np.insert(self._owners, places[~known], owners[~known])
+        return owners
+
+
+def first_owners(shard: Ragged, owners: np.ndarray, width: int, earlier: MergedStrings | None = None) -> np.ndarray:
+    """For each position of a shard, the smallest of the ``owners`` of the texts that hold the window starting there.
+
+    Where no window fits, that is the largest number. The shard is merged into the ``earlier`` ones if they are given.
+    """
+    order = suffix_array(shard.values, width)
+    groups = np.cumsum(common_prefixes(shard.values, order, width) < width, dtype=np.int32)
+    places = np.flatnonzero(window_starts(shard, width).take(order))
+    windows, (starts, sizes) = order.take(places), runs(groups.take(places))
+    smallest = np.minimum.reduceat(np.repeat(owners, shard.lengths).take(windows), starts)
+    if earlier is not None:
+        strings = np.ndarray(len(shard.values) - width + 1, f"S{width}", shard.values, strides=(1,))
+        smallest = earlier.merge(strings[windows.take(starts)], smallest)
+    by_position = np.full(len(shard.values), np.iinfo(np.int64).max)
+    by_position[windows] = np.repeat(smallest, sizes)
+    return by_position
+
+
+def window_starts(texts: Ragged, width: int) -> np.ndarray:
+    """Whether the ``width`` bytes from each position lie within one text."""
+    inside = np.ones(len(texts.values), bool)
+    tails = np.minimum(texts.lengths, width - 1)
+    inside[ranges(texts.offsets[1:] - tails, tails)] = False
+    return inside
 
 
 def _equal_bytes(words: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:

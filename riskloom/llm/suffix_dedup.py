@@ -1,9 +1,10 @@
 """Exact removal of the passages that an earlier document already has, with suffix arrays.
 
 1. Anchors rule out the text that can't be in any other document. That loses no match and decides none.
-2. The rest is cut into shards. A shard's suffix array and common prefixes show which of its windows are equal, and
-   so which of them repeat within the shard. However common a passage is, only its first copy in a shard goes on.
-3. The remaining windows are routed by anchor, so that equal ones meet in a bucket. There they are indexed shard by
+2. The remaining regions are ordered so that similar ones are neighbours, and cut into shards. A shard's suffix array
+   and common prefixes show which of its windows are equal, and so which of them repeat within the shard. However
+   common a passage is, only its first copy in a shard goes on.
+3. The undecided windows are routed by anchor, so that equal ones meet in a bucket. There they are indexed shard by
    shard in document order, and each shard's sorted strings are merged into those of the earlier shards by binary
    search. A string that is found is a repeat.
 
@@ -18,19 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import shared_anchors, window_anchors, window_starts
-from riskloom.llm.arrays import Ragged, gather, merge_intervals, portions, runs, scramble, subdivide
-from riskloom.llm.spans import SPANS, cut_spans, identified_texts
-from riskloom.llm.suffix_arrays import equal_strings
-from riskloom.llm.tables import parts_for, spread, stored
+from riskloom.llm.anchors import shared_regions, window_anchors
+from riskloom.llm.arrays import Ragged, gather, portions, runs, scramble
+from riskloom.llm.spans import SPANS, cut_spans
+from riskloom.llm.suffix_arrays import MergedStrings, first_owners, window_starts
+from riskloom.llm.tables import parts_for, stored
 from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches
 
 WIDTH = 50
-SHARD_BYTES = 128 << 10
-BUCKET_BYTES = 1 << 20
+MAX_WIDTH = 10_000
 
-# Shared text is picked from this many shards' worth of documents at a time, so that the shards come out full.
-_SHARDS_PER_PORTION = 64
+# Shards are small so that their arrays stay in the processor's cache. A bucket holds a few of them.
+SHARD_BYTES = 48 << 10
+BUCKET_BYTES = 192 << 10
+CROWDED_ROUTE_BYTES = 1 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
@@ -39,79 +41,79 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, whole_characte
     Matches are judged on the UTF-8 bytes of the input and never cross documents. Every row comes back, with ``kept``,
     ``removed`` and ``n_removed`` added or replaced as ``cut_spans`` describes; ``whole_characters`` keeps ``kept``
     valid text. Null text is empty, and text of any length is searched whole. Rows that share an id remove nothing
-    from each other, and rows without an id take no part and stay whole.
+    from each other, rows without an id take no part and stay whole, and an empty table stays empty.
     """
     return cut_spans(docs, repeated_spans(docs, width), whole_characters=whole_characters)
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte ranges, which may overlap, that together cover exactly what ``remove_repeated_passages`` removes."""
-    if not 2 <= width <= SHARD_BYTES:
-        raise ValueError(f"width must be from 2 to {SHARD_BYTES}")
+    if not 2 <= width <= MAX_WIDTH:
+        raise ValueError(f"width must be from 2 to {MAX_WIDTH}")
     shard_bytes = SHARD_BYTES
 
     def search(batches: Batches) -> Iterator[Columns]:
-        for batch in in_portions(batches, "text", _SHARDS_PER_PORTION * shard_bytes):
-            yield from _search_shards(batch, width, shard_bytes)
+        for batch in in_portions(batches, "text"):
+            repeated = _repeated_windows(batch, width, shard_bytes)
+            firsts, lengths = _stretches(repeated, width)
+            yield *_spans(batch, firsts, lengths), pa.nulls(len(firsts)), pa.nulls(len(firsts))
+            yield _undecided_segments(batch, repeated, width)
 
     def merge(batches: Batches) -> Iterator[Columns]:
         for _, parts in groupby(_by_bucket(batches), lambda part: part["bucket"][0].as_py()):
-            yield from _merge_shards(in_portions(parts, "text", shard_bytes), width)
+            earlier = MergedStrings(width)
+            for batch in in_portions(parts, "text"):
+                yield _spans(batch, *_stretches(_repeated_windows(batch, width, shard_bytes, earlier), width))
 
-    anchors = shared_anchors(identified_texts(spread(docs)), width)
-    candidates = identified_texts(docs).join(anchors.hint("shuffle_hash"), "doc_id")
-    searched = stored(map_batches(candidates, search, f"{SPANS}, route long, text binary"))
+    # Regions of one likeness needn't stay together, so Spark may split a partition that a common passage fills.
+    regions = shared_regions(docs, width, shard_bytes).hint("rebalance", "likeness").sortWithinPartitions("likeness")
+    searched = stored(map_batches(regions, search, f"{SPANS}, route long, text binary"))
     routed = _routed(searched.where("route IS NOT NULL"), width)
     across_shards = map_batches(routed.repartition("bucket").sortWithinPartitions("bucket", "doc_id"), merge, SPANS)
     return stored(across_shards).unionByName(searched.where("route IS NULL").drop("route", "text"))
 
 
-def _search_shards(batch: pa.RecordBatch, width: int, shard_bytes: int) -> Iterator[Columns]:
-    """Repeats within a shard as spans without a route, and the undecided windows as segments with one."""
-    texts = Ragged.of_binary(batch["text"])
-    doc_ids, variants = batch["doc_id"].to_numpy(), batch["variant"].to_numpy()
-    is_shared, region_starts, region_lengths = _shared_regions(texts, batch["anchors"], width, shard_bytes)
-    for part in portions(region_lengths, shard_bytes):
-        shard = gather(texts.values, region_starts[part], region_lengths[part])
-        rows = texts.row_at(region_starts[part])
-        origin = (doc_ids[rows], variants[rows], region_starts[part] - texts.offsets[rows])
-        anchors, hashes = window_anchors(shard.values, width)
-        wanted = window_starts(shard, width)
-        wanted[: len(anchors)] &= gather(is_shared, region_starts[part], region_lengths[part]).values.take(anchors)
-
-        windows, starts, sizes = equal_strings(shard.values, wanted, width)
-        owners = np.repeat(doc_ids[rows], shard.lengths).take(windows)
-        repeated = owners > np.repeat(np.minimum.reduceat(owners, starts), sizes)
-        firsts, lengths = _stretches(np.sort(windows[repeated]), width)
-        yield *_spans(shard, origin, firsts, lengths), pa.nulls(len(firsts)), pa.nulls(len(firsts))
-
-        undecided = np.sort(windows[~repeated])
-        firsts, lengths = _stretches(undecided, width, anchors.take(undecided))
-        segments = gather(shard.values, firsts, lengths).to_binary()
-        yield *_spans(shard, origin, firsts, lengths), scramble(hashes[anchors[firsts]]).view(np.int64), segments
-
-
-def _shared_regions(
-    texts: Ragged, anchors: pa.ListArray, width: int, most_windows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which positions are shared anchors, and the starts and lengths of the regions whose windows can have one."""
-    rows = np.repeat(np.arange(len(texts)), anchors.value_lengths().to_numpy())
-    positions = texts.offsets[rows] + anchors.flatten().to_numpy()
-    firsts = np.maximum(positions - (width - width // 2), texts.offsets[rows])
-    ends = np.minimum(positions, texts.offsets[rows + 1] - width) + 1
-    # Rows that share an id get each other's anchors, which may lie beyond their own text.
-    inside = firsts < ends
-    is_shared = np.zeros(len(texts.values), bool)
-    is_shared[positions[inside]] = True
-    firsts, ends = subdivide(*merge_intervals(firsts[inside], ends[inside]), most_windows)
-    return is_shared, firsts, ends - firsts + width - 1
+def _repeated_windows(
+    batch: pa.RecordBatch, width: int, shard_bytes: int, earlier: MergedStrings | None = None
+) -> np.ndarray:
+    """For each byte of the batch's texts, whether a window starts there that a smaller id has in the same shard or
+    among the ``earlier`` strings. Equal texts are indexed once."""
+    encoded, doc_ids = batch["text"].dictionary_encode(), batch["doc_id"].to_numpy()
+    distinct, copies = Ragged.of_binary(encoded.dictionary), encoded.indices.to_numpy()
+    owners = np.full(len(distinct), doc_ids.max())
+    np.minimum.at(owners, copies, doc_ids)
+    found = [
+        first_owners(Ragged.of_binary(encoded.dictionary[shard]), owners[shard], width, earlier)
+        for shard in portions(distinct.lengths, shard_bytes)
+    ]
+    by_row = Ragged(np.concatenate(found), distinct.offsets).take(copies)
+    return by_row.values < np.repeat(doc_ids, by_row.lengths)
+
+
+def _undecided_segments(regions: pa.RecordBatch, repeated: np.ndarray, width: int) -> Columns:
+    """The windows that aren't known to repeat, in runs with one anchor each: their span, route and bytes."""
+    texts = Ragged.of_binary(regions["text"])
+    firsts, lengths = _stretches(window_starts(texts, width) & ~repeated, width)
+    undecided = gather(texts.values, firsts, lengths)
+    anchors, hashes = window_anchors(undecided.values, width)
+    windows = np.flatnonzero(window_starts(undecided, width))
+    starts, sizes = runs(anchors.take(windows))
+    windows, anchors = windows[starts], anchors[windows[starts]]
+
+    shifts = (firsts - undecided.offsets[:-1])[undecided.row_at(windows)]
+    rows = texts.row_at(windows + shifts)
+    places = anchors + shifts - texts.offsets[rows]
+    shared = (places >= regions["first_anchor"].to_numpy()[rows]) & (places <= regions["last_anchor"].to_numpy()[rows])
+    firsts, lengths = (windows + shifts)[shared], sizes[shared] + width - 1
+    routes = scramble(hashes[anchors[shared]]).view(np.int64)
+    return *_spans(regions, firsts, lengths), routes, gather(texts.values, firsts, lengths).to_binary()
 
 
 def _routed(segments: DataFrame, width: int) -> DataFrame:
     """Give every segment its bucket. Where one anchor would overfill a bucket, its windows are routed one by one."""
     size = F.col("end") - F.col("start")
     buckets = parts_for(segments, size, BUCKET_BYTES)
-    routes = segments.groupBy("route").agg((F.sum(size) > BUCKET_BYTES).alias("crowded"))
+    routes = segments.groupBy("route").agg((F.sum(size) > CROWDED_ROUTE_BYTES).alias("crowded"))
     marked = segments.join(stored(routes.where("crowded")), "route", "left")
     crowded = F.col("crowded").isNotNull()
     split = marked.withColumn("shift", F.explode(F.sequence(F.lit(0), F.when(crowded, size - width).otherwise(0))))
@@ -131,37 +133,16 @@ def _by_bucket(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, size)
 
 
-def _merge_shards(batches: Batches, width: int) -> Iterator[Columns]:
-    """The repeats among a bucket's segments, which come in document order."""
-    merged, merged_owners = np.empty(0, f"S{width}"), np.empty(0, np.int64)
-    for batch in batches:
-        shard = Ragged.of_binary(batch["text"])
-        origin = tuple(batch[name].to_numpy() for name in ("doc_id", "variant", "start"))
-        windows, starts, sizes = equal_strings(shard.values, window_starts(shard, width), width)
-        owners = np.repeat(origin[0], shard.lengths).take(windows)
-        first_owners = np.minimum.reduceat(owners, starts)
-
-        strings = np.ndarray(len(shard.values) - width + 1, merged.dtype, shard.values, strides=(1,))[windows[starts]]
-        places = np.searchsorted(merged, strings)
-        known = places < len(merged)
-        known[known] = merged[places[known]] == strings[known]
-        first_owners[known] = merged_owners[places[known]]
-        merged = np.insert(merged, places[~known], strings[~known])
-        merged_owners = np.insert(merged_owners, places[~known], first_owners[~known])
-
-        repeated = np.sort(windows[owners > np.repeat(first_owners, sizes)])
-        yield _spans(shard, origin, *_stretches(repeated, width))
-
-
-def _stretches(windows: np.ndarray, width: int, *alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the bytes of each run of consecutive ``windows`` that are also equal in ``alike``."""
-    starts, sizes = runs(windows - np.arange(len(windows)), *alike)
-    return windows.take(starts), sizes + width - 1
-
-
-def _spans(shard: Ragged, origin: tuple[np.ndarray, ...], firsts: np.ndarray, lengths: np.ndarray) -> Columns:
-    """Translate stretches of a shard into ranges of documents. ``origin`` says where each of its rows came from."""
-    rows = shard.row_at(firsts)
-    doc_ids, variants, row_starts = (column.take(rows) for column in origin)
-    starts = row_starts + firsts - shard.offsets.take(rows)
+def _stretches(marked: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each run of ``marked`` windows, and the bytes that it covers."""
+    edges = np.flatnonzero(np.diff(marked, prepend=False, append=False))
+    return edges[::2], edges[1::2] - edges[::2] + width - 1
+
+
+def _spans(batch: pa.RecordBatch, firsts: np.ndarray, lengths: np.ndarray) -> Columns:
+    """Translate stretches of a batch's texts into byte ranges of their documents."""
+    texts = Ragged.of_binary(batch["text"])
+    rows = texts.row_at(firsts)
+    doc_ids, variants, row_starts = (batch[name].to_numpy().take(rows) for name in ("doc_id", "variant", "start"))
+    starts = row_starts + firsts - texts.offsets.take(rows)
     return doc_ids, variants, starts, starts + lengths

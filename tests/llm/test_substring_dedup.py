@@ -65,6 +65,7 @@ def test_the_suffix_array_job_equals_brute_force(spark, corpus_dir, texts):
 def test_many_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, width, bucket_bytes):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 200)
     monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_ROUTE_BYTES", bucket_bytes)
     monkeypatch.setattr(anchors, "TEXT_BYTES_PER_BUCKET", 1_000)
     generator = random.Random(width)
     made_up = {7 * n % 61 - 9: "".join(generator.choices("a\x00", k=generator.randint(0, 400))) for n in range(61)}
