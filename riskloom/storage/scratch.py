@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, so that later passes are cheap and see the same rows.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         if parent not in folders:
             folders[parent] = TemporaryFolder(spark, parent)
     path = f"{folders[parent].path}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
