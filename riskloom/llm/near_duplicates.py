@@ -17,7 +17,7 @@ from riskloom.llm.chosen_path import Forest, candidate_links
 from riskloom.llm.components import LINKS, connected_components, spanning_links
 from riskloom.llm.shingles import SIGNATURE_TOKENS, intersection_sizes, shingle_sets, signatures
 from riskloom.llm.spans import identified_texts, text_variant
-from riskloom.llm.tables import spread, stored
+from riskloom.llm.tables import spread, stored, stored_alone
 from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches, whole_groups
 from riskloom.llm.tiles import each_tile, tiles_between
 
@@ -63,10 +63,10 @@ def drop_near_duplicates(
     docs: DataFrame, words_per_shingle: int = WORDS_PER_SHINGLE, threshold: float = THRESHOLD, recall: float = RECALL
 ) -> DataFrame:
     """Keep one row, with all its columns, of the first document of each group. Rows without an id all stay."""
-    kept = near_duplicate_groups(docs, words_per_shingle, threshold, recall).where("kept").select("doc_id")
+    kept = stored_alone(lambda: near_duplicate_groups(docs, words_per_shingle, threshold, recall).where("kept"))
     rows = docs.select("doc_id", text_variant(), F.struct("*").alias("row"))
     position = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("variant")))
-    firsts = rows.join(stored(kept).hint("merge"), "doc_id", "left_semi").withColumn("position", position)
+    firsts = rows.join(kept.hint("merge"), "doc_id", "left_semi").withColumn("position", position)
     return firsts.where("position = 1").select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 

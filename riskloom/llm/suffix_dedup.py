@@ -23,7 +23,7 @@ from riskloom.llm.anchors import shared_regions, window_anchors
 from riskloom.llm.arrays import Ragged, gather, portions, runs, scramble
 from riskloom.llm.spans import SPANS, cut_spans
 from riskloom.llm.suffix_arrays import MergedStrings, first_owners, window_starts
-from riskloom.llm.tables import parts_for, stored
+from riskloom.llm.tables import parts_for, stored, stored_alone
 from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches
 
 WIDTH = 50
@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, whole_characte
     valid text. Null text is empty, and text of any length is searched whole. Rows that share an id remove nothing
     from each other, rows without an id take no part and stay whole, and an empty table stays empty.
     """
-    return cut_spans(docs, repeated_spans(docs, width), whole_characters=whole_characters)
+    return cut_spans(docs, stored_alone(lambda: repeated_spans(docs, width)), whole_characters=whole_characters)
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -1,14 +1,15 @@
 """Reading, sizing and storing the tables that the operators work on."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.storage.files import scan_bytes
-from riskloom.storage.scratch import materialize
+from riskloom.storage.scratch import materialize, scratch_scope
 
 # A table below this size on disk is likely to be read by fewer tasks than there are cores.
 SMALL_SCAN_BYTES = 24 << 20
@@ -43,7 +44,14 @@ def parts_for(rows: DataFrame, weight: Column, part_weight: int) -> int:
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts their lineage and survives lost executors."""
     with _freeing_shuffle_files(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
+
+
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``build`` gives, and free all those that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(stored, build())
 
 
 @contextmanager
