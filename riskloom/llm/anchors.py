@@ -16,7 +16,7 @@ from riskloom.llm.arrays import Ragged, eight_bytes, gather, runs, scramble, sli
 from riskloom.llm.exchange import buffered, exchange
 from riskloom.llm.spans import identified_texts
 from riskloom.llm.suffix_arrays import window_starts
-from riskloom.llm.tables import parts_for, spread
+from riskloom.llm.tables import parts_for, spread, stored
 from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches
 
 TEXT_BYTES_PER_BUCKET = 2 << 20
@@ -34,7 +34,7 @@ def shared_regions(docs: DataFrame, width: int, longest: int) -> DataFrame:
     A row has the ``text`` from ``start``, the places in it of the first and last shared anchor, and a minwise hash
     ``likeness`` that tends to be equal for regions that overlap much.
     """
-    anchors = shared_anchors(identified_texts(spread(docs)), width)
+    anchors = stored(shared_anchors(identified_texts(spread(docs)), width))
     texts = identified_texts(docs).join(anchors.hint("shuffle_hash"), "doc_id")
 
     def cut(batches: Batches) -> Iterator[Columns]:
