@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged
 from riskloom.llm.tables import spread, stored
 from riskloom.llm.tasks import Batches, Columns, add_columns, in_portions, map_batches
 from riskloom.session import summary_records, summary_table
+from riskloom.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 3_000
@@ -73,6 +74,7 @@ class LanguageModel:
         return names, scores * has_letter, ambiguous & has_letter
 
 
+@scratch_scope()
 def fit_language_model(labelled: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the whole ``text`` of at most ``documents_per_language`` rows of every ``lang``.
 
@@ -125,18 +127,18 @@ def _valid_text() -> Column:
 
 
 def _sample(labelled: DataFrame, limit: int) -> tuple[list[str], DataFrame]:
-    """The sorted languages, and ``language, text`` of the distinct texts of each with the smallest hashes."""
+    """The sorted languages, and ``language, text`` of one text in each of a language's ``limit`` slots by hash."""
     usable = labelled.select("lang", _valid_text()).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53))
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"), F.min("draw").alias("least"))
     shares = [
-        {"lang": row["lang"], "language": index, "share": max(row["least"], 1.25 * limit / row["texts"])}
+        {"lang": row["lang"], "language": index, "share": max(row["least"], 2 * limit / row["texts"])}
         for index, row in enumerate(summary_records(counts.orderBy("lang")))
     ]
     table = summary_table(labelled.sparkSession, shares, "lang string, language int, share double")
-    thinned = drawn.join(F.broadcast(table), "lang").where("draw <= share").dropDuplicates(["language", "draw"])
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= limit).select("language", "text").repartition("text")
+    thinned = drawn.join(F.broadcast(table), "lang").where("draw <= share")
+    slots = thinned.groupBy("language", F.pmod(F.xxhash64("draw"), F.lit(limit)))
+    sample = slots.agg(F.min_by("text", "draw").alias("text")).select("language", "text")
     return [row["lang"] for row in shares], stored(sample)
 
 
