@@ -1,9 +1,11 @@
 """Sending this library to the executors, so that they need nothing installed but its dependencies."""
 
+import gc
 import io
 import threading
 import uuid
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -30,3 +32,13 @@ def ship_library(spark: SparkSession) -> None:
         write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)
+
+
+@cache
+def settle_worker() -> None:
+    """Called inside a task, exempt what its Python worker has imported from garbage collection, once per worker.
+
+    PySpark runs a full collection after every task, and walking those modules takes longer than a short task does.
+    """
+    gc.collect()
+    gc.freeze()
