@@ -3,7 +3,7 @@
 1. Anchors rule out the text that can't be in any other document. That loses no match and decides none.
 2. The remaining regions are ordered so that similar ones are neighbours, and cut into shards. A shard's suffix array
    and common prefixes show which of its windows are equal, and so which of them repeat within the shard. However
-   common a passage is, only its first copy in a shard goes on.
+   common a passage is, it goes on only from the first document of a shard that has it.
 3. The undecided windows are routed by anchor, so that equal ones meet in a bucket. There they are indexed shard by
    shard in document order, and each shard's sorted strings are merged into those of the earlier shards by binary
    search. A string that is found is a repeat.
@@ -34,6 +34,8 @@ SHARD_BYTES = 48 << 10
 BUCKET_BYTES = 192 << 10
 CROWDED_ROUTE_BYTES = 1 << 20
 
+_PLACE = ("doc_id", "variant", "start")
+
 
 def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, whole_characters: bool = False) -> DataFrame:
     """Remove each byte of ``text`` that lies in ``width`` bytes which a document with a smaller ``doc_id`` also has.
@@ -113,18 +115,29 @@ def _routed(segments: DataFrame, width: int) -> DataFrame:
     """Give every segment its bucket. Where one anchor would overfill a bucket, its windows are routed one by one."""
     size = F.col("end") - F.col("start")
     buckets = parts_for(segments, size, BUCKET_BYTES)
-    routes = segments.groupBy("route").agg((F.sum(size) > CROWDED_ROUTE_BYTES).alias("crowded"))
-    marked = segments.join(stored(routes.where("crowded")), "route", "left")
-    crowded = F.col("crowded").isNotNull()
-    split = marked.withColumn("shift", F.explode(F.sequence(F.lit(0), F.when(crowded, size - width).otherwise(0))))
+    routes = segments.groupBy("route").agg(F.sum(size).alias("bytes"))
+    crowded = stored(routes.where(F.col("bytes") > CROWDED_ROUTE_BYTES))
+    if not crowded.isEmpty():
+        windows = _single_windows(segments.join(crowded, "route", "left_semi"), width)
+        segments = segments.join(crowded, "route", "left_anti").drop("end").unionByName(_dealt(windows, width))
+    return segments.select(F.pmod("route", F.lit(buckets)).alias("bucket"), *_PLACE, "text")
+
+
+def _single_windows(segments: DataFrame, width: int) -> DataFrame:
+    shifted = segments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - width)))
     start, window = F.col("start") + F.col("shift"), F.substring("text", F.col("shift") + 1, F.lit(width))
-    return split.select(
-        F.pmod(F.when(crowded, F.xxhash64(window)).otherwise(F.col("route")), F.lit(buckets)).alias("bucket"),
-        "doc_id",
-        "variant",
-        start.alias("start"),
-        F.when(crowded, window).otherwise(F.col("text")).alias("text"),
-    )
+    return shifted.select("doc_id", "variant", start.alias("start"), window.alias("text"))
+
+
+def _dealt(windows: DataFrame, width: int) -> DataFrame:
+    """Route windows by their bytes. One with more copies than fill a shard is dealt over several routes, and its first
+    copy goes along each of them, so every other copy still meets the one that decides it."""
+    shares = F.ceil(F.count("*") * width / SHARD_BYTES).alias("shares")
+    frequent = stored(windows.groupBy("text").agg(shares, F.min(F.struct(*_PLACE)).alias("first")).where("shares > 1"))
+    firsts = frequent.select("first.*", "text", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+    share = F.pmod(F.xxhash64(*_PLACE), F.coalesce("shares", F.lit(1))).alias("share")
+    copies = windows.join(frequent.drop("first"), "text", "left").select(*_PLACE, "text", share)
+    return copies.unionByName(firsts).select(*_PLACE, "text", F.xxhash64("text", "share").alias("route"))
 
 
 def _by_bucket(batches: Batches) -> Iterator[pa.RecordBatch]:

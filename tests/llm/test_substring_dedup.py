@@ -74,6 +74,24 @@ def test_many_shards_and_crowded_anchors_change_nothing(spark, monkeypatch, widt
     assert {row["doc_id"]: runs_of(row) for row in result} == expected
 
 
+def test_periodic_text_is_spread_over_buckets_and_still_cut_exactly(spark, monkeypatch):
+    for name in ("SHARD_BYTES", "BUCKET_BYTES", "CROWDED_ROUTE_BYTES"):
+        monkeypatch.setattr(suffix_dedup, name, 1_000)
+    route, sizes = suffix_dedup._routed, []
+
+    def route_and_measure(segments, width):
+        routed = route(segments, width)
+        sizes.extend(row["count"] for row in records(routed.groupBy("bucket").count()))
+        return routed
+
+    monkeypatch.setattr(suffix_dedup, "_routed", route_and_measure)
+    made_up = {7 * n % 31: prose(n, 8) + "la " * (300 + n) for n in range(31)}
+    result = records(remove_repeated_passages(table_of(spark, made_up.items(), DOCUMENTS)))
+    expected = repeated_runs({doc_id: text.encode() for doc_id, text in made_up.items()}, 50)
+    assert {row["doc_id"]: runs_of(row) for row in result} == expected
+    assert max(sizes) < sum(sizes) / 20
+
+
 def test_cuts_can_keep_characters_whole(spark):
     shared = "x" * 60
     docs = table_of(spark, [(1, f"é{shared}é"), (2, f"©{shared}è")], DOCUMENTS)
