@@ -1,4 +1,8 @@
-"""Groups of near-duplicate embeddings: vectors are joined on the spherical-cap filters they pass, then verified."""
+"""Groups of near-duplicate embeddings: vectors are joined on the spherical-cap filters they pass, then verified.
+
+A vector passes dozens of filters, so it enters the join as a 16-byte sketch. The vector itself is sent only to the
+filters in which its sketch has met a near one.
+"""
 
 from collections.abc import Iterator
 
@@ -7,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, gather, ranges
+from riskloom.llm.arrays import Ragged, gather
 from riskloom.llm.cap_filters import CapFilters
 from riskloom.llm.components import connected_components, smallest_reachable
 from riskloom.llm.shingles import intersection_sizes
+from riskloom.llm.sign_sketches import SignSketches
 from riskloom.llm.tables import spread, stored
 from riskloom.llm.tasks import Batches, Columns, map_batches
 from riskloom.llm.tiles import each_tile, tiles_within
@@ -21,6 +26,8 @@ RECALL = 0.999
 TILE_ROWS = 512
 
 _ROWS_AT_ONCE = 1_024
+# The share of the misses allowed by the recall that the sketches may cause. The filters may cause the rest.
+_SKETCH_MISSES = 0.01
 
 
 def embedding_duplicate_groups(vectors: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -41,8 +48,11 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = THRESHOLD,
     copies = rows.where("embedding IS NOT NULL").groupBy("embedding")
     classes = stored(copies.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
 
-    filters = CapFilters.for_recall(*count_and_dimension(classes), threshold, recall)
-    tiles = tiles_within(_in_filters(spread(classes), filters), TILE_ROWS)
+    by_sketches = _SKETCH_MISSES * (1 - recall)
+    filters = CapFilters.for_recall(*count_and_dimension(classes), threshold, recall + by_sketches)
+    sketches = SignSketches.for_recall(filters.dimension, threshold, 1 - by_sketches)
+    candidates = stored(classes.join(stored(_promising_filters(spread(classes), filters, sketches)), "id"))
+    tiles = tiles_within(_in_filters(spread(candidates), filters), TILE_ROWS)
     found = stored(_verified(tiles, filters.dimension, threshold))
     components = connected_components(found.select(F.col("id").alias("node"), "other")).toDF("id", "component")
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
@@ -56,19 +66,60 @@ def embedding_duplicate_groups(vectors: DataFrame, threshold: float = THRESHOLD,
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _in_filters(classes: DataFrame, filters: CapFilters) -> DataFrame:
-    """A row per vector and filter that it passes, with the numbers of the ``earlier`` filters that it passes too."""
+def _promising_filters(classes: DataFrame, filters: CapFilters, sketches: SignSketches) -> DataFrame:
+    """``id, promising``: the filters in which a vector meets another whose sketch is near its own."""
 
     def decode(batches: Batches) -> Iterator[Columns]:
-        for part in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
-            passed = filters.passed(unit(to_matrix(part["embedding"], filters.dimension)))
+        for part, units, passed in _decoded(batches, filters):
             owners = passed.owners()
-            earlier = gather(passed.values, passed.offsets[owners], ranges(np.zeros(len(part), int), passed.lengths))
-            yield *part.take(owners).columns, passed.values, earlier.to_binary()
+            yield part["id"].take(owners), passed.values, *sketches.of(units).take(owners, axis=1)
+
+    def screen(batches: Batches) -> Iterator[Columns]:
+        for tile in each_tile(batches):
+            bits, (left, right) = np.stack([tile["low"].to_numpy(), tile["high"].to_numpy()]), _sides(tile)
+            near = sketches.near(bits[:, left], bits[:, right]) & (left[:, None] != right)
+            if near.any():
+                rows = np.union1d(left[near.any(axis=1)], right[near.any(axis=0)])
+                yield tile["id"].take(rows), tile["group"].take(rows)
+
+    sketched = map_batches(classes.select("id", "embedding"), decode, "id long, group long, low long, high long")
+    met = map_batches(tiles_within(sketched, TILE_ROWS), screen, "id long, group long")
+    return met.groupBy("id").agg(F.collect_set("group").alias("promising"))
+
+
+def _in_filters(classes: DataFrame, filters: CapFilters) -> DataFrame:
+    """A row per vector and ``promising`` filter, with the numbers of all ``earlier`` filters that it passes."""
+
+    def decode(batches: Batches) -> Iterator[Columns]:
+        for part, _, passed in _decoded(batches, filters):
+            owners, promising = passed.owners(), part["promising"]
+            listers = np.repeat(np.arange(len(part)), promising.value_lengths().to_numpy())
+            listed = promising.flatten().to_numpy() * len(part) + listers
+            places = np.flatnonzero(np.isin(passed.values * len(part) + owners, listed))
+            firsts = passed.offsets[owners[places]]
+            earlier = gather(passed.values, firsts, places - firsts).to_binary()
+            yield *part.drop_columns("promising").take(owners[places]).columns, passed.values[places], earlier
 
     embedding = classes.schema["embedding"].dataType.simpleString()
     schema = f"id long, copies long, embedding {embedding}, group long, earlier binary"
-    return map_batches(classes.select("id", "copies", "embedding"), decode, schema)
+    return map_batches(classes.select("id", "copies", "embedding", "promising"), decode, schema)
+
+
+def _decoded(batches: Batches, filters: CapFilters) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Ragged]]:
+    """Bounded parts of the batches, with their unit vectors and the filters that each passes."""
+    for part in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+        units = unit(to_matrix(part["embedding"], filters.dimension))
+        yield part, units, filters.passed(units)
+
+
+def _sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The two sets of rows that meet in a tile. On the diagonal, they are the same."""
+    is_left = tile["is_left"].to_numpy(zero_copy_only=False)
+    return np.flatnonzero(is_left), np.flatnonzero(is_left == _on_diagonal(tile))
+
+
+def _on_diagonal(tile: pa.RecordBatch) -> bool:
+    return tile["tile_row"][0] == tile["tile_column"][0]
 
 
 def _verified(tiles: DataFrame, dimension: int, threshold: float) -> DataFrame:
@@ -90,12 +141,10 @@ def _verified(tiles: DataFrame, dimension: int, threshold: float) -> DataFrame:
 def _new_links(tile: pa.RecordBatch, dimension: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The linked rows of a tile that share no earlier filter, so that every link is counted in exactly one tile."""
     matrix = to_matrix(tile["embedding"], dimension)
-    units, is_left = unit(matrix), tile["is_left"].to_numpy(zero_copy_only=False)
-    on_diagonal = tile["tile_row"][0] == tile["tile_column"][0]
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_left == on_diagonal)
+    units, (left, right) = unit(matrix), _sides(tile)
     rough = units[left] @ units[right].T
     near = rough >= threshold - ROUNDING
-    if on_diagonal:
+    if _on_diagonal(tile):
         near = np.triu(near, 1)
     if not near.any():
         return left[:0], right[:0]

@@ -11,6 +11,7 @@ from riskloom.llm.cap_filters import CapFilters
 from riskloom.llm.cross_polytope import CrossPolytopeTables, rotate
 from riskloom.llm.embedding_dedup import embedding_duplicate_groups
 from riskloom.llm.neighbours import nearest_neighbours
+from riskloom.llm.sign_sketches import SignSketches
 from riskloom.llm.vectors import unit
 from tests.comparing import assert_same_rows, records, table_of
 from tests.llm.brute_force import components, cosine, usable_vectors
@@ -97,3 +98,12 @@ def test_duplicate_groups_of_repeated_and_null_ids_and_of_no_rows(spark):
     result = sorted(map(tuple, embedding_duplicate_groups(vectors).collect()))
     assert result == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     assert embedding_duplicate_groups(vectors.limit(0)).count() == 0
+
+
+def test_sketches_keep_pairs_at_the_threshold_and_part_unrelated_ones():
+    one, aside = (unit(draw) for draw in np.random.default_rng(5).standard_normal((2, 1_000, 48)))
+    aside = unit(aside - one * (aside * one).sum(axis=1, keepdims=True))
+    sketches = SignSketches.for_recall(48, 0.95, 0.99999)
+    near = sketches.near(sketches.of(one), sketches.of(0.95 * one + (1 - 0.95**2) ** 0.5 * aside))
+    assert near.diagonal().all()
+    assert near.sum() - len(one) < 1e-4 * near.size
