@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.llm.arrays import portions, runs
-from riskloom.storage.shipping import ship_library
+from riskloom.storage.shipping import settle_worker, ship_library
 
 type Batches = Iterable[pa.RecordBatch]
 type Columns = Sequence[pa.Array | np.ndarray | list]
@@ -37,6 +37,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     fields = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         return (_batch(columns, fields) for columns in work(batches) if len(columns[0]))
 
     return rows.mapInArrow(run, struct)
