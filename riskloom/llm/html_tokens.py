@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,11 +26,16 @@ _FURNITURE_NAMES = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Marks that some sites put around their whole content, in the order in which they are doubted.
+_WRAPPERS = ("form", "widget", "sidebar")
 _ARTICLES = frozenset(("article", "main"))
+_OPENINGS = _ARTICLES | {"h1"}
 _MIN_ARTICLE_SHARE = 0.1
 _FRAME = frozenset(("html", "body", "main"))
 # A class such as "has-sidebar" describes the layout around the content, not the element itself.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S+")
+# On an article, a class such as "tag-cookies" names a topic.
+_TOPIC_NAME = re.compile(r"(?<!\S)(?:tag|category)-\S+")
 _NAME_WORD = re.compile(r"[a-z]+")
 _UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 
@@ -58,12 +64,33 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The visible tokens of a page in order. Unclosed and stray tags are tolerated, as in a browser."""
-    reader = _Reader()
+    """The visible tokens of a page in order. Unclosed and stray tags are tolerated, as in a browser.
+
+    A page that seems to be all furniture is read again without the marks of wrappers, if that uncovers an article.
+    """
+    tokens = _read(html)
+    if not any(map(_is_content, tokens)):
+        unwrapped = (_read(html, _WRAPPERS[: last + 1]) for last in range(len(_WRAPPERS)))
+        tokens = next(filter(_shows_article, unwrapped), tokens)
+    return _with_outlying_zone(tokens)
+
+
+def _read(html: str, ignored_marks: Collection[str] = ()) -> list[Token]:
+    reader = _Reader(ignored_marks)
     reader.feed(html)
     if not _UNFINISHED_MARKUP.match(reader.rawdata):
         reader.close()
-    return _with_outlying_zone(reader.tokens)
+    return reader.tokens
+
+
+def _is_content(token: Token) -> bool:
+    has_words = bool(token.text.strip()) and not token.context.in_link
+    return token.context.zone == "page" and (has_words or token.tag in _OPENINGS)
+
+
+def _shows_article(tokens: list[Token]) -> bool:
+    tags = {token.tag for token in tokens if token.context.zone == "page"}
+    return "p" in tags and not tags.isdisjoint(_OPENINGS)
 
 
 def _with_outlying_zone(tokens: list[Token]) -> list[Token]:
@@ -81,9 +108,10 @@ def _with_outlying_zone(tokens: list[Token]) -> list[Token]:
 
 
 class _Reader(HTMLParser):
-    def __init__(self):
+    def __init__(self, ignored_marks: Collection[str]):
         super().__init__()
         self.tokens: list[Token] = []
+        self._ignored_marks = ignored_marks
         self._open = [("", Context())]
         self._open_counts = Counter()
 
@@ -92,7 +120,7 @@ class _Reader(HTMLParser):
             self._close_through("p")
         while self._open[-1][0] in _ENDS.get(tag, ()):
             self._close_through(self._open[-1][0])
-        context = _inside(self._open[-1][1], tag, dict(attrs))
+        context = _inside(self._open[-1][1], tag, dict(attrs), self._ignored_marks)
         if tag not in _VOID:
             self._open.append((tag, context))
             self._open_counts[tag] += 1
@@ -123,9 +151,11 @@ class _Reader(HTMLParser):
             self.tokens.append(Token(tag, text, context))
 
 
-def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+def _inside(outer: Context, tag: str, attributes: dict[str, str | None], ignored_marks: Collection[str]) -> Context:
     zone = outer.zone
-    if zone == "page" and _is_furniture(tag, attributes, outer.in_article):
+    # An article's own header holds its title.
+    harmless = {"header"} if outer.in_article else ignored_marks
+    if zone == "page" and _furniture_marks(tag, attributes).difference(harmless):
         zone = "inset" if outer.in_article else "furniture"
     elif tag == "main":
         zone = "page"
@@ -139,10 +169,10 @@ def _inside(outer: Context, tag: str, attributes: dict[str, str | None]) -> Cont
     )
 
 
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+def _furniture_marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
     marks = {tag} & _FURNITURE_TAGS
     if attributes and tag not in _FRAME:
         names = _LAYOUT_NAME.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower())
+        names = _TOPIC_NAME.sub("", names) if tag == "article" else names
         marks |= _FURNITURE_NAMES.intersection(_NAME_WORD.findall(names)) | _FURNITURE_ROLES & {attributes.get("role")}
-    # An article's own header holds its title.
-    return bool(marks - {"header"} if in_article else marks)
+    return marks

@@ -35,6 +35,22 @@ LAYOUTS = {
         f"<![weird]><TITLE>Tab</TITLE><style>p{{}}</style></b><P>Title</P><!-- <p>{NOISE}</p> --><p><b>{FIRST}<br>"
         f"<script>x = '</p>{NOISE}'</script><p hidden>{NOISE}</p><p>\n {SECOND} \t<p>E<i>n</i>d.<a href='cut off"
     ),
+    "all in a form": (
+        f"<a href='#top'>Skip</a><form><nav><ul>{LINKS}</ul></nav><div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</div>"
+        f"<div class=sidebar><p>{NOISE}</div></form>"
+    ),
+    "all in a widget": (
+        f"<div class='widget blog'><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End.</div>"
+        f"<div class=sidebar><div class=widget><p>{NOISE}</div></div>"
+    ),
+    "wrapped with its sidebar": (
+        f"<div class='content-sidebar-wrap'><article><h1>Title</h1><p>{FIRST}<form><p>{NOISE}</form><p>{SECOND}<p>End."
+        f"</article><div class=sidebar><p>{NOISE}</div></div>"
+    ),
+    "topics as classes": (
+        f"<p>Welcome<article class='post tag-cookies category-social'><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>End."
+        f"</article><article class='comment'><p>{NOISE}</article>"
+    ),
 }
 
 
@@ -57,6 +73,20 @@ def test_layouts_that_the_labelled_pages_lack(weights, layout):
         assert weights.score(token) < 0 if token.tag else weights.score(token) >= 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><h1>Sign in</h1><label>Name</label><input></form>",
+        f"<div class=sidebar><h3>About</h3><p>{NOISE}</div>",
+        f"<form><section id=comments><article><h1>Reply</h1><p>{NOISE}</article></section></form>",
+        f"<article></article><div class=sidebar><article><p>{NOISE}</article></div>",
+    ],
+    ids=["form", "sidebar", "comments", "empty article"],
+)
+def test_a_page_of_furniture_alone_has_no_text(weights, page):
+    assert weights.main_text(page) == ""
+
+
 def test_references_are_decoded_and_deep_or_long_pages_read_whole(weights):
     assert weights.main_text("<p>a&amp;b &lt;p&gt; &#233;&#xE9; x<br>y 1 < 2") == "a&b <p> éé x y 1 < 2"
     assert weights.main_text("<div>" * 20_000 + f"<p>{FIRST}" * 3_000) == "\n\n".join([FIRST] * 3_000)
