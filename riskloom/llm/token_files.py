@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged
@@ -81,16 +81,28 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
     """The corpus's ids from ``start`` to before ``end``, as a row ``start, ids`` per shard that holds some.
 
-    Only the symbols that spell the range are expanded.
+    The shards are found from their offsets alone. Only their row groups are then read, and only the symbols that
+    spell the range are expanded. A range that is empty or lies outside the corpus gives no rows.
     """
 
     def decode(batches: Batches) -> Iterator[Columns]:
         for shard, grammar in _grammars(batches):
-            first = max(start, shard["start"])
-            yield [first], [grammar.expand(first - shard["start"], end - shard["start"]).tobytes()]
+            begin = max(start, shard["start"])
+            yield [begin], [grammar.expand(begin - shard["start"], end - shard["start"]).tobytes()]
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
-    return map_batches(_placed_shards(spark, folder).where(overlaps), decode, "start long, ids binary")
+    shards, place = _placed_shards(spark, folder), F.struct("part", "offset")
+    first, last = shards.where(overlaps).agg(F.min(place), F.max(place)).first()
+    wanted = shards.where(_stored_between(first, last) if first else F.lit(False))
+    return map_batches(wanted, decode, "start long, ids binary")
+
+
+def _stored_between(first: Row, last: Row) -> Column:
+    """Compares stored columns with constants, which lets Parquet skip row groups by their statistics."""
+    part, offset = F.col("part"), F.col("offset")
+    from_first = (part > first.part) | ((part == first.part) & (offset >= first.offset))
+    up_to_last = (part < last.part) | ((part == last.part) & (offset <= last.offset))
+    return from_first & up_to_last
 
 
 def _shards(batches: Batches, vocabulary: Vocabulary, shard_tokens: int) -> Iterator[pa.RecordBatch]:

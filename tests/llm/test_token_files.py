@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate, pairwise
@@ -79,6 +80,17 @@ def test_the_job_gives_every_document_its_place_and_checksum(spark, corpus_dir):
     assert_same_rows(jobs.grammar_token_files(spark, corpus_dir), expected)
 
 
+def test_a_range_is_read_across_files(spark, byte_vocabulary, tmp_path):
+    session, texts = spark.newSession(), [prose(seed, 20) for seed in range(24)]
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = table_of(session, enumerate(texts), "doc_id long, text string")
+    write_token_files(docs, byte_vocabulary, str(tmp_path), shard_tokens=1)
+    assert len(list(tmp_path.glob("shards/*.parquet"))) > 3
+    corpus = [number for text in texts for number in token_ids(text, *jobs.STORAGE_VOCABULARY)]
+    pieces = sorted(read_token_range(session, str(tmp_path), 300, len(corpus) - 300).collect())
+    assert b"".join(piece.ids for piece in pieces) == packed(corpus[300:-300])
+
+
 def test_ranges_are_read_across_shards_with_null_and_repeated_ids(spark, byte_vocabulary, tmp_path):
     rows = [(None, "no id"), (1, "a"), (1, "a"), (1, "b"), *enumerate([prose(1, 300), *ODD_TEXTS], start=2)]
     docs = table_of(spark, reversed(rows), "doc_id long, text string").selectExpr("*", "1 AS part", "2 AS ids")
@@ -91,6 +103,20 @@ def test_ranges_are_read_across_shards_with_null_and_repeated_ids(spark, byte_vo
     assert b"".join(piece.ids for piece in pieces) == packed(corpus[5:1_500])
 
 
+def test_a_range_is_pushed_into_the_scan_of_the_shards(spark, byte_vocabulary, tmp_path, capsys):
+    texts = [prose(seed, 20) for seed in range(12)]
+    write_token_files(table_of(spark, enumerate(texts), "doc_id long, text string"), byte_vocabulary, str(tmp_path), 1)
+    encoded = [token_ids(text, *jobs.STORAGE_VOCABULARY) for text in texts]
+    starts = list(accumulate(map(len, encoded), initial=0))
+    sixth = read_token_range(spark, str(tmp_path), starts[5], starts[6])
+    assert records(sixth) == [{"start": starts[5], "ids": packed(encoded[5])}]
+    sixth.explain("formatted")
+    pushed = "".join(re.findall("PushedFilters: .*", capsys.readouterr().out))
+    assert "GreaterThanOrEqual(offset," in pushed and "LessThanOrEqual(offset," in pushed
+    for start, end in [(7, 7), (starts[-1], starts[-1] + 9)]:
+        assert records(read_token_range(spark, str(tmp_path), start, end)) == []
+
+
 def test_an_empty_table_gives_files_without_documents(spark, byte_vocabulary, tmp_path):
     write_token_files(table_of(spark, [], "doc_id long, text string"), byte_vocabulary, str(tmp_path))
     assert read_token_files(spark, str(tmp_path)).count() == 0
