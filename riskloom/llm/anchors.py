@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, eight_bytes, gather, runs, scramble, sliding_minimum
+from riskloom.llm.arrays import Ragged, eight_bytes, gather, ranges, runs, scramble, sliding_minimum
 from riskloom.llm.exchange import buffered, exchange
 from riskloom.llm.spans import identified_texts
 from riskloom.llm.suffix_arrays import window_starts
@@ -83,6 +83,18 @@ def window_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray
     return (sliding_minimum(ranked, width - width // 2 + 1) & _POSITION_MASK).view(np.int64), hashes
 
 
+def may_share_a_window(texts: Ragged, doc_ids: np.ndarray, width: int) -> np.ndarray:
+    """Whether each text has a window whose hash occurs in another document too. None that shares one is missed."""
+    counts = np.maximum(texts.lengths - width + 1, 0)
+    keys = scramble(_hashes_at(eight_bytes(texts.values), ranges(texts.offsets[:-1], counts), width)) >> 32
+    order = _by_key(keys)
+    starts, sizes = runs(keys.take(order))
+    rows = np.repeat(np.arange(len(texts)), counts).take(order)
+    shared = np.zeros(len(texts), bool)
+    shared[rows[np.repeat(_in_several_documents(doc_ids.take(rows), starts), sizes)]] = True
+    return shared
+
+
 def _hashes_at(words: np.ndarray, positions: np.ndarray | slice, length: int) -> np.ndarray:
     offsets = np.array([*range(0, length - 8, 8), max(length - 8, 0)])
     # The factors of strings under eight bytes end in zeros, which shifts the bytes after them out.

@@ -6,25 +6,24 @@
    common a passage is, it goes on only from the first document of a shard that has it.
 3. The undecided windows are routed by anchor, so that equal ones meet in a bucket. There they are indexed shard by
    shard in document order, and each shard's sorted strings are merged into those of the earlier shards by binary
-   search. A string that is found is a repeat.
+   search. A string that is found is a repeat. Text whose hashes no other document of the bucket has is not indexed.
 
 Routing is what keeps the work linear: without it every shard would have to be merged with every other.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.anchors import shared_regions, window_anchors
+from riskloom.llm.anchors import may_share_a_window, shared_regions, window_anchors
 from riskloom.llm.arrays import Ragged, gather, portions, runs, scramble
 from riskloom.llm.spans import SPANS, cut_spans
 from riskloom.llm.suffix_arrays import MergedStrings, first_owners, window_starts
 from riskloom.llm.tables import parts_for, stored, stored_alone
-from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches
+from riskloom.llm.tasks import Batches, Columns, in_portions, map_batches, whole_groups
 
 WIDTH = 50
 MAX_WIDTH = 10_000
@@ -62,9 +61,10 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             yield _undecided_segments(batch, repeated, width)
 
     def merge(batches: Batches) -> Iterator[Columns]:
-        for _, parts in groupby(_by_bucket(batches), lambda part: part["bucket"][0].as_py()):
+        for bucket in _by_bucket(batches):
+            shared = may_share_a_window(Ragged.of_binary(bucket["text"]), bucket["doc_id"].to_numpy(), width)
             earlier = MergedStrings(width)
-            for batch in in_portions(parts, "text"):
+            for batch in in_portions([bucket.filter(shared)], "text"):
                 yield _spans(batch, *_stretches(_repeated_windows(batch, width, shard_bytes, earlier), width))
 
     # Regions of one likeness needn't stay together, so Spark may split a partition that a common passage fills.
@@ -112,14 +112,21 @@ def _undecided_segments(regions: pa.RecordBatch, repeated: np.ndarray, width: in
 
 
 def _routed(segments: DataFrame, width: int) -> DataFrame:
-    """Give every segment its bucket. Where one anchor would overfill a bucket, its windows are routed one by one."""
+    """Give every segment its bucket.
+
+    Where one anchor would overfill a bucket, its segments are routed by their bytes, which decides all copies but
+    the first document's. Only those are cut into windows that are routed one by one.
+    """
     size = F.col("end") - F.col("start")
     buckets = parts_for(segments, size, BUCKET_BYTES)
     routes = segments.groupBy("route").agg(F.sum(size).alias("bytes"))
     crowded = stored(routes.where(F.col("bytes") > CROWDED_ROUTE_BYTES))
     if not crowded.isEmpty():
-        windows = _single_windows(segments.join(crowded, "route", "left_semi"), width)
-        segments = segments.join(crowded, "route", "left_anti").drop("end").unionByName(_dealt(windows, width))
+        crowd = stored(segments.join(crowded, "route", "left_semi"))
+        owners = crowd.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+        first_copies = stored(crowd.where(size > width).join(owners, ["text", "doc_id"], "left_semi"))
+        pieces = crowd.select(*_PLACE, "text").unionByName(_single_windows(first_copies, width))
+        segments = segments.join(crowded, "route", "left_anti").drop("end").unionByName(_dealt(pieces))
     return segments.select(F.pmod("route", F.lit(buckets)).alias("bucket"), *_PLACE, "text")
 
 
@@ -129,20 +136,20 @@ def _single_windows(segments: DataFrame, width: int) -> DataFrame:
     return shifted.select("doc_id", "variant", start.alias("start"), window.alias("text"))
 
 
-def _dealt(windows: DataFrame, width: int) -> DataFrame:
-    """Route windows by their bytes. One with more copies than fill a shard is dealt over several routes, and its first
+def _dealt(pieces: DataFrame) -> DataFrame:
+    """Route pieces by their bytes. One with more copies than fill a shard is dealt over several routes, and its first
     copy goes along each of them, so every other copy still meets the one that decides it."""
-    shares = F.ceil(F.count("*") * width / SHARD_BYTES).alias("shares")
-    frequent = stored(windows.groupBy("text").agg(shares, F.min(F.struct(*_PLACE)).alias("first")).where("shares > 1"))
+    shares = F.ceil(F.sum(F.length("text")) / SHARD_BYTES).alias("shares")
+    frequent = stored(pieces.groupBy("text").agg(shares, F.min(F.struct(*_PLACE)).alias("first")).where("shares > 1"))
     firsts = frequent.select("first.*", "text", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     share = F.pmod(F.xxhash64(*_PLACE), F.coalesce("shares", F.lit(1))).alias("share")
-    copies = windows.join(frequent.drop("first"), "text", "left").select(*_PLACE, "text", share)
+    copies = pieces.join(frequent.drop("first"), "text", "left").select(*_PLACE, "text", share)
     return copies.unionByName(firsts).select(*_PLACE, "text", F.xxhash64("text", "share").alias("route"))
 
 
 def _by_bucket(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, size in zip(*runs(batch["bucket"].to_numpy())):
+    for batch, starts, sizes in whole_groups(batches, ["bucket"]):
+        for start, size in zip(starts, sizes):
             yield batch.slice(start, size)
 
 
