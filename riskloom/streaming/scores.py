@@ -8,6 +8,7 @@ from riskloom.operators.frames import latest_rows
 from riskloom.operators.metrics import prediction
 from riskloom.sources.catalog import MODEL_SCORES
 from riskloom.storage.incremental import UpsertTable
+from riskloom.storage.scratch import materialize
 from riskloom.storage.store import Store
 from riskloom.streaming.runner import run_stream
 
@@ -37,7 +38,7 @@ def stream_equal_blend(
 
     def blend_batch(batch: DataFrame, batch_id: int) -> None:
         scores.upsert(batch, batch_id)
-        changed = equal_blend(scores.look_up(batch) if batch_id > 0 else scores.read())
+        changed = materialize(equal_blend(scores.look_up(batch) if batch_id > 0 else scores.read()))
         blends.upsert(changed.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     run_stream(store, data_dir, MODEL_SCORES, blend_batch, files_per_batch)

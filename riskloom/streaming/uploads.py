@@ -32,7 +32,7 @@ def stream_intake_files(
         records, rejected = zip(*in_parallel(spark, load, UPLOADED_TABLES))
         set_aside = AppendTable(store / "rejected").append(union_all(rejected), batch_id)
         loaded = {table.name: rows for table, rows in zip(UPLOADED_TABLES, records)}
-        daily_counts.upsert(account(uploads, loaded, set_aside, _DAY), batch_id)
+        daily_counts.upsert(materialize(account(uploads, loaded, set_aside, _DAY)), batch_id)
 
     run_stream(store, data_dir, INTAKE_FILES, load_batch, files_per_batch)
     return daily_counts.read()
