@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ensemble import blending
 from riskloom.ensemble.meta_features import meta_features, missing_scores, zero_filled
 from riskloom.ensemble.model_keys import BASE_MODELS
-from riskloom.ensemble.score_log import IS_EVALUATED, latest_scores, score_coverage
+from riskloom.ensemble.score_log import IS_EVALUATED, current_scores, score_coverage
 from riskloom.ensemble.submission import write_applicant_submission, write_test_submission
 from riskloom.operators.metrics import approximate_auc
 from riskloom.operators.splits import customer_labels
@@ -105,7 +105,7 @@ def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | N
     store = Store.for_job(spark, "blend_new_applications", work_dir)
     if not store.has("ensemble/weights"):
         store.write_document("ensemble/weights", _members(*_stored_scores_and_labels(spark, data_dir)))
-    scores = latest_scores(read_table(spark, data_dir, MODEL_SCORES).where("split_name = 'new'"))
+    scores = current_scores(read_table(spark, data_dir, MODEL_SCORES).where("split_name = 'new'"))
     output = store / "scoring"
     blended = output.write_table("predictions", blending.blend(scores, store.read_document("ensemble/weights")))
     write_applicant_submission(output, blended)
@@ -113,7 +113,7 @@ def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | N
 
 
 def _scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scores = latest_scores(read_table(spark, data_dir, MODEL_SCORES).where(IS_EVALUATED)).drop("scored_at")
+    scores = current_scores(read_table(spark, data_dir, MODEL_SCORES).where(IS_EVALUATED)).drop("scored_at")
     return scores, customer_labels(read_keyed_source(spark, data_dir, APPLICATIONS))
 
 
