@@ -28,3 +28,13 @@ def test_ranks_are_exact_with_thousands_of_ranges(spark, monkeypatch):
     monkeypatch.setattr(distribution, "MIN_RANGE_BITS", distribution.AMPLE_RANGE_BITS)
     ranked = Distribution(materialize(spark.range(10_000)), [Measure("double(id)")]).rank(["id"])
     assert column_of(ranked, "count_if(below = id AND ties = 1 AND total = 10000)") == [10_000]
+
+
+def test_many_columns_share_the_ranges_and_keep_exact_quantiles(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "UNCUT_ROWS", 0)
+    monkeypatch.setattr(distribution, "RANGE_ROWS", 1)
+    values = Distribution(materialize(spark.range(3_001)), [Measure(f"double(id + {shift})") for shift in range(12)])
+    cuts = values.ranged_values().where("range_no % 2 = 1")
+    assert 0 < cuts.count() <= 1 << distribution.AMPLE_RANGE_BITS
+    quantiles = column_of(values.describe([0.25, 0.5]).orderBy("measure"), "quantiles")
+    assert quantiles == [[750 + shift, 1_500 + shift] for shift in range(12)]
