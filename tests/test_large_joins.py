@@ -15,3 +15,13 @@ def test_many_rows_of_few_bytes_are_joined_by_shuffle(spark, monkeypatch, hot_ro
     joined = joins.join_all([first, many, few], ["id"], "left")
     assert joined._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
     assert joined.count() == 500 + hot_rows
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(100, True), (1_000, False)])
+def test_a_lookup_is_broadcast_only_if_its_rows_are_few(spark, monkeypatch, keys, is_broadcast):
+    for name, value in {"BROADCAST_ROWS": 50, "LOOKUP_ROWS": 100, "UNCOUNTED_BYTES": 0}.items():
+        monkeypatch.setattr(joins, name, value, raising=False)
+    lookup = materialize(spark.range(keys).selectExpr("id", "id % 2 AS split"))
+    joined = joins.attach(materialize(spark.range(2_000)), lookup, ["id"], "inner", stored=True)
+    assert ("Broadcast" in joined._jdf.queryExecution().sparkPlan().toString()) == is_broadcast
+    assert joined.where("split = id % 2").count() == keys
