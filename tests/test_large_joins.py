@@ -25,3 +25,12 @@ def test_a_lookup_is_broadcast_only_if_its_rows_are_few(spark, monkeypatch, keys
     joined = joins.attach(materialize(spark.range(2_000)), lookup, ["id"], "inner", stored=True)
     assert ("Broadcast" in joined._jdf.queryExecution().sparkPlan().toString()) == is_broadcast
     assert joined.where("split = id % 2").count() == keys
+
+
+@pytest.mark.parametrize(("figures", "is_broadcast"), [(1, True), (40, False)])
+def test_a_lookup_is_broadcast_only_if_its_cells_are_few(spark, monkeypatch, figures, is_broadcast):
+    monkeypatch.setattr(joins, "UNCOUNTED_BYTES", 0)
+    lookup = spark.range(60_000).selectExpr("id", *(f"id % 2 AS figure_{number}" for number in range(figures)))
+    joined = joins.attach(materialize(spark.range(2_000)), lookup, ["id"])
+    assert ("Broadcast" in joined._jdf.queryExecution().sparkPlan().toString()) == is_broadcast
+    assert joined.where("figure_0 = id % 2").count() == 2_000
