@@ -2,6 +2,7 @@
 
 from riskloom.operators import distribution, partitioning
 from riskloom.operators.distribution import Distribution, Measure
+from riskloom.operators.relative import ROW_ID, percentile_rank, rank_table
 from riskloom.storage.scratch import materialize
 from tests.comparing import column_of
 
@@ -14,3 +15,12 @@ def test_no_task_sorts_many_values(spark, monkeypatch):
     ranked = Distribution(materialize(spark.range(5_000)), measures).rank(["id"])
     assert max(column_of(ranked.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < 1_000
     assert column_of(ranked, "count_if(below = id AND ties = 1 AND total = 5000)") == [10_000]
+
+
+def test_no_task_gathers_the_ranks_of_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 500)
+    rows = materialize(spark.range(3_000).selectExpr("id", f"id AS {ROW_ID}"))
+    ranks = rank_table(rows, {"up": percentile_rank("id"), "down": percentile_rank("-id")})
+    ranks = materialize(ranks.selectExpr("*", "spark_partition_id() AS task"))
+    assert max(column_of(ranks.groupBy("task").count(), "count")) < 500
+    assert column_of(ranks, f"count_if(up = ({ROW_ID} + 1) / 3000 AND down = (3000 - {ROW_ID}) / 3000)") == [3_000]
