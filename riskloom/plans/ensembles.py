@@ -10,6 +10,7 @@ from riskloom.ensemble.model_keys import BASE_MODELS
 from riskloom.ensemble.score_log import IS_EVALUATED, current_scores, score_coverage
 from riskloom.ensemble.submission import write_applicant_submission, write_test_submission
 from riskloom.operators.metrics import approximate_auc
+from riskloom.operators.partitioning import merge_by_key
 from riskloom.operators.splits import customer_labels
 from riskloom.session import in_parallel, summary_table
 from riskloom.sources.catalog import APPLICATIONS, MODEL_SCORES, NEW_APPLICATIONS
@@ -114,7 +115,7 @@ def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def _scores_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     scores = current_scores(read_table(spark, data_dir, MODEL_SCORES).where(IS_EVALUATED)).drop("scored_at")
-    return scores, customer_labels(read_keyed_source(spark, data_dir, APPLICATIONS))
+    return scores, merge_by_key(read_keyed_source(spark, data_dir, APPLICATIONS), ["customer_id"], customer_labels)
 
 
 def _stored_scores_and_labels(spark: SparkSession, data_dir: str) -> list[DataFrame]:
