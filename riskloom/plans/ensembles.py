@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.ensemble import blending
 from riskloom.ensemble.meta_features import meta_features, missing_scores, zero_filled
 from riskloom.ensemble.model_keys import BASE_MODELS
-from riskloom.ensemble.score_log import IS_EVALUATED, current_scores, score_coverage
+from riskloom.ensemble.score_log import IS_EVALUATED, current_scores, latest_scores, score_coverage
 from riskloom.ensemble.submission import write_applicant_submission, write_test_submission
 from riskloom.operators.metrics import approximate_auc
 from riskloom.operators.partitioning import merge_by_key
@@ -106,9 +106,12 @@ def blend_new_applications(spark: SparkSession, data_dir: str, work_dir: str | N
     store = Store.for_job(spark, "blend_new_applications", work_dir)
     if not store.has("ensemble/weights"):
         store.write_document("ensemble/weights", _members(*_stored_scores_and_labels(spark, data_dir)))
-    scores = current_scores(read_table(spark, data_dir, MODEL_SCORES).where("split_name = 'new'"))
+    members = store.read_document("ensemble/weights")
+    logged = read_table(spark, data_dir, MODEL_SCORES).where("split_name = 'new'")
+    # Both steps stay in the tasks that the log was dealt to. Once frequent customers rejoin the rest, that is lost.
+    blended = merge_by_key(logged, ["customer_id"], lambda rows: blending.blend(latest_scores(rows), members))
     output = store / "scoring"
-    blended = output.write_table("predictions", blending.blend(scores, store.read_document("ensemble/weights")))
+    blended = output.write_table("predictions", blended)
     write_applicant_submission(output, blended)
     return blended.drop("split_name").withColumnRenamed("probability", "default_probability")
 
